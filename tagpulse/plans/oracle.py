@@ -1,0 +1,8 @@
+"""Reference SQL for DuckDB that states the results of the simpler jobs, used by the tests."""
+
+SPLIT_LINES = """
+SELECT post_id, CAST(i AS INTEGER) AS line_no, lines[i] AS line
+FROM (SELECT post_id, regexp_split_to_array(text, '\\r\\n|\\r|\\n') AS lines
+      FROM (SELECT DISTINCT post_id, text FROM posts WHERE text IS NOT NULL)) t,
+     range(1, len(lines) + 1) r(i)
+"""
