@@ -33,6 +33,8 @@ def balance_splits(df: DataFrame) -> DataFrame:
     it would run in that task. Large tables have many files and row groups, and this is a no-op
     for them.
     """
+    if df.isStreaming:
+        return df
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
