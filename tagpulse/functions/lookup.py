@@ -2,8 +2,8 @@
 
 Spark looks a key up in a map column by scanning every entry, which costs thousands of string
 comparisons per word for a lexicon of thousands of tokens. Here the table is cut into small
-maps by a hash of the key, and the lookup hashes the word, picks its map and scans only that
-map's few entries. The whole lookup is one literal in the plan, so it needs no join and no
+maps by a hash of the key (a power-of-two number of them), and the lookup hashes the word,
+picks its map and scans only that map's few entries. The whole lookup is one literal in the plan, so it needs no join and no
 regrouping, which also lets it run in front of a streaming aggregation.
 
 Only tables with a known small size belong here (lexicons, modifier lists); the size is checked.
@@ -26,6 +26,10 @@ def sql_string(text: str) -> str:
 def sql_value(value, value_type: str) -> str:
     if value is None:
         return f"cast(null as {value_type})"
+    if value_type.startswith("struct<"):
+        fields = [f.split(":")[0] for f in value_type[len("struct<"):-1].split(",")]
+        inner = ", ".join(f"'{name}', {sql_value(value[name], 'double')}" for name in fields)
+        return f"named_struct({inner})"
     if value_type == "boolean":
         return "true" if value else "false"
     if value_type == "string":
@@ -46,7 +50,7 @@ class LiteralLookup:
         rows = (
             table.where(F.col(key).isNotNull())
             .select(F.col(key).alias("k"), F.col(value).cast(value_type).alias("v"),
-                    F.xxhash64(F.col(key)).alias("h"))
+                    F.hash(F.col(key)).alias("h"))
             .limit(max_entries + 1)
             .collect()
         )
@@ -60,7 +64,7 @@ class LiteralLookup:
         self.buckets = buckets
         grouped: list[dict] = [dict() for _ in range(buckets)]
         for r in sorted(rows, key=lambda r: r.k):
-            grouped[r.h % buckets].setdefault(r.k, r.v)
+            grouped[r.h & (buckets - 1)].setdefault(r.k, r.v)
         self.keys = frozenset(k for g in grouped for k in g)
         map_type = f"map<string,{value_type}>"
         maps = [
@@ -71,11 +75,11 @@ class LiteralLookup:
         self._maps = F.expr("array(" + ", ".join(maps) + ")")
 
     def get(self, key: Column) -> Column:
-        """The value stored for ``key``, or null when the key is absent or null."""
+        """The value stored for ``key``, or null when the key is absent; ``key`` must not be null."""
         if self.size == 0:
             return F.lit(None).cast(self.value_type)
-        bucket = (F.pmod(F.xxhash64(key), F.lit(self.buckets)) + 1).cast("int")
-        return F.when(key.isNotNull(), F.element_at(F.element_at(self._maps, bucket), key))
+        bucket = F.hash(key).bitwiseAND(F.lit(self.buckets - 1)) + F.lit(1)
+        return F.element_at(F.element_at(self._maps, bucket), key)
 
     def contains(self, key: Column) -> Column:
         return self.get(key).isNotNull()

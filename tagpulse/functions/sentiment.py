@@ -29,22 +29,25 @@ can aggregate the scores directly and a batch job needs no shuffle to score.
 
 from __future__ import annotations
 
+import re
+import string
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.functions.lookup import LiteralLookup
+from tagpulse.functions.lookup import MAX_ENTRIES, LiteralLookup
 from tagpulse.functions.text import (
-    EDGE_PUNCTUATION,
+    WHITESPACE_RUN,
     col_of,
     count_char,
     is_all_caps,
     strip_edge_punctuation,
-    word_array,
 )
 
 SCORE_FIELDS = ("compound", "neg", "pos", "neu")
+# A token with leading or trailing ASCII punctuation (Python's own test, for the lexicon rows).
+EDGE_PATTERN = re.compile("^[" + re.escape(string.punctuation) + "]|[" + re.escape(string.punctuation) + "]$")
 
 
 @dataclass
@@ -65,29 +68,54 @@ class SentimentRules:
 
 @dataclass
 class SentimentModel:
-    """A lexicon with its modifier words, ready to score lines."""
-
-    valence: LiteralLookup
-    keeps_punctuation: LiteralLookup
-    booster: LiteralLookup
-    negation: LiteralLookup
+    """A lexicon with its modifier words, ready to score lines.
+
+    ``ids`` maps each lower-cased lexicon or modifier word to a position from 1; ``valences``,
+    ``boosts`` and ``negations`` hold, at that position, the word's lexicon valence, its booster
+    or dampener scalar and its negation scalar (0 when it has none). Position 0 stands for every
+    other word and holds zeros. ``emoticons`` are the lexicon tokens that keep their edge
+    punctuation.
+    """
+
+    ids: LiteralLookup
+    valences: tuple[float, ...]
+    boosts: tuple[float, ...]
+    negations: tuple[float, ...]
+    emoticons: tuple[str, ...]
     rules: SentimentRules = field(default_factory=SentimentRules)
 
     @classmethod
     def from_tables(cls, lexicon: DataFrame, modifiers: DataFrame,
                     rules: SentimentRules | None = None) -> "SentimentModel":
         """``lexicon`` has ``token, valence``; ``modifiers`` has ``token, kind, scalar`` with kind
-        ``negation``, ``booster`` or ``dampener``."""
-        lex = lexicon.select("token", "valence")
-        edge = lex.where(F.col("token").rlike(EDGE_PUNCTUATION)).select("token", F.lit(True).alias("t"))
-        mods = modifiers.select(F.lower("token").alias("token"), "kind", "scalar")
-        boost = mods.where(F.col("kind").isin("booster", "dampener"))
-        neg = mods.where(F.col("kind") == "negation")
+        ``negation``, ``booster`` or ``dampener``. Both are small fixed tables; a repeated token
+        keeps its first row."""
+        lex_rows = lexicon.select("token", "valence").limit(MAX_ENTRIES + 1).collect()
+        mod_rows = modifiers.select("token", "kind", "scalar").limit(MAX_ENTRIES + 1).collect()
+        if len(lex_rows) + len(mod_rows) > MAX_ENTRIES:
+            raise ValueError(f"lexicon and modifiers have more than {MAX_ENTRIES} rows")
+        info: dict[str, list[float]] = {}
+        for r in sorted(lex_rows, key=lambda r: r.token or ""):
+            if r.token is not None and r.valence is not None:
+                info.setdefault(r.token, [float(r.valence), 0.0, 0.0])
+        for r in sorted(mod_rows, key=lambda r: r.token or ""):
+            if r.token is None or r.scalar is None:
+                continue
+            entry = info.setdefault(r.token.lower(), [0.0, 0.0, 0.0])
+            if r.kind in ("booster", "dampener") and entry[1] == 0.0:
+                entry[1] = float(r.scalar)
+            elif r.kind == "negation" and entry[2] == 0.0:
+                entry[2] = float(r.scalar)
+        words = sorted(info)
+        spark = lexicon.sparkSession
+        table = spark.createDataFrame([(w, i) for i, w in enumerate(words, 1)], "token STRING, id INT")
+        emoticons = sorted(r.token for r in lex_rows if r.token is not None and EDGE_PATTERN.search(r.token))
         return cls(
-            valence=LiteralLookup(lex, "token", "valence"),
-            keeps_punctuation=LiteralLookup(edge, "token", "t", "boolean"),
-            booster=LiteralLookup(boost, "token", "scalar"),
-            negation=LiteralLookup(neg, "token", "scalar"),
+            ids=LiteralLookup(table, "token", "id", "int"),
+            valences=(0.0, *[info[w][0] for w in words]),
+            boosts=(0.0, *[info[w][1] for w in words]),
+            negations=(0.0, *[info[w][2] for w in words]),
+            emoticons=tuple(emoticons),
             rules=rules or SentimentRules(),
         )
 
@@ -95,36 +123,46 @@ class SentimentModel:
         """Add ``compound, neg, pos, neu`` (each prefixed by ``prefix``) scoring column ``line``.
 
         The word arrays are computed in their own projections so that later steps read them
-        instead of recomputing them per element.
+        instead of recomputing them per element. Each word is hashed once, to its position in
+        the word tables; its valence and modifier scalars are then read by position.
         """
         r = self.rules
         text = col_of(line)
         keep = [F.col(c) for c in df.columns]
+        emoticons = list(self.emoticons)
 
-        words = F.filter(
-            F.transform(
-                word_array(text),
-                lambda w: F.when(self.keeps_punctuation.contains(w), w).otherwise(strip_edge_punctuation(w)),
-            ),
-            lambda w: F.length(w) >= 2,
-        )
+        def unpunctuated(w: Column) -> Column:
+            if not emoticons:
+                return strip_edge_punctuation(w)
+            return F.when(w.isin(emoticons), w).otherwise(strip_edge_punctuation(w))
+
+        def table(values: tuple[float, ...]) -> Column:
+            return F.expr("array(" + ", ".join(f"cast('{v!r}' as double)" for v in values) + ")")
+
+        valences, boosts, negations = table(self.valences), table(self.boosts), table(self.negations)
+        words = F.filter(F.transform(F.split(text, WHITESPACE_RUN, -1), unpunctuated), lambda w: F.length(w) >= 2)
         staged = df.select(*keep, words.alias("_sw"), F.least(count_char(text, "!"), F.lit(r.max_exclaims)).alias("_sx"))
-        lower = F.transform("_sw", lambda w: F.lower(w))
+        staged = staged.select(*keep, "_sx", "_sw", F.transform("_sw", lambda w: F.lower(w)).alias("_sl"))
+        staged = staged.select(
+            *keep, "_sx", "_sw",
+            F.transform("_sl", lambda w: F.coalesce(self.ids.get(w), F.lit(0)) + F.lit(1)).alias("_si"),
+            F.array_position("_sl", r.contrast_word).alias("_sbut"),
+            (~F.forall("_sw", is_all_caps)).alias("_smix"),
+        )
         staged = staged.select(
-            *keep, "_sw", "_sx",
-            F.transform(lower, lambda w: F.coalesce(self.valence.get(w), F.lit(0.0))).alias("_sv0"),
-            F.transform(lower, lambda w: F.coalesce(self.booster.get(w), F.lit(0.0))).alias("_sb"),
-            F.transform(lower, lambda w: F.coalesce(self.negation.get(w), F.lit(0.0))).alias("_sg"),
+            *keep, "_sx", "_sbut", "_smix",
             F.transform("_sw", is_all_caps).alias("_su"),
-            F.array_position(lower, r.contrast_word).alias("_sbut"),
+            F.transform("_si", lambda i: F.element_at(valences, i)).alias("_sv0"),
+            F.transform("_si", lambda i: F.element_at(boosts, i)).alias("_sb"),
+            F.transform("_si", lambda i: F.element_at(negations, i)).alias("_sg"),
         )
 
         b, g, u, but = F.col("_sb"), F.col("_sg"), F.col("_su"), F.col("_sbut")
-        mixed_case = ~F.forall("_su", lambda x: x)
+        mixed_case = F.col("_smix")
         f1, f2, f3 = r.distance_factors
 
         def before(arr: Column, i: Column, d: int) -> Column:
-            # value of the word d places before position i (0-based), else null
+            # the value d places before position i (0-based), else null
             return F.when(i >= d, F.element_at(arr, i - d + 1))
 
         def adjusted(x: Column, i: Column) -> Column:
@@ -156,12 +194,12 @@ class SentimentModel:
         neg_mass = F.aggregate(v, F.lit(0.0), lambda acc, x: F.when(x < 0, acc + (x - F.lit(1.0))).otherwise(acc))
         neutral = F.size(F.filter(v, lambda x: x == 0)).cast("double")
         staged = staged.select(
-            *keep, "_sx", F.size(v).alias("_sn"),
-            F.when(total > 0, total + emphasis).when(total < 0, total - emphasis).otherwise(total).alias("_ss"),
+            *keep, "_sx", F.size(v).alias("_sn"), total.alias("_st"),
             pos_mass.alias("_sp"), neg_mass.alias("_sq"), neutral.alias("_sz"),
         )
 
-        s, p, q, z, n = F.col("_ss"), F.col("_sp"), F.col("_sq"), F.col("_sz"), F.col("_sn")
+        t, p, q, z, n = F.col("_st"), F.col("_sp"), F.col("_sq"), F.col("_sz"), F.col("_sn")
+        s = F.when(t > 0, t + emphasis).when(t < 0, t - emphasis).otherwise(t)
         p2 = F.when(p > F.abs(q), p + emphasis).otherwise(p)
         q2 = F.when(p < F.abs(q), q - emphasis).otherwise(q)
         mass = p2 + F.abs(q2) + z

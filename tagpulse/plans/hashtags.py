@@ -19,6 +19,7 @@ from tagpulse.operators.aggregates import count_tags
 from tagpulse.operators.filters import FEED_BOX, in_box, is_hashtag
 from tagpulse.operators.lines import split_lines, tokenize
 from tagpulse.operators.ranking import top_k, top_k_per_group
+from tagpulse.operators.sketches import approx_top_k, distinct_estimate
 from tagpulse.plans.common import Inputs
 from tagpulse.sinks.snapshots import leaderboard_lines, print_lines
 from tagpulse.sources.tables import unique_posts
@@ -129,3 +130,14 @@ def hourly_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every hashtag per UTC hour of creation: ``hour, tag, n``."""
     posts = Inputs(spark, data_dir).posts().withColumn("hour", utc_hour("created_at"))
     return hashtag_counts(posts, by=("hour",))
+
+
+def trending_hashtags_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate top ten hashtags from bounded-memory summaries: ``rank, tag, n_est``, where
+    each estimate is at least the exact count and at most 0.001 of all occurrences above it."""
+    return approx_top_k(hashtag_occurrences(Inputs(spark, data_dir).posts()), TOP_K, error=0.001)
+
+
+def distinct_hashtag_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct hashtags (HyperLogLog++, 0.5% standard error): ``n_distinct``."""
+    return distinct_estimate(hashtag_occurrences(Inputs(spark, data_dir).posts()))
