@@ -141,3 +141,46 @@ def trending_hashtags_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_hashtag_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct hashtags (HyperLogLog++, 0.5% standard error): ``n_distinct``."""
     return distinct_estimate(hashtag_occurrences(Inputs(spark, data_dir).posts()))
+
+
+# Reference SQL (DuckDB, over views named after the tables) ---------------------------------
+
+# Lines of the distinct posts: post_id, line_no, line.
+POST_LINES_SQL = r"""
+SELECT post_id, CAST(generate_subscripts(arr, 1) AS INTEGER) AS line_no, unnest(arr) AS line
+FROM (SELECT post_id, regexp_split_to_array(text, '\r\n|\r|\n') AS arr
+      FROM (SELECT DISTINCT ON (post_id) post_id, text FROM posts) WHERE text IS NOT NULL)
+"""
+
+# Tokens of those lines: post_id, line_no, token_no, token.
+POST_TOKENS_SQL = f"""
+SELECT post_id, line_no, CAST(generate_subscripts(toks, 1) AS INTEGER) AS token_no, unnest(toks) AS token
+FROM (SELECT post_id, line_no, string_split(line, ' ') AS toks FROM ({POST_LINES_SQL}))
+"""
+
+HASHTAG_TOKENS_SQL = f"SELECT * FROM ({POST_TOKENS_SQL}) WHERE contains(token, '#')"
+
+HASHTAG_COUNTS_SQL = f"SELECT token AS tag, COUNT(*) AS n FROM ({HASHTAG_TOKENS_SQL}) GROUP BY token"
+
+TOP_HASHTAGS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n DESC, tag) AS INTEGER) AS rank, tag, n
+FROM ({HASHTAG_COUNTS_SQL}) ORDER BY n DESC, tag LIMIT 10
+"""
+
+LEADERBOARD_SQL = f"""
+SELECT rank AS line_no, tag || repeat(' ', CAST(greatest(40 - length(tag), 0) AS BIGINT)) || ' ' || CAST(n AS VARCHAR) AS line
+FROM ({TOP_HASHTAGS_SQL})
+"""
+
+TOP_HASHTAGS_IN_BBOX_SQL = TOP_HASHTAGS_SQL.replace(
+    "FROM posts", "FROM posts WHERE lon BETWEEN -130 AND 100 AND lat BETWEEN -20 AND 50"
+)
+
+TOP_HASHTAGS_BY_LANGUAGE_SQL = r"""
+WITH p AS (SELECT DISTINCT ON (post_id) post_id, lang, text FROM posts),
+l AS (SELECT lang, unnest(regexp_split_to_array(text, '\r\n|\r|\n')) AS line FROM p WHERE text IS NOT NULL),
+t AS (SELECT lang, unnest(string_split(line, ' ')) AS tag FROM l),
+c AS (SELECT lang, tag, COUNT(*) AS n FROM t WHERE contains(tag, '#') GROUP BY lang, tag)
+SELECT lang, CAST(row_number() OVER (PARTITION BY lang ORDER BY n DESC, tag) AS INTEGER) AS rank, tag, n
+FROM c QUALIFY rank <= 10
+"""

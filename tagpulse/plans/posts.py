@@ -22,3 +22,13 @@ def posts_in_bbox(spark: SparkSession, data_dir: str, box: tuple[float, float, f
     """Distinct posts whose point lies in the box, edges included: ``post_id, lon, lat``."""
     posts = Inputs(spark, data_dir).posts().where(in_box("lon", "lat", *box))
     return posts.select("post_id", "lon", "lat").dropDuplicates(["post_id"])
+
+
+# Reference SQL (DuckDB, over views named after the tables) ---------------------------------
+
+POSTS_IN_LANGUAGES_SQL = "SELECT DISTINCT post_id, lang FROM posts WHERE lang = 'en'"
+
+POSTS_IN_BBOX_SQL = """
+SELECT DISTINCT post_id, lon, lat FROM posts
+WHERE lon BETWEEN -130 AND 100 AND lat BETWEEN -20 AND 50
+"""

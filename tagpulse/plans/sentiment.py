@@ -20,7 +20,7 @@ from tagpulse.operators.lines import split_lines
 from tagpulse.operators.ranking import order_by_count, order_topics
 from tagpulse.operators.tagging import NO_TAG, Taxonomy, assign_tag, label_topics, winning_tag
 from tagpulse.plans.common import Inputs, Run
-from tagpulse.plans.hashtags import utc_day
+from tagpulse.plans.hashtags import POST_LINES_SQL, utc_day
 from tagpulse.sinks.numbering import number_rows
 from tagpulse.sinks.snapshots import (
     count_line,
@@ -255,3 +255,28 @@ def merge_tag_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = run.table(merged, "peaks")
     run.snapshot(tag_sentiment_lines(saved, bounded=False), "peaks.txt")
     return saved.orderBy("tag", "topic")
+
+
+# Reference SQL (DuckDB, over views named after the tables) ---------------------------------
+
+LINE_COUNTS_SQL = f"SELECT line, COUNT(*) AS n FROM ({POST_LINES_SQL}) GROUP BY line"
+
+KEYWORD_LINE_COUNTS_SQL = f"SELECT line, COUNT(*) AS n FROM ({POST_LINES_SQL}) WHERE contains(line, 'luma') GROUP BY line"
+
+ASSIGNED_TAGS_SQL = f"""
+WITH cand AS (SELECT tag, MIN(priority) AS priority FROM taxonomy GROUP BY tag),
+l AS ({POST_LINES_SQL})
+SELECT l.post_id, l.line_no,
+       COALESCE((SELECT c.tag FROM cand c WHERE contains(l.line, c.tag) ORDER BY c.priority LIMIT 1), '#empty') AS tag
+FROM l
+"""
+
+LINE_TOPICS_SQL = f"""
+SELECT a.post_id, a.line_no, a.tag, t.topic
+FROM ({ASSIGNED_TAGS_SQL}) a JOIN (SELECT DISTINCT tag, topic FROM taxonomy) t ON a.tag = t.tag
+"""
+
+TAG_LINE_COUNTS_SQL = f"""
+SELECT tag, COUNT(*) AS n_lines, COUNT(DISTINCT post_id) AS n_posts
+FROM ({ASSIGNED_TAGS_SQL}) WHERE tag <> '#empty' GROUP BY tag
+"""

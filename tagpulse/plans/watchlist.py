@@ -16,7 +16,7 @@ from tagpulse.operators.aggregates import count_tags
 from tagpulse.operators.filters import contains_any, mentions_any
 from tagpulse.operators.ranking import order_by_count
 from tagpulse.plans.common import Inputs, Run
-from tagpulse.plans.hashtags import LINE_OR_SPACE, tokenize_posts, utc_day
+from tagpulse.plans.hashtags import LINE_OR_SPACE, POST_TOKENS_SQL, tokenize_posts, utc_day
 from tagpulse.sinks.snapshots import tag_count_lines
 from tagpulse.sources.snapshots import latest_file, read_tag_counts
 
@@ -107,3 +107,41 @@ def merge_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = run.table(merge_counts(base, new), "counts")
     run.snapshot(tag_count_lines(saved, bounded=False), "counts.txt")
     return order_by_count(saved)
+
+
+# Reference SQL (DuckDB, over views named after the tables) ---------------------------------
+
+WATCHLIST_COUNTS_SQL = f"""
+SELECT token AS tag, COUNT(*) AS n FROM ({POST_TOKENS_SQL})
+WHERE token IN (SELECT tag FROM watchlist) GROUP BY token
+"""
+
+TAG_COUNT_LINES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n DESC, tag) AS INTEGER) AS line_no, tag || ' ' || CAST(n AS VARCHAR) AS line
+FROM ({WATCHLIST_COUNTS_SQL})
+"""
+
+TRACKED_TOKENS_SQL = f"""
+SELECT post_id, line_no, token_no, token AS tag FROM ({POST_TOKENS_SQL})
+WHERE token IN (SELECT tag FROM watchlist)
+"""
+
+TOKENS_CONTAINING_TAGS_SQL = f"""
+SELECT * FROM ({POST_TOKENS_SQL}) t WHERE EXISTS (SELECT 1 FROM watchlist w WHERE contains(t.token, w.tag))
+"""
+
+POSTS_WITH_TERMS_SQL = """
+SELECT DISTINCT post_id FROM posts p
+WHERE text IS NOT NULL AND EXISTS (SELECT 1 FROM watchlist w WHERE contains(lower(p.text), lower(trim(w.tag))))
+"""
+
+MERGED_TAG_COUNTS_SQL = rf"""
+WITH f AS (SELECT run_id, line_no, regexp_split_to_array(regexp_replace(value, '^\s+|\s+$', '', 'g'), '\s+') AS fl
+           FROM snapshot_lines WHERE suffix(path, 'counts.txt')),
+b AS (SELECT fl[1] AS tag, CASE WHEN regexp_full_match(fl[2], '[+-]?[0-9]+') THEN TRY_CAST(fl[2] AS BIGINT) END AS n
+      FROM f WHERE len(fl) >= 2 AND fl[1] <> '' AND run_id = (SELECT max(run_id) FROM f)),
+base AS (SELECT tag, SUM(n) AS n FROM b WHERE n IS NOT NULL GROUP BY tag),
+new AS ({WATCHLIST_COUNTS_SQL})
+SELECT COALESCE(base.tag, new.tag) AS tag, CAST(COALESCE(base.n, 0) + COALESCE(new.n, 0) AS BIGINT) AS n
+FROM base FULL OUTER JOIN new ON base.tag = new.tag
+"""
