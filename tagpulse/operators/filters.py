@@ -1,7 +1,8 @@
 """Row filters: the feed's track, language and location filters, and token predicates.
 
 Every filter is also exposed as a Column predicate, so that callers can combine them with AND or
-OR. Nulls never match.
+OR. Nulls never match: each predicate is false, never null, for a null input. The language and
+box predicates are plain comparisons that reach a Parquet scan as pushed filters.
 """
 
 from __future__ import annotations
@@ -27,14 +28,15 @@ def mentions_any(text: Column | str, terms: Iterable[str]) -> Column:
     Both sides are lower-cased with Unicode case mapping. An empty term matches every non-null
     text; a null text never matches.
     """
-    c = F.lower(col_of(text))
+    raw = col_of(text)
+    c = F.lower(raw)
     conds = [F.contains(c, F.lit(t.strip().lower())) for t in terms]
     if not conds:
         return F.lit(False)
     out = conds[0]
     for cond in conds[1:]:
         out = out | cond
-    return F.coalesce(out, F.lit(False))
+    return raw.isNotNull() & out
 
 
 def mentions_any_of(text: Column | str, terms: DataFrame, term: str = "tag") -> Column:
@@ -45,14 +47,15 @@ def mentions_any_of(text: Column | str, terms: DataFrame, term: str = "tag") ->
 
 def in_languages(lang: Column | str, langs: Iterable[str]) -> Column:
     """True when the language code equals a listed code exactly (no case folding, no trimming)."""
-    return F.coalesce(col_of(lang).isin(list(langs)), F.lit(False))
+    c = col_of(lang)
+    return c.isNotNull() & c.isin(list(langs))
 
 
 def in_box(lon: Column | str, lat: Column | str, west: float, south: float, east: float, north: float) -> Column:
     """True when the point lies inside the box, edges included; the box does not wrap."""
     lo, la = col_of(lon), col_of(lat)
-    inside = lo.between(F.lit(west), F.lit(east)) & la.between(F.lit(south), F.lit(north))
-    return F.coalesce(inside, F.lit(False))
+    inside = (lo >= F.lit(west)) & (lo <= F.lit(east)) & (la >= F.lit(south)) & (la <= F.lit(north))
+    return lo.isNotNull() & la.isNotNull() & inside
 
 
 def filter_terms(df: DataFrame, terms: Iterable[str], text: str = "text") -> DataFrame:
@@ -86,7 +89,7 @@ def contains_any(value: Column | str, tags: Iterable[str]) -> Column:
     out = conds[0]
     for cond in conds[1:]:
         out = out | cond
-    return F.coalesce(out, F.lit(False))
+    return c.isNotNull() & out
 
 
 def filter_contains_any(df: DataFrame, column: str, tags: Iterable[str]) -> DataFrame:

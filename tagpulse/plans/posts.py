@@ -10,18 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagpulse.operators.filters import FEED_BOX, FEED_LANGUAGES, in_box, in_languages
 from tagpulse.plans.common import Inputs
+from tagpulse.sources.tables import one_row_per_key
 
 
 def posts_in_languages(spark: SparkSession, data_dir: str, langs: tuple[str, ...] = FEED_LANGUAGES) -> DataFrame:
     """Distinct posts whose lang equals a listed code exactly: ``post_id, lang``."""
     posts = Inputs(spark, data_dir).posts().where(in_languages("lang", langs))
-    return posts.select("post_id", "lang").dropDuplicates(["post_id"])
+    return one_row_per_key(posts.select("post_id", "lang"), "post_id")
 
 
 def posts_in_bbox(spark: SparkSession, data_dir: str, box: tuple[float, float, float, float] = FEED_BOX) -> DataFrame:
     """Distinct posts whose point lies in the box, edges included: ``post_id, lon, lat``."""
     posts = Inputs(spark, data_dir).posts().where(in_box("lon", "lat", *box))
-    return posts.select("post_id", "lon", "lat").dropDuplicates(["post_id"])
+    return one_row_per_key(posts.select("post_id", "lon", "lat"), "post_id")
 
 
 # Reference SQL (DuckDB, over views named after the tables) ---------------------------------

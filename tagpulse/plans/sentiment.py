@@ -30,7 +30,7 @@ from tagpulse.sinks.snapshots import (
     topic_summary_lines,
 )
 from tagpulse.sources.snapshots import latest_file, read_tag_sentiment
-from tagpulse.sources.tables import balance_splits
+from tagpulse.sources.tables import balance_splits, one_row_per_key
 from tagpulse.functions.text import line_array
 
 # The keyword of the keyword-count job.
@@ -44,7 +44,7 @@ def all_lines(posts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def distinct_lines(posts: DataFrame, key: str = "post_id") -> DataFrame:
     """Numbered lines of the distinct posts (or messages): ``key, line_no, line``."""
-    return split_lines(posts.select(key, "text").dropDuplicates([key]), key=key)
+    return split_lines(one_row_per_key(posts.select(key, "text"), key), key=key)
 
 
 def scored_tag_lines(lines: DataFrame, taxonomy: Taxonomy, model: SentimentModel) -> DataFrame:

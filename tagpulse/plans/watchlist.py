@@ -19,6 +19,7 @@ from tagpulse.plans.common import Inputs, Run
 from tagpulse.plans.hashtags import LINE_OR_SPACE, POST_TOKENS_SQL, tokenize_posts, utc_day
 from tagpulse.sinks.snapshots import tag_count_lines
 from tagpulse.sources.snapshots import latest_file, read_tag_counts
+from tagpulse.sources.tables import balance_splits, one_row_per_key
 
 
 def post_tracked_tokens(text: Column | str, tags: list[str]) -> Column:
@@ -29,8 +30,9 @@ def post_tracked_tokens(text: Column | str, tags: list[str]) -> Column:
 def watchlist_counts_of(posts: DataFrame, tags: list[str], by: tuple[str, ...] = (), key: str = "post_id") -> DataFrame:
     """Occurrences of each tracked tag in the distinct posts: ``*by, tag, n``; unseen tags have
     no row and a tag listed twice gives one row."""
-    per_post = posts.select(key, *by, post_tracked_tokens("text", tags).alias("_tags")).dropDuplicates([key])
-    tokens = per_post.select(*by, F.explode("_tags").alias("tag"))
+    posts = balance_splits(posts.select(key, *by, "text"))
+    per_post = one_row_per_key(posts.select(key, *by, post_tracked_tokens("text", tags).alias("_tags")), key)
+    tokens = per_post.select(*by, F.explode_outer("_tags").alias("tag")).where(F.col("tag").isNotNull())
     return count_tags(tokens, key="tag", by=by)
 
 

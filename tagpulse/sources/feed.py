@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagpulse.sources.tables import one_row_per_key
+
 # The declared schema of decoded posts.
 POST_COLUMNS = "msg_id BIGINT, post_id BIGINT, created_at TIMESTAMP, user_id BIGINT, lang STRING, lon DOUBLE, lat DOUBLE, text STRING"
 
@@ -66,7 +68,7 @@ def parse_messages(messages: DataFrame, value: str = "value", keep: tuple[str, .
 def unique_messages(parsed: DataFrame) -> DataFrame:
     """One row per msg_id. Replays are exact copies and decode alike, so de-duplicating after
     decoding gives the same rows while shuffling decoded columns instead of raw JSON."""
-    return parsed.dropDuplicates(["msg_id"])
+    return one_row_per_key(parsed, "msg_id")
 
 
 def decode_posts(messages: DataFrame) -> DataFrame:
@@ -80,10 +82,10 @@ def decode_posts(messages: DataFrame) -> DataFrame:
 def rejected_messages(messages: DataFrame, value: str = "value") -> DataFrame:
     """Skipped messages with their reason and raw value: the quarantine."""
     parsed = parse_messages(messages, value, keep=("msg_id", "received_at", value))
-    return parsed.where(F.col("reason").isNotNull()).select("msg_id", "received_at", "reason", value).dropDuplicates(["msg_id"])
+    return one_row_per_key(parsed.where(F.col("reason").isNotNull()).select("msg_id", "received_at", "reason", value), "msg_id")
 
 
 def reject_counts(messages: DataFrame) -> DataFrame:
     """Skipped messages by reason: ``reason, n``, counting each msg_id once."""
     parsed = parse_messages(messages).where(F.col("reason").isNotNull()).select("msg_id", "reason")
-    return parsed.dropDuplicates(["msg_id"]).groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
+    return one_row_per_key(parsed, "msg_id").groupBy("reason").agg(F.count(F.lit(1)).alias("n"))

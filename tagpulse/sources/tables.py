@@ -47,6 +47,20 @@ def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "posts")
 
 
+def one_row_per_key(df: DataFrame, key: str | list[str]) -> DataFrame:
+    """One row per key of a table whose rows with equal keys are exact copies.
+
+    In batch the copies are equal as whole rows, so ``distinct`` removes them: it plans as a hash
+    aggregation combined inside each task (and spilled when large), where keeping one row per key
+    with ``dropDuplicates`` plans as a sort of every row. A stream keeps ``dropDuplicates`` on the
+    key, whose state then holds only the keys seen.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    if df.isStreaming:
+        return df.dropDuplicates(keys)
+    return df.distinct()
+
+
 def unique_posts(posts: DataFrame, *columns: str) -> DataFrame:
     """One row per post_id, keeping only the columns a job needs.
 
@@ -55,7 +69,7 @@ def unique_posts(posts: DataFrame, *columns: str) -> DataFrame:
     input split are merged before the shuffle.
     """
     keep = ["post_id"] + [c for c in columns if c != "post_id"]
-    return posts.select(*keep).dropDuplicates(["post_id"])
+    return one_row_per_key(posts.select(*keep), "post_id")
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
