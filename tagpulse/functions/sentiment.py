@@ -188,7 +188,6 @@ class SentimentModel:
         staged = staged.select(*keep, "_sx", F.transform("_sv0", adjusted).alias("_sv"))
 
         v = F.col("_sv")
-        emphasis = F.col("_sx") * F.lit(r.exclaim_boost)
         total = F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x)
         pos_mass = F.aggregate(v, F.lit(0.0), lambda acc, x: F.when(x > 0, acc + (x + F.lit(1.0))).otherwise(acc))
         neg_mass = F.aggregate(v, F.lit(0.0), lambda acc, x: F.when(x < 0, acc + (x - F.lit(1.0))).otherwise(acc))
@@ -197,19 +196,24 @@ class SentimentModel:
             *keep, "_sx", F.size(v).alias("_sn"), total.alias("_st"),
             pos_mass.alias("_sp"), neg_mass.alias("_sq"), neutral.alias("_sz"),
         )
-
-        t, p, q, z, n = F.col("_st"), F.col("_sp"), F.col("_sq"), F.col("_sz"), F.col("_sn")
-        s = F.when(t > 0, t + emphasis).when(t < 0, t - emphasis).otherwise(t)
-        p2 = F.when(p > F.abs(q), p + emphasis).otherwise(p)
-        q2 = F.when(p < F.abs(q), q - emphasis).otherwise(q)
-        mass = p2 + F.abs(q2) + z
-        zero = F.lit(0.0)
-        compound = F.when(n == 0, zero).otherwise(F.round(s / F.sqrt(s * s + F.lit(r.alpha)), r.compound_places))
-        neg = F.when(n == 0, zero).otherwise(F.round(F.abs(q2 / mass), r.share_places))
-        pos = F.when(n == 0, zero).otherwise(F.round(F.abs(p2 / mass), r.share_places))
-        neu = F.when(n == 0, zero).otherwise(F.round(F.abs(z / mass), r.share_places))
         return staged.select(
             *keep,
-            compound.alias(prefix + "compound"), neg.alias(prefix + "neg"),
-            pos.alias(prefix + "pos"), neu.alias(prefix + "neu"),
+            *final_scores(F.col("_st"), F.col("_sp"), F.col("_sq"), F.col("_sz"), F.col("_sn"), F.col("_sx"), r, prefix),
         )
+
+
+def final_scores(total: Column, pos_mass: Column, neg_mass: Column, neutral: Column, n_words: Column,
+                 exclaims: Column, r: SentimentRules, prefix: str = "") -> list[Column]:
+    """compound, neg, pos and neu from a line's valence sum, its positive and (negative-signed)
+    negative masses, its count of zero words, its number of words and its count of '!'."""
+    emphasis = exclaims * F.lit(r.exclaim_boost)
+    s = F.when(total > 0, total + emphasis).when(total < 0, total - emphasis).otherwise(total)
+    p2 = F.when(pos_mass > F.abs(neg_mass), pos_mass + emphasis).otherwise(pos_mass)
+    q2 = F.when(pos_mass < F.abs(neg_mass), neg_mass - emphasis).otherwise(neg_mass)
+    mass = p2 + F.abs(q2) + neutral
+    zero = F.lit(0.0)
+    compound = F.when(n_words == 0, zero).otherwise(F.round(s / F.sqrt(s * s + F.lit(r.alpha)), r.compound_places))
+    neg = F.when(n_words == 0, zero).otherwise(F.round(F.abs(q2 / mass), r.share_places))
+    pos = F.when(n_words == 0, zero).otherwise(F.round(F.abs(p2 / mass), r.share_places))
+    neu = F.when(n_words == 0, zero).otherwise(F.round(F.abs(neutral / mass), r.share_places))
+    return [compound.alias(prefix + "compound"), neg.alias(prefix + "neg"), pos.alias(prefix + "pos"), neu.alias(prefix + "neu")]

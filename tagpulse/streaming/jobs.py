@@ -59,8 +59,14 @@ FEED_LINES_SCHEMA = "msg_id BIGINT, line_no INT, line STRING"
 WINDOW_TOP_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, rank INT, tag STRING, n BIGINT"
 
 
-def _posts(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
-    return read_parquet_stream(spark, source, POSTS_SCHEMA, max_files)
+def _posts(spark: SparkSession, source: str, max_files: int | None, spread: bool = False) -> DataFrame:
+    """The posts stream. A micro-batch of one large file is one task; ``spread`` deals its rows
+    round-robin over the cluster's cores first (one shuffle of the batch), which pays off for the
+    row-local scoring when batches hold fewer files than there are cores."""
+    posts = read_parquet_stream(spark, source, POSTS_SCHEMA, max_files)
+    if spread:
+        posts = posts.repartition(spark.sparkContext.defaultParallelism)
+    return posts
 
 
 def _table_once(df: DataFrame, root: str, batch_id: int) -> None:
@@ -140,19 +146,19 @@ def snapshot_history(spark: SparkSession, root: str) -> DataFrame:
 # Sentiment -------------------------------------------------------------------------------------
 
 def _tag_peaks(spark: SparkSession, source: str, taxonomy: Taxonomy, model: SentimentModel,
-               max_files: int | None) -> DataFrame:
+               max_files: int | None, spread: bool) -> DataFrame:
     """Running per-tag peaks, floored at 0; row-local scoring feeds one streaming aggregation."""
-    lines = all_lines(_posts(spark, source, max_files))
+    lines = all_lines(_posts(spark, source, max_files, spread).select("text"))
     return peak_sentiment(scored_tag_lines(lines, taxonomy, model), "tag")
 
 
 def start_topic_sentiment(spark: SparkSession, source: str, taxonomy: Taxonomy, model: SentimentModel,
                           root: str, max_files: int | None = None, available_now: bool = False,
-                          with_summary: bool = True) -> StreamingQuery:
+                          with_summary: bool = True, spread: bool = True) -> StreamingQuery:
     """Running per-tag peaks with topic labels; after each batch the labelled peaks are published
     under ``root/peaks`` with the snapshot ``root/peaks.txt``, and (with ``with_summary``) the
     topic summary under ``root/summary`` with the snapshot ``root/summary.txt``."""
-    peaks = _tag_peaks(spark, source, taxonomy, model, max_files)
+    peaks = _tag_peaks(spark, source, taxonomy, model, max_files, spread)
     order = taxonomy.topic_order()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -220,10 +226,11 @@ def line_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def start_distinct_scored_lines(spark: SparkSession, source: str, model: SentimentModel, root: str,
-                                max_files: int | None = None, available_now: bool = False) -> StreamingQuery:
+                                max_files: int | None = None, available_now: bool = False,
+                                spread: bool = True) -> StreamingQuery:
     """Running peak scores per distinct line text (floored at 0); after each batch the scores are
     published under ``root/scores`` and the scored-lines snapshot ``root/scored.txt`` replaced."""
-    lines = all_lines(_posts(spark, source, max_files)).withColumnRenamed("line", "text")
+    lines = all_lines(_posts(spark, source, max_files, spread).select("text")).withColumnRenamed("line", "text")
     peaks = peak_sentiment(model.score(lines, line="text"), "text")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
