@@ -68,6 +68,11 @@ def output_root(spark: SparkSession) -> str:
     )
 
 
+def job_dir(spark: SparkSession, job: str) -> str:
+    """The stable folder of a job; each run publishes new versions of its outputs there."""
+    return f"{output_root(spark)}/{job}"
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, named by time and a random suffix."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())

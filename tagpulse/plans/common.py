@@ -6,11 +6,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagpulse.config import new_run_dir
+from tagpulse.config import job_dir
 from tagpulse.functions.sentiment import SentimentModel
 from tagpulse.operators.tagging import Taxonomy, watchlist_tags
 from tagpulse.sinks.snapshots import publish_snapshot
-from tagpulse.sinks.versioned import publish_table, read_latest_table
+from tagpulse.sinks.versioned import publish_table, publish_text, time_version
 from tagpulse.sources import tables
 
 
@@ -46,23 +46,32 @@ class Inputs:
 
 
 class Run:
-    """One run of a job: a fresh folder for its tables and snapshots."""
+    """One run of a batch job. Its tables and snapshots live in the job's stable folder, each
+    under its own name, and the run publishes one new version of each: a rerun replaces the
+    outputs for every reader, and no earlier version is touched."""
 
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
-        self.root = new_run_dir(spark, job)
+        self.root = job_dir(spark, job)
+        self.version = time_version()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def table(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as the table ``name`` of this run and read it back.
+        """Write ``df`` as this run's version of the table ``name`` and read it back.
 
         Later steps and the caller read the written rows, so nothing is computed twice and the
         lineage stops here.
         """
-        publish_table(df, self.path(name))
-        return read_latest_table(self.spark, self.path(name))
+        path = publish_table(df, self.path(name), self.version)
+        return self.spark.read.parquet(path)
 
     def snapshot(self, lines: DataFrame, name: str, single_file: bool = True) -> str:
-        return publish_snapshot(lines, self.path(name), single_file=single_file)
+        """Publish ``line_no, line`` rows as this run's version of the text snapshot ``name``."""
+        return publish_snapshot(lines, self.path(name), self.version, single_file=single_file)
+
+    def ordered_snapshot(self, rows: DataFrame, name: str, order: list, line: str = "line") -> str:
+        """Publish column ``line`` of a large snapshot in ``order`` (unique keys) as
+        range-partitioned, sorted part files, without numbering the lines first."""
+        return publish_text(rows, self.path(name), order, line=line, version=self.version, single_file=False)

@@ -23,6 +23,7 @@ from tagpulse.plans.hashtags import show_leaderboard, top_hashtags
 from tagpulse.plans.sentiment import publish_sentiment, tag_peaks_of
 from tagpulse.plans.watchlist import publish_counts, watchlist_counts_of
 from tagpulse.sources.feed import parse_messages, unique_messages
+from tagpulse.sources.tables import balance_splits
 
 FEED_KEY = "msg_id"
 
@@ -40,7 +41,7 @@ def tracked_filter(tags: list[str] | tuple[str, ...]) -> Column:
 def decode_feed(run: Run, messages: DataFrame) -> DataFrame:
     """Decode every message once, quarantine the skipped ones with their reason and raw value,
     write the counts of skipped messages by reason, and return the kept posts."""
-    parsed = unique_messages(parse_messages(messages, keep=("msg_id", "received_at", "value")))
+    parsed = unique_messages(parse_messages(balance_splits(messages), keep=("msg_id", "received_at", "value")))
     parsed = parsed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
     saved = run.table(parsed, "decoded")
     rejected = saved.where(F.col("reason").isNotNull())

@@ -190,7 +190,7 @@ def distinct_scored_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     run = Run(spark, "distinct_scored_lines")
     saved = run.table(distinct_text_scores(all_lines(inputs.posts()), inputs.model), "scores")
-    run.snapshot(scored_line_texts(saved), "scored.txt", single_file=False)
+    run.ordered_snapshot(saved.select("text", scored_line("text").alias("line")), "scored.txt", ["text"])
     return saved.orderBy("text")
 
 
@@ -219,8 +219,8 @@ def score_matching_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, "score_matching_lines")
     saved = run.table(scored, "scores")
     # post_id and line_no break ties, so that the many '#empty' rows spread over partitions
-    lines_out = number_rows(saved, ["key", "post_id", "line_no"]).select("line_no", scored_line("key").alias("line"))
-    run.snapshot(lines_out, "scored.txt", single_file=False)
+    order = ["key", "post_id", "line_no"]
+    run.ordered_snapshot(saved.select(*order, scored_line("key").alias("line")), "scored.txt", order)
     return saved
 
 
@@ -235,8 +235,8 @@ def keyword_line_counts(spark: SparkSession, data_dir: str, keyword: str = KEYWO
     lines = filter_keyword(distinct_lines(Inputs(spark, data_dir).posts()), keyword)
     run = Run(spark, "keyword_line_counts")
     saved = run.table(count_lines(lines), "counts")
-    out = number_rows(saved, [F.col("n").desc(), F.col("line").asc()]).select("line_no", count_line("line", "n").alias("line"))
-    run.snapshot(out, "counts.txt", single_file=False)
+    order = [F.col("n").desc(), F.col("line").asc()]
+    run.ordered_snapshot(saved.select("n", "line", count_line("line", "n").alias("_out")), "counts.txt", order, line="_out")
     return order_by_count(saved, key="line")
 
 

@@ -10,6 +10,7 @@ Versions sort as text, so they are zero-padded numbers (a batch id or a time in
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -18,7 +19,8 @@ VERSION_DIGITS = 15
 
 
 def time_version() -> str:
-    return f"{int(time.time() * 1000):0{VERSION_DIGITS}d}"
+    """A version named by the time in milliseconds, with a random suffix against collisions."""
+    return f"{int(time.time() * 1000):0{VERSION_DIGITS}d}-{uuid.uuid4().hex[:8]}"
 
 
 def batch_version(batch_id: int) -> str:

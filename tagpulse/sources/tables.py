@@ -43,8 +43,9 @@ def balance_splits(df: DataFrame) -> DataFrame:
 
 
 def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived posts, one row per delivery (repeated deliveries are exact copies)."""
-    return read_table(spark, data_dir, "posts")
+    """The archived posts, one row per delivery (repeated deliveries are exact copies), read with
+    the declared schema."""
+    return spark.read.schema(POSTS_SCHEMA).parquet(table_path(data_dir, "posts"))
 
 
 def one_row_per_key(df: DataFrame, key: str | list[str]) -> DataFrame:
@@ -73,12 +74,13 @@ def unique_posts(posts: DataFrame, *columns: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feed_messages")
+    """Raw feed messages as landed, read with the declared schema."""
+    return spark.read.schema(FEED_SCHEMA).parquet(table_path(data_dir, "feed_messages"))
 
 
 def read_snapshot_lines(spark: SparkSession, data_dir: str, file_name: str | None = None) -> DataFrame:
     """Lines of saved snapshot files; ``file_name`` keeps files whose path ends in that name."""
-    lines = read_table(spark, data_dir, "snapshot_lines")
+    lines = spark.read.schema(SNAPSHOT_LINES_SCHEMA).parquet(table_path(data_dir, "snapshot_lines"))
     if file_name is not None:
         lines = lines.where(F.col("path").endswith(file_name))
     return lines

@@ -12,7 +12,7 @@ one over the data folder's table until it has caught up and return the current r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -125,22 +125,21 @@ def watchlist_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_history(spark: SparkSession, root: str) -> DataFrame:
-    """Every published version of a text snapshot, in order: ``batch_id, line_no, line``."""
+    """Every published version of a text snapshot, in order: ``batch_id, line_no, line``.
+
+    All versions are read in one scan; each version is one file, whose lines keep their order
+    within a task, and they are numbered per version.
+    """
     versions = complete_versions(spark, root)
     if not versions:
         return spark.createDataFrame([], "batch_id BIGINT, line_no INT, line STRING")
-    frames = []
-    for v in versions:
-        text = spark.read.text(version_path(root, v))
-        numbered = text.select(F.monotonically_increasing_id().alias("_i"), F.col("value").alias("line"))
-        frames.append(numbered.select(F.lit(int(v)).cast("bigint").alias("batch_id"), "_i", "line"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    from pyspark.sql import Window
-
+    text = spark.read.text([version_path(root, v) for v in versions])
+    named = text.select(
+        F.regexp_extract(F.input_file_name(), r"/v=([0-9]+)/", 1).cast("bigint").alias("batch_id"),
+        F.monotonically_increasing_id().alias("_i"), F.col("value").alias("line"),
+    )
     w = Window.partitionBy("batch_id").orderBy("_i")
-    return out.select("batch_id", F.row_number().over(w).cast("int").alias("line_no"), "line")
+    return named.select("batch_id", F.row_number().over(w).cast("int").alias("line_no"), "line")
 
 
 # Sentiment -------------------------------------------------------------------------------------
