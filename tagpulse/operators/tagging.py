@@ -57,6 +57,9 @@ class Taxonomy:
         if len(ranked) > limit:
             raise ValueError(f"taxonomy has more than {limit} tags")
         labels = taxonomy.select("tag", "topic", "topic_order").dropDuplicates(["tag", "topic"])
+        # the labels are broadcast into joins, so their size is checked here
+        if labels.limit(limit + 1).count() > limit:
+            raise ValueError(f"taxonomy has more than {limit} tag and topic pairs")
         return cls(tuple(r.tag for r in ranked), labels)
 
     def topic_order(self) -> DataFrame:
