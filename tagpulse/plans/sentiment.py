@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions.sentiment import SCORE_FIELDS, SentimentModel
 from tagpulse.operators.aggregates import count_lines, merge_peaks, peak_sentiment, topic_means
-from tagpulse.operators.filters import contains_any, filter_keyword
+from tagpulse.functions.rounding import mean_half_up
+from tagpulse.operators.filters import contains_any, filter_keyword, is_hashtag
 from tagpulse.operators.lines import split_lines
 from tagpulse.operators.ranking import order_by_count, order_topics
 from tagpulse.operators.tagging import NO_TAG, Taxonomy, assign_tag, label_topics, winning_tag
@@ -257,6 +258,27 @@ def merge_tag_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.orderBy("tag", "topic")
 
 
+def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentiment per hashtag, for every hashtag and not only taxonomy tags: ``tag, n_lines,
+    mean_compound, peak_compound``. A line counts once for each distinct hashtag it holds; the
+    mean is rounded half up to 4 places and the peak is the true maximum (not floored).
+
+    Only lines holding a hashtag are scored, and the per-tag aggregates are combined inside each
+    task before the shuffle on the tag, so a hashtag in a third of all lines is no hot spot.
+    """
+    inputs = Inputs(spark, data_dir)
+    lines = distinct_lines(inputs.posts())
+    tagged = lines.select("line", F.array_distinct(F.filter(F.split("line", " ", -1), is_hashtag)).alias("_tags"))
+    tagged = tagged.where(F.size("_tags") > 0)
+    scored = inputs.model.score(tagged)
+    per_tag = scored.select(F.explode("_tags").alias("tag"), "compound")
+    return per_tag.groupBy("tag").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        mean_half_up("compound").alias("mean_compound"),
+        F.max("compound").alias("peak_compound"),
+    )
+
+
 # Reference SQL (DuckDB, over views named after the tables) ---------------------------------
 
 LINE_COUNTS_SQL = f"SELECT line, COUNT(*) AS n FROM ({POST_LINES_SQL}) GROUP BY line"

@@ -255,3 +255,22 @@ def test_read_topic_summary(spark, data):
 
         expected.append((r["run_id"], r["line_no"], " ".join(f[:-3]), num(f[-3]), num(f[-2]), num(f[-1])))
     assert sorted(rows(snapshots.read_topic_summary(spark, data)), key=str) == sorted(expected, key=str)
+
+
+def test_hashtag_sentiment(spark, data, scorer):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    per_tag = {}
+    for _, _, line in brute.split_lines(brute.load(data, "posts")):
+        tags = {t for t in line.split(" ") if "#" in t}
+        if not tags:
+            continue
+        c = scorer.score(line)[0]
+        for t in tags:
+            per_tag.setdefault(t, []).append(c)
+    expected = {}
+    for t, cs in per_tag.items():
+        mean = (sum(Decimal(repr(x)) for x in cs) / len(cs)).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)
+        expected[t] = (len(cs), float(mean), max(cs))
+    got = {r.tag: (r.n_lines, r.mean_compound, r.peak_compound) for r in sentiment.hashtag_sentiment(spark, data).collect()}
+    assert got == expected
