@@ -14,8 +14,23 @@ from tagpulse.sinks.versioned import publish_table, publish_text, time_version
 from tagpulse.sources import tables
 
 
+# Lookup tables already read, by application, table paths and their modification times.
+_LOOKUPS: dict[tuple, object] = {}
+
+
+def _stamp(spark: SparkSession, path: str) -> int:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.getFileStatus(jpath).getModificationTime() if fs.exists(jpath) else -1
+
+
 class Inputs:
-    """The tables of one data folder, loaded on first use."""
+    """The tables of one data folder, loaded on first use.
+
+    The small lookup tables (watchlist, taxonomy, lexicon with modifiers) are read to the driver
+    and inlined into plans; what was read is kept for the application and read again only when a
+    table's files change.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -30,19 +45,26 @@ class Inputs:
     def snapshot_lines(self, file_name: str | None = None) -> DataFrame:
         return tables.read_snapshot_lines(self.spark, self.data_dir, file_name)
 
+    def _lookup(self, names: tuple[str, ...], build):
+        paths = tuple(tables.table_path(self.data_dir, n) for n in names)
+        key = (self.spark.sparkContext.applicationId, paths, tuple(_stamp(self.spark, p) for p in paths))
+        if key not in _LOOKUPS:
+            _LOOKUPS[key] = build()
+        return _LOOKUPS[key]
+
     @cached_property
     def watchlist(self) -> list[str]:
-        return watchlist_tags(tables.read_watchlist(self.spark, self.data_dir))
+        return self._lookup(("watchlist",), lambda: watchlist_tags(tables.read_watchlist(self.spark, self.data_dir)))
 
     @cached_property
     def taxonomy(self) -> Taxonomy:
-        return Taxonomy.from_table(tables.read_taxonomy(self.spark, self.data_dir))
+        return self._lookup(("taxonomy",), lambda: Taxonomy.from_table(tables.read_taxonomy(self.spark, self.data_dir)))
 
     @cached_property
     def model(self) -> SentimentModel:
-        return SentimentModel.from_tables(
+        return self._lookup(("lexicon", "modifiers"), lambda: SentimentModel.from_tables(
             tables.read_lexicon(self.spark, self.data_dir), tables.read_modifiers(self.spark, self.data_dir)
-        )
+        ))
 
 
 class Run:
