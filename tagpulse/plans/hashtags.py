@@ -146,7 +146,7 @@ def distinct_hashtag_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_estimate(hashtag_occurrences(Inputs(spark, data_dir).posts()))
 
 
-# Reference SQL (DuckDB, over views named after the tables) ---------------------------------
+# The same results stated in SQL (DuckDB, over views named after the tables) ------------------
 
 # Lines of the distinct posts: post_id, line_no, line.
 POST_LINES_SQL = r"""

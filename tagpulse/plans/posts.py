@@ -25,7 +25,7 @@ def posts_in_bbox(spark: SparkSession, data_dir: str, box: tuple[float, float, f
     return one_row_per_key(posts.select("post_id", "lon", "lat"), "post_id")
 
 
-# Reference SQL (DuckDB, over views named after the tables) ---------------------------------
+# The same results stated in SQL (DuckDB, over views named after the tables) ------------------
 
 POSTS_IN_LANGUAGES_SQL = "SELECT DISTINCT post_id, lang FROM posts WHERE lang = 'en'"
 

@@ -279,7 +279,7 @@ def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over views named after the tables) ---------------------------------
+# The same results stated in SQL (DuckDB, over views named after the tables) ------------------
 
 LINE_COUNTS_SQL = f"SELECT line, COUNT(*) AS n FROM ({POST_LINES_SQL}) GROUP BY line"
 

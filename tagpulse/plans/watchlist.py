@@ -111,7 +111,7 @@ def merge_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_by_count(saved)
 
 
-# Reference SQL (DuckDB, over views named after the tables) ---------------------------------
+# The same results stated in SQL (DuckDB, over views named after the tables) ------------------
 
 WATCHLIST_COUNTS_SQL = f"""
 SELECT token AS tag, COUNT(*) AS n FROM ({POST_TOKENS_SQL})
