@@ -22,7 +22,6 @@ from tagpulse.operators.ranking import order_by_count, order_topics
 from tagpulse.operators.tagging import NO_TAG, Taxonomy, assign_tag, label_topics, winning_tag
 from tagpulse.plans.common import Inputs, Run
 from tagpulse.plans.hashtags import POST_LINES_SQL, utc_day
-from tagpulse.sinks.numbering import number_rows
 from tagpulse.sinks.snapshots import (
     count_line,
     scored_line,

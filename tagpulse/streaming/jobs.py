@@ -22,7 +22,7 @@ from tagpulse.operators.aggregates import count_lines, peak_sentiment
 from tagpulse.operators.ranking import order_by_count, top_k, top_k_per_group
 from tagpulse.operators.tagging import Taxonomy, label_topics
 from tagpulse.plans.common import Inputs
-from tagpulse.plans.feed import FEED_KEY, feed_lines, trending_filter
+from tagpulse.plans.feed import feed_lines, trending_filter
 from tagpulse.plans.hashtags import hashtag_counts, post_hashtags
 from tagpulse.plans.sentiment import all_lines, scored_tag_lines, topic_summary_of
 from tagpulse.plans.watchlist import watchlist_counts_of
