@@ -57,6 +57,41 @@ def frequent_items(values: DataFrame, column: str = "tag", error: float = 0.001)
     return counters.select("tag", (F.col("c") + dropped.scalar()).cast("bigint").alias("n_est"))
 
 
+def summarize(values: DataFrame, column: str = "tag", error: float = 0.001) -> DataFrame:
+    """Per-task frequent-item summaries of a column: ``tag, c, d``, where the row with a null tag
+    carries a task's total subtraction ``d``."""
+    capacity = math.ceil(1.0 / error)
+    return values.select(F.col(column).alias("tag")).where(F.col("tag").isNotNull()).mapInPandas(
+        _fold(capacity, "tag"), SUMMARY_SCHEMA
+    )
+
+
+def merge_summaries(summaries: DataFrame, error: float = 0.001) -> DataFrame:
+    """Merge ``tag, c, d`` summaries into one of at most 1/error counters, in the same form.
+
+    Counters are added per tag and the subtractions summed; if more counters remain than the
+    capacity, the (capacity + 1)-th largest count is subtracted from all of them (and added to the
+    subtraction), which keeps ``n <= c + D <= n + error * H``. Only the bounded summary rows are
+    ordered, never the values themselves.
+    """
+    capacity = math.ceil(1.0 / error)
+    dropped = summaries.where(F.col("tag").isNull()).agg(F.coalesce(F.sum("d"), F.lit(0)).alias("d"))
+    counters = summaries.where(F.col("tag").isNotNull()).groupBy("tag").agg(F.sum("c").alias("c"))
+    ranked = counters.orderBy(F.col("c").desc(), F.col("tag")).limit(capacity + 1)
+    cut = ranked.agg(F.when(F.count(F.lit(1)) > capacity, F.min("c")).otherwise(F.lit(0)).alias("cut"))
+    cut_value = cut.scalar()
+    kept = counters.select("tag", (F.col("c") - cut_value).alias("c"), F.lit(0).cast("bigint").alias("d")).where(F.col("c") > 0)
+    total = dropped.select(F.lit(None).cast("string").alias("tag"), F.lit(0).cast("bigint").alias("c"),
+                           (F.col("d") + cut_value).cast("bigint").alias("d"))
+    return kept.unionByName(total)
+
+
+def estimates(summary: DataFrame) -> DataFrame:
+    """Upper-bound estimates ``tag, n_est`` from a merged summary."""
+    dropped = summary.where(F.col("tag").isNull()).agg(F.coalesce(F.sum("d"), F.lit(0)))
+    return summary.where(F.col("tag").isNotNull()).select("tag", (F.col("c") + dropped.scalar()).cast("bigint").alias("n_est"))
+
+
 def approx_top_k(values: DataFrame, k: int = 10, column: str = "tag", error: float = 0.001) -> DataFrame:
     """The k values with the largest estimates: ``rank, tag, n_est``, ties by tag."""
     from tagpulse.operators.ranking import top_k

@@ -23,7 +23,7 @@ from tagpulse.operators.ranking import order_by_count, top_k, top_k_per_group
 from tagpulse.operators.tagging import Taxonomy, label_topics
 from tagpulse.plans.common import Inputs
 from tagpulse.plans.feed import feed_lines, trending_filter
-from tagpulse.plans.hashtags import hashtag_counts, post_hashtags
+from tagpulse.plans.hashtags import hashtag_counts, hashtag_occurrences, post_hashtags
 from tagpulse.plans.sentiment import all_lines, scored_tag_lines, topic_summary_of
 from tagpulse.plans.watchlist import watchlist_counts_of
 from tagpulse.sinks.snapshots import (
@@ -99,6 +99,44 @@ def trending_hashtags_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_latest_table(spark, f"{root}/top").orderBy("rank")
 
 
+def start_trending_hashtags_approx(spark: SparkSession, source: str, root: str, error: float = 0.001,
+                                   max_files: int | None = None, available_now: bool = False) -> StreamingQuery:
+    """Running approximate top ten hashtags whose counter state is bounded.
+
+    Posts repeating a post_id are dropped as in the exact jobs. Each micro-batch's hashtags are
+    folded into frequent-item summaries and merged with the summary left by the batch before,
+    which never holds more than about 1/error counters; the merged summary is published under
+    ``root/summary`` and the top ten estimates under ``root/top``, both by batch id. Estimates
+    satisfy ``n <= n_est <= n + error * H`` over everything read so far.
+    """
+    from tagpulse.operators.sketches import estimates, merge_summaries, summarize
+
+    tags = hashtag_occurrences(_posts(spark, source, max_files))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        version = batch_version(batch_id)
+        if version in complete_versions(spark, f"{root}/top"):
+            return
+        parts = summarize(batch, error=error)
+        earlier = [v for v in complete_versions(spark, f"{root}/summary") if v < version]
+        if earlier:
+            parts = parts.unionByName(spark.read.parquet(version_path(f"{root}/summary", earlier[-1])))
+        merged = merge_summaries(parts, error).persist()
+        publish_table(merged, f"{root}/summary", version)
+        ranked = top_k(estimates(merged), TOP_K, n="n_est", key="tag").select("rank", "tag", "n_est")
+        publish_table(ranked, f"{root}/top", version)
+        merged.unpersist()
+
+    return start_stream(tags, each_snapshot(sink), f"{root}/checkpoint", "append", available_now=available_now)
+
+
+def trending_hashtags_approx_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running approximate top ten hashtags over the posts table read as a stream: ``rank, tag, n_est``."""
+    root = new_run_dir(spark, "trending_hashtags_approx_stream")
+    run_until_caught_up(start_trending_hashtags_approx(spark, table_path(data_dir, "posts"), root, available_now=True))
+    return read_latest_table(spark, f"{root}/top").orderBy("rank")
+
+
 # Watchlist counts ------------------------------------------------------------------------------
 
 def start_watchlist_counts(spark: SparkSession, source: str, tags: list[str], root: str,

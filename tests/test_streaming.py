@@ -152,3 +152,36 @@ def test_ingest_feed_stream_writes_each_line_once(spark, scratch_dir):
     assert lines == [(1, 1, "#a"), (1, 2, "b"), (3, 1, "x"), (6, 1, "#C")]
     rejected = read_all_batches(spark, f"{scratch_dir}/out/reject_counts", "reason STRING, n BIGINT, batch_id BIGINT")
     assert dict(rejected.groupBy("reason").agg(F.sum("n")).collect()) == {"not_string": 1, "malformed": 1}
+
+
+def test_approx_top_k_stream_bounds(spark, scratch_dir):
+    from collections import Counter
+
+    # Posts made up for the test: a few frequent tags and many one-off tags, over several files.
+    rows = []
+    for i in range(120):
+        tags = ["#hot"] * (3 if i % 2 else 1) + (["#warm"] if i % 3 == 0 else []) + [f"#one{i}", f"#two{i}"]
+        rows.append((i, " ".join(tags)))
+    rows.append((5, rows[5][1]))
+    source = f"{scratch_dir}/posts"
+    write_files(spark, source, rows[:60], 0)
+    root = f"{scratch_dir}/out"
+    error = 0.1
+
+    def start():
+        return jobs.start_trending_hashtags_approx(spark, source, root, error=error, max_files=20, available_now=True)
+
+    run_twice(spark, start, source, rows, 60)
+    exact = Counter()
+    for _, text in dict(rows).items():
+        exact.update(t for t in text.split(" ") if "#" in t)
+    total = sum(exact.values())
+    got = {r.tag: r.n_est for r in read_latest_table(spark, f"{root}/top").collect()}
+    summary = read_latest_table(spark, f"{root}/summary")
+    assert summary.where("tag IS NOT NULL").count() <= 10
+    for tag, est in got.items():
+        assert exact[tag] <= est <= exact[tag] + error * total
+    tenth = sorted(exact.values(), reverse=True)[9]
+    for tag, n in exact.items():
+        if n > tenth + error * total:
+            assert tag in got
