@@ -41,6 +41,14 @@ def _fold(capacity: int, column: str):
     return fold
 
 
+def _ordered(values: DataFrame, column: str) -> DataFrame:
+    """The non-null values, sorted within each task. A task's summary depends on the order it
+    meets the values in; after a shuffle that order may change when a task runs again, and the
+    sort makes every run of a task fold the same values in the same order."""
+    tags = values.select(F.col(column).alias("tag")).where(F.col("tag").isNotNull())
+    return tags.sortWithinPartitions("tag")
+
+
 def frequent_items(values: DataFrame, column: str = "tag", error: float = 0.001) -> DataFrame:
     """Upper-bound count estimates of the frequent values: ``tag, n_est``.
 
@@ -49,9 +57,7 @@ def frequent_items(values: DataFrame, column: str = "tag", error: float = 0.001)
     counters plus one Arrow batch.
     """
     capacity = math.ceil(1.0 / error)
-    summaries = values.select(F.col(column).alias("tag")).where(F.col("tag").isNotNull()).mapInPandas(
-        _fold(capacity, "tag"), SUMMARY_SCHEMA
-    )
+    summaries = _ordered(values, column).mapInPandas(_fold(capacity, "tag"), SUMMARY_SCHEMA)
     dropped = summaries.where(F.col("tag").isNull()).agg(F.coalesce(F.sum("d"), F.lit(0)))
     counters = summaries.where(F.col("tag").isNotNull()).groupBy("tag").agg(F.sum("c").alias("c"))
     return counters.select("tag", (F.col("c") + dropped.scalar()).cast("bigint").alias("n_est"))
@@ -61,9 +67,7 @@ def summarize(values: DataFrame, column: str = "tag", error: float = 0.001) -> D
     """Per-task frequent-item summaries of a column: ``tag, c, d``, where the row with a null tag
     carries a task's total subtraction ``d``."""
     capacity = math.ceil(1.0 / error)
-    return values.select(F.col(column).alias("tag")).where(F.col("tag").isNotNull()).mapInPandas(
-        _fold(capacity, "tag"), SUMMARY_SCHEMA
-    )
+    return _ordered(values, column).mapInPandas(_fold(capacity, "tag"), SUMMARY_SCHEMA)
 
 
 def merge_summaries(summaries: DataFrame, error: float = 0.001) -> DataFrame:

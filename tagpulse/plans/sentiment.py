@@ -31,7 +31,7 @@ from tagpulse.sinks.snapshots import (
 )
 from tagpulse.sources.snapshots import latest_file, read_tag_sentiment
 from tagpulse.sources.tables import balance_splits, one_row_per_key
-from tagpulse.functions.text import line_array
+from tagpulse.functions.text import line_array, score_dict
 
 # The keyword of the keyword-count job.
 KEYWORD = "luma"
@@ -253,7 +253,9 @@ def merge_tag_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = merge_peaks(base, new, key=["topic", "tag"]).select("topic", "tag", *SCORE_FIELDS)
     run = Run(spark, "merge_tag_peaks")
     saved = run.table(merged, "peaks")
-    run.snapshot(tag_sentiment_lines(saved, bounded=False), "peaks.txt")
+    # base rows come from a saved file, so the snapshot has no fixed bound
+    line = F.concat(F.col("topic"), F.lit(" "), F.col("tag"), F.lit(" "), score_dict("compound", "neg", "pos", "neu"))
+    run.ordered_snapshot(saved.select("tag", "topic", line.alias("_out")), "peaks.txt", ["tag", "topic"], line="_out")
     return saved.orderBy("tag", "topic")
 
 

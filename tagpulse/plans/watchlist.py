@@ -17,7 +17,7 @@ from tagpulse.operators.filters import contains_any, mentions_any
 from tagpulse.operators.ranking import order_by_count
 from tagpulse.plans.common import Inputs, Run
 from tagpulse.plans.hashtags import LINE_OR_SPACE, POST_TOKENS_SQL, tokenize_posts, utc_day
-from tagpulse.sinks.snapshots import tag_count_lines
+from tagpulse.sinks.snapshots import count_line, tag_count_lines
 from tagpulse.sources.snapshots import latest_file, read_tag_counts
 from tagpulse.sources.tables import balance_splits, one_row_per_key
 
@@ -107,7 +107,9 @@ def merge_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     new = watchlist_counts_of(inputs.posts(), inputs.watchlist)
     run = Run(spark, "merge_tag_counts")
     saved = run.table(merge_counts(base, new), "counts")
-    run.snapshot(tag_count_lines(saved, bounded=False), "counts.txt")
+    # base tags outside the watchlist are kept, so the snapshot has no fixed bound
+    order = [F.col("n").desc(), F.col("tag").asc()]
+    run.ordered_snapshot(saved.select("n", "tag", count_line("tag", "n").alias("_out")), "counts.txt", order, line="_out")
     return order_by_count(saved)
 
 
