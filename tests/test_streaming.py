@@ -185,3 +185,33 @@ def test_approx_top_k_stream_bounds(spark, scratch_dir):
     for tag, n in exact.items():
         if n > tenth + error * total:
             assert tag in got
+
+
+def test_processing_time_trigger_and_error_policy(spark, scratch_dir):
+    import time
+
+    from tagpulse.streaming.runner import each_snapshot, read_parquet_stream, start_stream
+
+    source = f"{scratch_dir}/posts"
+    write_files(spark, source, posts_rows()[:3], 0)
+    seen = []
+
+    def flaky(batch, batch_id):
+        seen.append(batch_id)
+        if batch_id == 0:
+            raise ValueError("made up for the test")
+
+    stream = read_parquet_stream(spark, source, POSTS_SCHEMA)
+    query = start_stream(stream.select("post_id"), each_snapshot(flaky, on_error="log"), f"{scratch_dir}/ck",
+                         interval="1 second")
+    try:
+        deadline = time.time() + 60
+        while not seen and time.time() < deadline:
+            time.sleep(0.5)
+        write_files(spark, source, posts_rows()[3:5], 3)
+        while len(seen) < 2 and time.time() < deadline:
+            time.sleep(0.5)
+        assert query.isActive
+        assert seen[:2] == [0, 1]
+    finally:
+        query.stop()
