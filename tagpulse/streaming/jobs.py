@@ -336,6 +336,9 @@ def start_ingest_feed(spark: SparkSession, source: str, root: str, max_files: in
         write_batch_once(rejected.select("msg_id", "received_at", "reason", "value"), f"{root}/quarantine", batch_id)
         counts = rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         write_batch_once(counts, f"{root}/reject_counts", batch_id)
+        # at most one row per reason: the batch's report
+        report = ", ".join(f"{r.reason} {r.n}" for r in counts.orderBy("reason").collect()) or "none"
+        print(f"Feed batch {batch_id}: skipped {report}")
         batch.unpersist()
 
     return start_stream(parsed, each_snapshot(sink), f"{root}/checkpoint", "append", available_now=available_now)
