@@ -16,6 +16,7 @@ import functools
 import os
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,8 +29,8 @@ from tagpulse.llm.words import words
 
 SEQUENCE_TOKENS = 4096
 GROUP_ROWS = 8192
-CACHED_WORDS = 400_000
-CHUNK_WORDS = 200_000
+CACHED_WORDS = 1_500_000
+CHUNK_WORDS = 400_000
 
 
 class WordTokens:
@@ -51,26 +52,26 @@ class WordTokens:
         self.starts, self.flat = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
     def learn(self, hashes: list[int], texts: list[str]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         self.places.update(zip(hashes, range(len(self.places), len(self.places) + len(hashes)), strict=True))
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in found])])
-        self.flat = np.concatenate([self.flat, *(np.array(x, np.uint32) for x in found)])
+        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(found), np.uint32)])
 
     def encode(self, documents: list[tuple[bytes, np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
         """The ids of each document, given as its text, word hashes, and the words' first and last bytes."""
         hashes = np.concatenate([x[1] for x in documents])
-        distinct, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+        inverse, distinct = pd.factorize(hashes)
+        first = np.empty(len(distinct), np.int64)
+        first[inverse[::-1]] = np.arange(len(hashes))[::-1]
         if len(self.places) > CACHED_WORDS:
             self.clear()
         edges = np.cumsum([0] + [len(x[1]) for x in documents])
         new = [i for i, x in enumerate(distinct.tolist()) if x not in self.places]
         if new:
-            texts = []
-            for at in first[new]:
-                d = int(np.searchsorted(edges, at, "right")) - 1
-                text, _, starts, ends = documents[d]
-                texts.append(text[starts[at - edges[d]]:ends[at - edges[d]]].decode())
-            self.learn(distinct[new].tolist(), texts)
+            at = first[new]
+            row = np.searchsorted(edges, at, "right") - 1
+            low, high = (np.concatenate([x[i] for x in documents])[at].tolist() for i in (2, 3))
+            self.learn(distinct[new].tolist(), [documents[d][0][a:b].decode() for d, a, b in zip(row.tolist(), low, high, strict=True)])
         place = np.fromiter(map(self.places.__getitem__, distinct.tolist()), np.int64, len(distinct))[inverse]
         begin, count = self.starts[place], self.starts[place + 1] - self.starts[place]
         total = np.concatenate([[0], np.cumsum(count)])
