@@ -24,6 +24,10 @@ WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 BUCKETS = 1024
 
 
+def word_count() -> Column:
+    return F.coalesce(F.regexp_count(F.col("text"), F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def _by_turn(values: Sequence[float], turn: Column) -> Column:
     return F.element_at(F.array(*[F.lit(float(v)) for v in values]), (F.pmod(turn - 1, F.lit(len(values))) + 1).cast("int"))
 
@@ -50,7 +54,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], ramps: Sequence[f
     return levels.select("source", "source_size", target.alias("target"), "ramp")
 
 
-def training_copies(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), ramps: Sequence[float] = (-0.5, 0.0, 0.5), share: float = 1.5, repeats: int = 2) -> DataFrame:
+def training_copies(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), ramps: Sequence[float] = (-0.5, 0.0, 0.5), share: float = 1.5, repeats: int = 2, size: Column | None = None) -> DataFrame:
     """Which words of each document the mix takes, and when.
 
     ``docs (doc_id, text, source)`` may have more columns. The result has one row for each of its rows:
@@ -61,9 +65,10 @@ def training_copies(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), ramps
     The sources in code point order, the null source last, take ``weights`` and ``ramps`` in turn. A ramp of
     -1 lets a source's weight fall to nothing over the training, 1 lets it grow from nothing, 0 keeps it. The
     mix takes ``share`` times all words. Null and empty texts have size 0 and no copies. Repeated rows count
-    as documents of their own. Without rows there is no result.
+    as documents of their own. Without rows there is no result. ``size`` replaces the count of words in
+    ``text``, which then need not be there.
     """
-    size = F.coalesce(F.regexp_count(F.col("text"), F.lit(WORD)), F.lit(0)).cast("long")
+    size = word_count() if size is None else size
     order = F.xxhash64(F.col("doc_id"))
     rows = docs.select(F.struct("*").alias("doc"), F.col("source").alias("source"), size.alias("size"), order.alias("order"), F.pmod(F.shiftright(order, 20), F.lit(BUCKETS)).alias("bucket"))
     narrow = docs.select("source", size.alias("size"), F.pmod(F.shiftright(order, 20), F.lit(BUCKETS)).alias("bucket"))
@@ -89,7 +94,7 @@ def training_copies(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), ramps
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of all documents takes from each, in training order."""
-    rows = training_copies(read_documents(spark, data_dir).select("doc_id", "text", "source"))
+    rows = training_copies(read_documents(spark, data_dir).select("doc_id", "source", word_count().alias("size")), size=F.col("size"))
     taken = F.aggregate("copies", F.lit(0).cast("long"), lambda total, c: total + c["words"])
     return rows.select(F.col("doc.doc_id").alias("doc_id"), "size", "source_size", "target", taken.alias("taken"), F.get("copies", F.lit(0))["due"].alias("due")).orderBy(F.col("due").asc_nulls_last(), "doc_id")
 
