@@ -1,10 +1,10 @@
 """Consecutive line numbers in a global order, without gathering the rows in one task.
 
-The rows are range-partitioned and sorted on the order. Each partition numbers its own rows
-(``monotonically_increasing_id`` keeps the partition in its upper bits and the position within it
-in the lower 33 bits), a tiny aggregate gives each partition's row count, and a running sum over
-those counts gives the offset of every partition. The order must be unique, so that ties cannot
-be numbered differently.
+The rows are range-partitioned and sorted on the order, and written once with their partition and their
+position in it (``monotonically_increasing_id`` keeps the partition in its upper bits and the position in the
+lower 33 bits). The written rows give each partition's size, and a running sum of those gives its offset.
+Range boundaries are sampled anew whenever a plan runs, so sizes and positions must come from one run. The
+order must be unique, so that ties cannot be numbered differently.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagpulse.config import new_run_dir
+
 LOW_BITS = (1 << 33) - 1
 
 
@@ -26,6 +28,9 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "line_no",
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     ids = ranged.withColumn("_rid", F.monotonically_increasing_id())
+    path = new_run_dir(df.sparkSession, "numbered_rows")
+    ids.write.parquet(path)
+    ids = df.sparkSession.read.schema(ids.schema).parquet(path)
     ids = ids.withColumn("_part", F.shiftright("_rid", 33)).withColumn("_pos", F.col("_rid").bitwiseAND(F.lit(LOW_BITS)))
     sizes = ids.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(

@@ -74,9 +74,9 @@ def leaderboard_lines(top: DataFrame) -> DataFrame:
     return top.select(F.col("rank").cast("int").alias("line_no"), leaderboard_line().alias("line"))
 
 
-def print_lines(lines: DataFrame, header: str | None = None, limit: int = 100) -> None:
+def print_lines(lines: DataFrame, header: str | None = None) -> None:
     """Print a bounded report (a leaderboard) on the console of the Spark driver."""
-    rows = lines.orderBy("line_no").limit(limit).collect()
+    rows = lines.orderBy("line_no").collect()
     if header:
         print(header)
     for r in rows:

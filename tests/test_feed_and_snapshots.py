@@ -130,3 +130,32 @@ def test_snapshot_layouts_round_trip(spark, scratch_dir):
 
 def back_lines(spark, rows, name):
     return spark.createDataFrame([(1, f"x/{name}", r.line_no, r.line) for r in rows], "run_id BIGINT, path STRING, line_no INT, value STRING")
+
+
+def test_only_one_complete_object_is_a_message(spark):
+    """Values are made up for the test."""
+    from tagpulse.sources.feed import parse_messages
+
+    post = '{"text":"a","created_at":"%s"}'
+    values = [
+        ('{"text":"a"}{"text":"b"}', "malformed", None), ('{"text":"a"}}', "malformed", None),
+        ('{"text":"a"},{"text":"b"}', "malformed", None), ('{"text":"a"}] {', "malformed", None), ("[1]", "malformed", None), ("", "malformed", None),
+        ('{"text":"a","text":"b"}', None, None), (" \t{\"text\":\"a\"}\r", None, None),
+        (post % "Mon Oct 05 13:01:02 +0000 2026", None, 1791205262), (post % "Tue Oct 05 13:01:02 +0000 2026", None, None),
+        (post % "Mon Oct 05 13:01:02 +0200 2026", None, None),
+    ]
+    rows = parse_messages(spark.createDataFrame([(i, v[0]) for i, v in enumerate(values)], "msg_id long, value string"))
+    got = {r.msg_id: r for r in rows.selectExpr("msg_id", "reason", "unix_seconds(created_at) as at", "text").collect()}
+    assert [(got[i].reason, got[i].at) for i in range(len(values))] == [v[1:] for v in values]
+    assert got[6].text == "b"
+
+
+def test_rows_are_numbered_in_order_across_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from tagpulse.sinks.numbering import number_rows
+
+    rows = spark.range(60_000).select(F.sha2(F.col("id").cast("string"), 256).alias("k"))
+    got = number_rows(rows.repartition(13), ["k"]).orderBy("line_no").collect()
+    assert [r.line_no for r in got] == list(range(1, 60_001))
+    assert [r.k for r in got] == sorted(r.k for r in got)
