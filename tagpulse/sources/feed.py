@@ -24,9 +24,15 @@ POST_COLUMNS = "msg_id BIGINT, post_id BIGINT, created_at TIMESTAMP, user_id BIG
 MALFORMED, NO_TEXT, NULL_TEXT, NOT_STRING = "malformed", "no_text", "null_text", "not_string"
 REASONS = (MALFORMED, NO_TEXT, NULL_TEXT, NOT_STRING)
 
-# created_at is written like 'Mon Oct 05 13:01:02 +0000 2026'. The day name is redundant and
-# dropped; the offset is parsed, so the result does not depend on the session time zone.
+# created_at is written like 'Mon Oct 05 13:01:02 +0000 2026', always in UTC. A day name that does not fit
+# the date gives null.
 CREATED_AT_PATTERN = "MMM dd HH:mm:ss xx yyyy"
+DAY_NAMES = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
+CREATED_AT = rf"\A({'|'.join(DAY_NAMES)}) [A-Z][a-z]{{2}} [0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} \+0000 [0-9]{{4}}\z"
+
+# Follows the message when it is parsed as the first item of a list: the parser stops after one complete
+# value, and would not notice what comes behind it.
+END = "end of message"
 INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
@@ -36,13 +42,25 @@ def _typed(v: Column, path: str, sql_type: str, json_types: str) -> Column:
     return F.when(kind.rlike(json_types), F.try_variant_get(v, path, sql_type))
 
 
+def _created_at(text: Column) -> Column:
+    at = F.try_to_timestamp(F.substring(text, 5, 1 << 20), F.lit(CREATED_AT_PATTERN))
+    day = F.pmod(F.floor(F.unix_seconds(at) / 86400) + 3, F.lit(7)).cast("int")  # 1970 began on a Thursday
+    named = F.get(F.array(*[F.lit(d) for d in DAY_NAMES]), day)
+    return F.when(text.rlike(CREATED_AT) & (named == F.substring(text, 1, 3)), at)
+
+
 def parse_messages(messages: DataFrame, value: str = "value", keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
-    """Adds ``reason`` (null for kept messages) and the decoded post columns to every message."""
+    """Adds ``reason`` (null for kept messages) and the decoded post columns to every message.
+
+    Of a repeated key the last value counts; the session setting for that is switched on here.
+    """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     stripped = F.regexp_replace(F.col(value), r"^[ \t\r\n]+|[ \t\r\n]+$", "")
     staged = messages.select(*keep, stripped.alias("_raw"))
-    staged = staged.select(*keep, "_raw", F.try_parse_json("_raw").alias("_v"))
+    staged = staged.select(*keep, F.try_parse_json(F.concat(F.lit("["), "_raw", F.lit(f',"{END}"]'))).alias("_list"))
+    staged = staged.select(*keep, F.variant_get("_list", "$[0]", "variant").alias("_v"), F.try_variant_get("_list", "$[1]", "string").alias("_end"))
     v = F.col("_v")
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & F.col("_raw").endswith("}"), F.lit(False))
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & (F.col("_end") == END), F.lit(False))
     text = F.variant_get(v, "$.text", "variant")
     text_kind = F.schema_of_variant(text)
     reason = (
@@ -56,7 +74,7 @@ def parse_messages(messages: DataFrame, value: str = "value", keep: tuple[str, .
         *keep,
         reason.alias("reason"),
         _typed(v, "$.id", "bigint", INTEGER_TYPES).alias("post_id"),
-        F.try_to_timestamp(F.substring(created, 5, 1 << 20), F.lit(CREATED_AT_PATTERN)).alias("created_at"),
+        _created_at(created).alias("created_at"),
         _typed(v, "$.user.id", "bigint", INTEGER_TYPES).alias("user_id"),
         _typed(v, "$.lang", "string", r"^STRING$").alias("lang"),
         _typed(v, "$.coordinates.coordinates[0]", "double", NUMBER_TYPES).alias("lon"),
