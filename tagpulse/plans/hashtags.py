@@ -22,7 +22,7 @@ from tagpulse.operators.ranking import top_k, top_k_per_group
 from tagpulse.operators.sketches import approx_top_k, distinct_estimate
 from tagpulse.plans.common import Inputs
 from tagpulse.sinks.snapshots import leaderboard_lines, print_lines
-from tagpulse.sources.tables import balance_splits, one_row_per_key, unique_posts
+from tagpulse.sources.tables import one_row_per_key, unique_posts
 
 # Tokens of all lines at once: a line break or a single space ends a token.
 LINE_OR_SPACE = r"\r\n|\r|\n| "
@@ -50,7 +50,7 @@ def hashtag_occurrences(posts: DataFrame, keep: tuple[str, ...] = (), key: str =
 
     ``keep`` may hold expressions' names computed on ``posts`` beforehand (a day, a language).
     """
-    posts = balance_splits(posts.select(key, *keep, text))
+    posts = posts.where(F.col(text).contains("#"))
     per_post = one_row_per_key(posts.select(key, *keep, post_hashtags(text).alias("_tags")), key)
     # explode_outer: a plain explode makes Spark infer a size filter on the array, which it would
     # push below the de-duplication and so compute the array a second time.

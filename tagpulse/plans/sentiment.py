@@ -30,7 +30,7 @@ from tagpulse.sinks.snapshots import (
     topic_summary_lines,
 )
 from tagpulse.sources.snapshots import latest_file, read_tag_sentiment
-from tagpulse.sources.tables import balance_splits, one_row_per_key
+from tagpulse.sources.tables import one_row_per_key
 from tagpulse.functions.text import line_array, score_dict
 
 # The keyword of the keyword-count job.
@@ -39,7 +39,7 @@ KEYWORD = "luma"
 
 def all_lines(posts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every line of every delivery, unnumbered and not de-duplicated: ``*keep, line``."""
-    return balance_splits(posts.select(*keep, "text")).select(*keep, F.explode(line_array("text")).alias("line"))
+    return posts.select(*keep, F.explode(line_array("text")).alias("line"))
 
 
 def distinct_lines(posts: DataFrame, key: str = "post_id") -> DataFrame:
@@ -48,9 +48,13 @@ def distinct_lines(posts: DataFrame, key: str = "post_id") -> DataFrame:
 
 
 def scored_tag_lines(lines: DataFrame, taxonomy: Taxonomy, model: SentimentModel) -> DataFrame:
-    """Lines holding a taxonomy tag, with the winning tag and the line's scores."""
+    """Lines holding a taxonomy tag, with the winning tag and the line's scores.
+
+    In batch each distinct line is scored once. Its shuffle, after the filter, also spreads the scoring
+    over the cluster however the table is stored.
+    """
     tagged = lines.withColumn("tag", winning_tag("line", taxonomy.candidates)).where(F.col("tag").isNotNull())
-    return model.score(tagged)
+    return model.score(tagged if lines.isStreaming else tagged.distinct())
 
 
 def tag_peaks_of(lines: DataFrame, taxonomy: Taxonomy, model: SentimentModel, by: tuple[str, ...] = ()) -> DataFrame:
@@ -113,9 +117,8 @@ def peak_sentiment_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     score field. '#empty' lines take the score of empty text."""
     inputs = Inputs(spark, data_dir)
     lines = assign_tag(all_lines(inputs.posts()), inputs.taxonomy)
-    scored = inputs.model.score(
-        lines.withColumn("_text", F.when(F.col("tag") == NO_TAG, F.lit("")).otherwise(F.col("line"))), line="_text"
-    )
+    text = F.when(F.col("tag") == NO_TAG, F.lit("")).otherwise(F.col("line"))
+    scored = inputs.model.score(lines.select("tag", text.alias("_text")).distinct(), line="_text")
     return peak_sentiment(scored, "tag")
 
 

@@ -8,6 +8,9 @@ the de-duplication shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ from tagpulse.plans.common import Inputs, Run
 from tagpulse.plans.hashtags import LINE_OR_SPACE, POST_TOKENS_SQL, tokenize_posts, utc_day
 from tagpulse.sinks.snapshots import count_line, tag_count_lines
 from tagpulse.sources.snapshots import latest_file, read_tag_counts
-from tagpulse.sources.tables import balance_splits, one_row_per_key
+from tagpulse.sources.tables import one_row_per_key
 
 
 def post_tracked_tokens(text: Column | str, tags: list[str]) -> Column:
@@ -30,7 +33,7 @@ def post_tracked_tokens(text: Column | str, tags: list[str]) -> Column:
 def watchlist_counts_of(posts: DataFrame, tags: list[str], by: tuple[str, ...] = (), key: str = "post_id") -> DataFrame:
     """Occurrences of each tracked tag in the distinct posts: ``*by, tag, n``; unseen tags have
     no row and a tag listed twice gives one row."""
-    posts = balance_splits(posts.select(key, *by, "text"))
+    posts = posts.where(reduce(or_, [F.col("text").contains(t) for t in tags], F.lit(False)))
     per_post = one_row_per_key(posts.select(key, *by, post_tracked_tokens("text", tags).alias("_tags")), key)
     tokens = per_post.select(*by, F.explode_outer("_tags").alias("tag")).where(F.col("tag").isNotNull())
     return count_tags(tokens, key="tag", by=by)

@@ -26,22 +26,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def balance_splits(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer input splits than the cluster has cores.
-
-    A table stored as one large row group is read by one task, and every row-local step after
-    it would run in that task. Large tables have many files and row groups, and this is a no-op
-    for them.
-    """
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived posts, one row per delivery (repeated deliveries are exact copies), read with
     the declared schema."""
