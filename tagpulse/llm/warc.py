@@ -1,10 +1,10 @@
 """Web archives (WARC 1.1) as a Spark data source, and their use to store pages without copies.
 
-Reading plans one partition for each file, or for each marked range of a large file. A record's headers are
-parsed first. Its payload is read only if the record passes the filters that Spark has pushed down and the
-payload is wanted; otherwise the reader skips over it. Files that end in .gz are read from end to end.
+Reading plans one partition for each file. A record's headers are parsed first. Its payload is kept only if
+the record passes the filters that Spark has pushed down and the payload is wanted; otherwise the reader
+skips over it.
 
-Writing makes one file per task. The last step lists the files of successful tasks in a manifest, and
+Writing makes one file per task, each record compressed on its own. The last step lists the files of successful tasks in a manifest, and
 readers go by it, so output of failed or repeated attempts is never read.
 """
 
@@ -28,7 +28,6 @@ from tagpulse.config import new_run_dir
 from tagpulse.llm.storage import read_documents
 
 MANIFEST = "_files.json"
-RANGE_BYTES = 64 << 20
 BATCH_BYTES = 8 << 20
 LEAST_SHARED_BYTES = 100
 SCHEMA = "record_id string, record_type string, target_uri string, payload_digest string, refers_to string, payload_length long, payload binary"
@@ -45,16 +44,13 @@ def storage(path: str) -> tuple[fs.FileSystem, str]:
 
 
 @dataclass
-class FileRange(InputPartition):
+class ArchiveFile(InputPartition):
     path: str
-    start: int
-    end: int | None
 
 
 @dataclass
 class Written(WriterCommitMessage):
     name: str
-    marks: list[int]
 
 
 def head(stream: io.BufferedIOBase) -> dict[str, str]:
@@ -94,28 +90,24 @@ class WarcReader(DataSourceReader):
             else:
                 yield f
 
-    def partitions(self) -> list[FileRange]:
+    def partitions(self) -> list[ArchiveFile]:
         system, path = storage(self.path)
         info = system.get_file_info(f"{path}/{MANIFEST}")
         if info.type == fs.FileType.File:
             with system.open_input_stream(info.path) as file:
                 files = json.load(file)
-            return [FileRange(f"{path}/{name}", a, b) for name, marks in files for a, b in zip(marks[:-1], marks[1:], strict=True)]
+            return [ArchiveFile(f"{path}/{name}") for name in files]
         found = system.get_file_info(fs.FileSelector(path, recursive=True)) if system.get_file_info(path).type == fs.FileType.Directory else [system.get_file_info(path)]
-        return [FileRange(x.path, 0, None) for x in found if x.path.removesuffix(".gz").endswith(".warc")]
+        return [ArchiveFile(x.path) for x in found if x.path.removesuffix(".gz").endswith(".warc")]
 
-    def read(self, partition: FileRange) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: ArchiveFile) -> Iterator[pa.RecordBatch]:
         if partition is None:
             return
         system, _ = storage(self.path)
         rows, held = [], 0
         with system.open_input_file(partition.path) as file:
             stream = io.BufferedReader(gzip.GzipFile(fileobj=file) if partition.path.endswith(".gz") else file, 1 << 16)
-            stream.seek(partition.start)
-            while partition.end is None or stream.tell() < partition.end:
-                line = stream.readline()
-                if not line:
-                    break
+            while line := stream.readline():
                 if not line.startswith(b"WARC/"):
                     continue
                 headers = head(stream)
@@ -149,22 +141,18 @@ class WarcWriter(DataSourceArrowWriter):
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
         system, path = storage(self.path)
         system.create_dir(path, recursive=True)
-        name, size, marks = f"part-{uuid.uuid4().hex}.warc", 0, [0]
-        with system.open_output_stream(f"{path}/{name}") as file:
+        name = f"part-{uuid.uuid4().hex}.warc.gz"
+        with system.open_output_stream(f"{path}/{name}", compression=None) as file:
             for batch in iterator:
                 for i in range(batch.num_rows):
-                    data = record(batch.slice(i, 1).to_pylist()[0], self.date)
-                    file.write(data)
-                    size += len(data)
-                    if size - marks[-1] >= RANGE_BYTES:
-                        marks.append(size)
-        return Written(name, marks if marks[-1] == size else [*marks, size])
+                    file.write(gzip.compress(record(batch.slice(i, 1).to_pylist()[0], self.date), 5, mtime=0))
+        return Written(name)
 
     def commit(self, messages: list[Written | None]) -> None:
         system, path = storage(self.path)
         system.create_dir(path, recursive=True)
         with system.open_output_stream(f"{path}/{MANIFEST}") as file:
-            file.write(json.dumps([(m.name, m.marks) for m in messages if m]).encode())
+            file.write(json.dumps([m.name for m in messages if m]).encode())
 
 
 class WarcSource(DataSource):
