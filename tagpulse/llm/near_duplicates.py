@@ -12,9 +12,9 @@ two registers agree with a probability near the sets' Jaccard similarity, howeve
 3. In each band's group, every class is compared with the group's hub, the member with the largest groups.
    This finds the clusters around an original with as many pairs as there are rows.
 4. Members that did not join their hub's component are compared with the rest of the group, sketch against
-   sketch, in blocks of a bounded size. Only pairs whose corrected estimate comes near the threshold leave
-   the task. This makes the search exact for the groups where a hub is not enough.
-5. Every candidate pair is confirmed on the full shingle sets before it becomes a link.
+   sketch, in blocks of a bounded size. This makes the search exact for the groups where a hub is not enough.
+5. A pair whose corrected estimate comes near the threshold is confirmed on the full shingle sets before it
+   becomes a link. Only links leave a task.
 """
 
 from __future__ import annotations
@@ -114,41 +114,56 @@ def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return pairs.mapInArrow(_confirmed(percent), "a long, b long")
 
 
-def _block_pairs(percent: int):
-    """Within each block, the members of another component whose sketch comes near an outlier's."""
+def _block_links(percent: int):
+    """Links between the asking rows of each block and its members, confirmed on the full sets.
 
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A link joins the labels of its ends within the block, so that texts that are already connected are not
+    compared again.
+    """
+
+    def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, edges in whole_groups(batches, "block"):
-            ids, labels, sizes, outlier = (table.column(c).to_numpy() for c in ("id", "label", "size", "outlier"))
+            ids, labels, sizes, asks, member = (table.column(c).to_numpy() for c in ("id", "label", "size", "asks", "member"))
+            labels, texts = labels.copy(), table.column("text")
             registers = np.frombuffer(b"".join(table.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
-            found = []
+            sets: dict[int, np.ndarray] = {}
+
+            def full(row: int) -> np.ndarray:
+                if ids[row] not in sets:
+                    sets[ids[row]] = np.unique(shingles(next(words(texts.slice(row, 1)))[0]))
+                return sets[ids[row]]
+
+            found = set()
             for low, high in zip(edges[:-1], edges[1:], strict=True):
-                rows = np.arange(low, high)
-                members = rows[~outlier[rows]]
-                for i in rows[outlier[rows]]:
+                members = low + np.flatnonzero(member[low:high])
+                for i in low + np.flatnonzero(asks[low:high]):
                     others = members[labels[members] != labels[i]]
-                    near = estimated_similarity(registers[i], registers[others], sizes[i], sizes[others]) >= percent / 100 - ESTIMATE_SLACK
-                    found += [(min(ids[i], x), max(ids[i], x)) for x in ids[others[near]]]
-            pairs = np.array(sorted(set(found)), np.int64).reshape(-1, 2)
+                    likely = estimated_similarity(registers[i], registers[others], sizes[i], sizes[others])
+                    order = np.argsort(-likely, kind="stable")
+                    for x in others[order[likely[order] >= percent / 100 - ESTIMATE_SLACK]]:
+                        if labels[x] != labels[i]:
+                            a, b = full(i), full(x)
+                            both = len(np.intersect1d(a, b, assume_unique=True))
+                            if 100 * both >= percent * (len(a) + len(b) - both):
+                                found.add((int(ids[i]), int(ids[x])))
+                                labels[low:high][labels[low:high] == labels[x]] = labels[i]
+            pairs = np.array(sorted(found), np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    return compare
+    return link
 
 
-def _rest_of_groups(members: DataFrame, hubs: DataFrame, components: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Near pairs between the members outside their hub's component and all others of the group."""
+def _other_links(members: DataFrame, hubs: DataFrame, components: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links of the members outside their hub's component with all others of the group."""
     labelled = members.join(components, "id", "left").withColumn("label", F.coalesce("component", "id"))
     of_hub = hubs.join(components.withColumnRenamed("id", "hub"), "hub", "left").select("key", F.coalesce("component", "hub").alias("hub_label"))
-    marked = labelled.join(of_hub, "key").withColumn("parts", F.ceil(F.col("n") / BLOCK_ROWS).cast("int"))
-    outside = F.col("label") != F.col("hub_label")
-    open_groups = marked.where(outside).select("key").distinct()
-    marked = marked.join(open_groups, "key", "left_semi").withColumn("part", F.expr("pmod(xxhash64(id), parts)").cast("int"))
-    every = F.explode(F.expr("sequence(0, parts - 1)")).alias("other")
-    rows = marked.where(outside).select("key", "id", "label", F.lit(True).alias("outlier"), "part", every).unionByName(
-        marked.select("key", "id", "label", F.lit(False).alias("outlier"), F.col("part").alias("other"), F.explode(F.expr("sequence(0, parts - 1)")).alias("part"))
-    )
-    rows = rows.select(F.xxhash64("key", "part", "other").alias("block"), "id", "label", "outlier").join(sketches, "id")
-    return rows.repartition("block").sortWithinPartitions("block").mapInArrow(_block_pairs(percent), "a long, b long").distinct()
+    marked = labelled.join(of_hub, "key").withColumn("outside", F.col("label") != F.col("hub_label"))
+    marked = marked.join(marked.where("outside").select("key").distinct(), "key", "left_semi").withColumn("parts", F.ceil(F.col("n") / BLOCK_ROWS).cast("int"))
+    part, every = F.expr("pmod(xxhash64(id), parts)").cast("int"), F.explode(F.expr("sequence(0, parts - 1)"))
+    asking = marked.where("outside").select("key", "id", "label", part.alias("part"), every.alias("other"), F.lit(True).alias("asks"), F.lit(False).alias("member"))
+    asked = marked.select("key", "id", "label", part.alias("other"), every.alias("part"), F.lit(False).alias("asks"), F.lit(True).alias("member"))
+    rows = asking.unionByName(asked).groupBy(F.xxhash64("key", "part", "other").alias("block"), "id", "label").agg(F.max("asks").alias("asks"), F.max("member").alias("member"))
+    return rows.join(texts, "id").repartition("block").sortWithinPartitions("block").mapInArrow(_block_links(percent), "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -178,8 +193,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     stars = members.join(hubs, "key").where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
     links = saved(_links(stars, texts, percent), "hub_links")
-    rest = _rest_of_groups(members, hubs, connected_components(links), texts.select("id", "size", "registers"), percent)
-    components = connected_components(links.unionByName(saved(_links(rest, texts, percent), "other_links")))
+    others = saved(_other_links(members, hubs, connected_components(links), texts, percent), "other_links")
+    components = connected_components(links.unionByName(others))
     return rows.join(components, "id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id"),
         F.coalesce(F.col("doc_id") == F.coalesce("component", "id"), F.lit(True)).alias("kept"),
