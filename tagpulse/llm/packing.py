@@ -29,7 +29,7 @@ from tagpulse.llm.words import words
 
 SEQUENCE_TOKENS = 4096
 GROUP_ROWS = 8192
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 500_000
 CHUNK_WORDS = 400_000
 
 

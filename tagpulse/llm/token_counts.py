@@ -15,6 +15,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from tagpulse.llm.storage import read_documents
 from tagpulse.llm.words import words
 
 SPACE = "▁"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 CHUNK_WORDS = 200_000
 
 
@@ -83,15 +84,16 @@ def _count(pieces: tuple[tuple[str, float], ...]):
         def totals(held: list[tuple[int, np.ndarray, np.ndarray, np.ndarray]], texts: pa.Array) -> list[int]:
             hashes = np.concatenate([x[1] for x in held])
             edges = np.cumsum([0] + [len(x[1]) for x in held])
-            distinct, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+            inverse, distinct = pd.factorize(hashes)
+            first = np.empty(len(distinct), np.int64)
+            first[inverse[::-1]] = np.arange(len(hashes))[::-1]
             if len(known) > CACHED_WORDS:
                 known.clear()
-            new = {}
-            for h, at in zip(distinct.tolist(), first.tolist(), strict=True):
-                if h not in known:
-                    row, _, starts, ends = held[int(np.searchsorted(edges, at, "right")) - 1]
-                    i = at - edges[int(np.searchsorted(edges, at, "right")) - 1]
-                    new[memoryview(texts[row].as_buffer())[starts[i]:ends[i]].tobytes().decode()] = h
+            fresh = np.array([i for i, h in enumerate(distinct.tolist()) if h not in known], np.int64)
+            row = (np.searchsorted(edges, first[fresh], "right") - 1).tolist()
+            low, high = (np.concatenate([x[i] for x in held])[first[fresh]].tolist() for i in (2, 3))
+            data = {d: memoryview(texts[held[d][0]].as_buffer()) for d in set(row)}
+            new = {str(data[d][a:b], "utf-8"): h for d, a, b, h in zip(row, low, high, distinct[fresh].tolist(), strict=True)}
             ordered = sorted(new)
             known.update(zip((new[w] for w in ordered), counter.counts(ordered), strict=True))
             counts = np.fromiter(map(known.__getitem__, distinct.tolist()), np.int64, len(distinct))[inverse]
