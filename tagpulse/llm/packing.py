@@ -31,6 +31,7 @@ SEQUENCE_TOKENS = 4096
 GROUP_ROWS = 8192
 CACHED_WORDS = 500_000
 CHUNK_WORDS = 400_000
+ENCODED_WORDS = 20_000
 
 
 class WordTokens:
@@ -52,10 +53,14 @@ class WordTokens:
         self.starts, self.flat = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
     def learn(self, hashes: list[int], texts: list[str]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         self.places.update(zip(hashes, range(len(self.places), len(self.places) + len(hashes)), strict=True))
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in found])])
-        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(found), np.uint32)])
+        lengths, flat = [], [self.flat]
+        for i in range(0, len(texts), ENCODED_WORDS):  # the tokenizer's results take some KB a word
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(texts[i:i + ENCODED_WORDS], add_special_tokens=False)]
+            lengths += map(len, found)
+            flat.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
+        self.flat = np.concatenate(flat)
 
     def encode(self, documents: list[tuple[bytes, np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
         """The ids of each document, given as its text, word hashes, and the words' first and last bytes."""
