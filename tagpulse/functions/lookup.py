@@ -11,6 +11,8 @@ Only tables with a known small size belong here (lexicons, modifier lists); the
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,27 +20,6 @@ MAX_ENTRIES = 200_000
 ENTRIES_PER_MAP = 4
 
 
-def sql_string(text: str) -> str:
-    """A SQL string literal holding ``text`` exactly."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def sql_value(value, value_type: str) -> str:
-    if value is None:
-        return f"cast(null as {value_type})"
-    if value_type.startswith("struct<"):
-        fields = [f.split(":")[0] for f in value_type[len("struct<"):-1].split(",")]
-        inner = ", ".join(f"'{name}', {sql_value(value[name], 'double')}" for name in fields)
-        return f"named_struct({inner})"
-    if value_type == "boolean":
-        return "true" if value else "false"
-    if value_type == "string":
-        return sql_string(value)
-    if value_type == "double":
-        return f"cast('{float(value)!r}' as double)"
-    return f"cast('{value!r}' as {value_type})"
-
-
 class LiteralLookup:
     """Maps a string key to a value taken from a small table.
 
@@ -66,13 +47,8 @@ class LiteralLookup:
         for r in sorted(rows, key=lambda r: r.k):
             grouped[r.h & (buckets - 1)].setdefault(r.k, r.v)
         self.keys = frozenset(k for g in grouped for k in g)
-        map_type = f"map<string,{value_type}>"
-        maps = [
-            "map(" + ", ".join(f"{sql_string(k)}, {sql_value(v, value_type)}" for k, v in g.items()) + ")"
-            if g else f"cast(map() as {map_type})"
-            for g in grouped
-        ]
-        self._maps = F.expr("array(" + ", ".join(maps) + ")")
+        # Parsed once, when the plan is optimised: a map call for each bucket would make thousands of nodes.
+        self._maps = F.from_json(F.lit(json.dumps(grouped)), f"array<map<string,{value_type}>>")
 
     def get(self, key: Column) -> Column:
         """The value stored for ``key``, or null when the key is absent; ``key`` must not be null."""

@@ -33,6 +33,7 @@ import re
 import string
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -137,7 +138,7 @@ class SentimentModel:
             return F.when(w.isin(emoticons), w).otherwise(strip_edge_punctuation(w))
 
         def table(values: tuple[float, ...]) -> Column:
-            return F.expr("array(" + ", ".join(f"cast('{v!r}' as double)" for v in values) + ")")
+            return F.lit(np.array(values))  # one literal, where a list would make a node of each value
 
         valences, boosts, negations = table(self.valences), table(self.boosts), table(self.negations)
         words = F.filter(F.transform(F.split(text, WHITESPACE_RUN, -1), unpunctuated), lambda w: F.length(w) >= 2)
