@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SUMMARY_SCHEMA = "tag STRING, c BIGINT, d BIGINT"
@@ -49,20 +49,6 @@ def _ordered(values: DataFrame, column: str) -> DataFrame:
     return tags.sortWithinPartitions("tag")
 
 
-def frequent_items(values: DataFrame, column: str = "tag", error: float = 0.001) -> DataFrame:
-    """Upper-bound count estimates of the frequent values: ``tag, n_est``.
-
-    Each estimate satisfies ``n <= n_est <= n + error * H`` (``H`` the number of values), and
-    every value with ``n > error * H`` is listed. Memory per task is bounded by about 1/error
-    counters plus one Arrow batch.
-    """
-    capacity = math.ceil(1.0 / error)
-    summaries = _ordered(values, column).mapInPandas(_fold(capacity, "tag"), SUMMARY_SCHEMA)
-    dropped = summaries.where(F.col("tag").isNull()).agg(F.coalesce(F.sum("d"), F.lit(0)))
-    counters = summaries.where(F.col("tag").isNotNull()).groupBy("tag").agg(F.sum("c").alias("c"))
-    return counters.select("tag", (F.col("c") + dropped.scalar()).cast("bigint").alias("n_est"))
-
-
 def summarize(values: DataFrame, column: str = "tag", error: float = 0.001) -> DataFrame:
     """Per-task frequent-item summaries of a column: ``tag, c, d``, where the row with a null tag
     carries a task's total subtraction ``d``."""
@@ -97,10 +83,18 @@ def estimates(summary: DataFrame) -> DataFrame:
 
 
 def approx_top_k(values: DataFrame, k: int = 10, column: str = "tag", error: float = 0.001) -> DataFrame:
-    """The k values with the largest estimates: ``rank, tag, n_est``, ties by tag."""
+    """The k values with the largest estimates: ``rank, tag, n_est``, ties by tag.
+
+    Each estimate satisfies ``n <= n_est <= n + error * H``, with ``H`` the number of values.
+    """
     from tagpulse.operators.ranking import top_k
 
-    return top_k(frequent_items(values, column, error), k, n="n_est", key="tag").select("rank", "tag", "n_est")
+    merged = summarize(values, column, error).groupBy("tag").agg(F.sum("c").alias("c"), F.sum("d").alias("d"))
+    # The subtraction is the same for every value, so its row and the k largest counters are all that is needed.
+    largest = merged.orderBy(F.col("tag").isNotNull(), F.col("c").desc(), "tag").limit(k + 1)
+    dropped = F.coalesce(F.max(F.when(F.col("tag").isNull(), F.col("d"))).over(Window.partitionBy()), F.lit(0))
+    found = largest.select("tag", (F.col("c") + dropped).cast("bigint").alias("n_est")).where(F.col("tag").isNotNull())
+    return top_k(found, k, n="n_est", key="tag").select("rank", "tag", "n_est")
 
 
 def distinct_estimate(values: DataFrame, column: str = "tag", relative_sd: float = 0.005) -> DataFrame:

@@ -45,19 +45,27 @@ def post_hashtags(text: Column | str) -> Column:
     return F.filter(F.split(col_of(text), LINE_OR_SPACE, -1), is_hashtag)
 
 
-def hashtag_occurrences(posts: DataFrame, keep: tuple[str, ...] = (), key: str = "post_id", text: str = "text") -> DataFrame:
+def distinct_arrays(posts: DataFrame, tags: Column, keep: tuple[str, ...], key: str | None) -> DataFrame:
+    """The array ``tags`` of each distinct post, as ``_tags``, with the columns ``keep``."""
+    if key is None:
+        return posts.select(*keep, tags.alias("_tags"))
+    return one_row_per_key(posts.select(key, *keep, tags.alias("_tags")), key)
+
+
+def hashtag_occurrences(posts: DataFrame, keep: tuple[str, ...] = (), key: str | None = "post_id", text: str = "text") -> DataFrame:
     """One row per hashtag occurrence in the distinct posts: ``*keep, tag``.
 
     ``keep`` may hold expressions' names computed on ``posts`` beforehand (a day, a language).
+    Rows of a source without keys, such as plain lines, all count: ``key`` is then None.
     """
     posts = posts.where(F.col(text).contains("#"))
-    per_post = one_row_per_key(posts.select(key, *keep, post_hashtags(text).alias("_tags")), key)
+    per_post = distinct_arrays(posts, post_hashtags(text), keep, key)
     # explode_outer: a plain explode makes Spark infer a size filter on the array, which it would
     # push below the de-duplication and so compute the array a second time.
     return per_post.select(*keep, F.explode_outer("_tags").alias("tag")).where(F.col("tag").isNotNull())
 
 
-def hashtag_counts(posts: DataFrame, by: tuple[str, ...] = (), key: str = "post_id") -> DataFrame:
+def hashtag_counts(posts: DataFrame, by: tuple[str, ...] = (), key: str | None = "post_id") -> DataFrame:
     """Occurrences of every hashtag: ``*by, tag, n``."""
     return count_tags(hashtag_occurrences(posts, by, key), key="tag", by=by)
 
@@ -79,6 +87,11 @@ def show_leaderboard(top: DataFrame, header: str = "Top hashtags") -> DataFrame:
     return ranked
 
 
+def post_tokens(posts: DataFrame) -> DataFrame:
+    """Every token of the distinct posts: ``post_id, line_no, token_no, token``."""
+    return tokenize(split_lines(unique_posts(posts, "text")))
+
+
 # Jobs ------------------------------------------------------------------------------------------
 
 def split_post_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,12 +101,13 @@ def split_post_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token of every line: ``post_id, line_no, token_no, token``."""
-    return tokenize(split_post_lines(spark, data_dir))
+    return post_tokens(Inputs(spark, data_dir).posts())
 
 
 def hashtag_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens holding '#': ``post_id, line_no, token_no, token``."""
-    return tokenize_posts(spark, data_dir).where(is_hashtag("token"))
+    posts = Inputs(spark, data_dir).posts().where(is_hashtag("text"))
+    return post_tokens(posts).where(is_hashtag("token"))
 
 
 def count_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,8 +156,11 @@ def trending_hashtags_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_hashtag_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated number of distinct hashtags (HyperLogLog++, 0.5% standard error): ``n_distinct``."""
-    return distinct_estimate(hashtag_occurrences(Inputs(spark, data_dir).posts()))
+    """Estimated number of distinct hashtags (HyperLogLog++, 0.5% standard error): ``n_distinct``.
+
+    Repeated posts hold no new hashtags, so they need not be removed first.
+    """
+    return distinct_estimate(Inputs(spark, data_dir).posts().select(F.explode(post_hashtags("text")).alias("tag")))
 
 
 # The same results stated in SQL (DuckDB, over views named after the tables) ------------------

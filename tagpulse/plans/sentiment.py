@@ -47,14 +47,26 @@ def distinct_lines(posts: DataFrame, key: str = "post_id") -> DataFrame:
     return split_lines(one_row_per_key(posts.select(key, "text"), key), key=key)
 
 
+def line_tags(posts: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """The winning taxonomy tag of each line of the distinct posts, or null: ``post_id, line_no, tag``.
+
+    Only the tags go through the de-duplication shuffle, not the texts.
+    """
+    tags = F.transform(line_array("text"), lambda line: winning_tag(line, taxonomy.candidates))
+    per_post = one_row_per_key(posts.where(F.col("text").isNotNull()).select("post_id", tags.alias("_tags")), "post_id")
+    return per_post.select("post_id", F.posexplode_outer("_tags").alias("_i", "tag")).select("post_id", (F.col("_i") + 1).alias("line_no"), "tag")
+
+
 def scored_tag_lines(lines: DataFrame, taxonomy: Taxonomy, model: SentimentModel) -> DataFrame:
     """Lines holding a taxonomy tag, with the winning tag and the line's scores.
 
     In batch each distinct line is scored once. Its shuffle, after the filter, also spreads the scoring
-    over the cluster however the table is stored.
+    over the cluster however the table is stored. A stream deals its tagged lines out for the same reason.
     """
     tagged = lines.withColumn("tag", winning_tag("line", taxonomy.candidates)).where(F.col("tag").isNotNull())
-    return model.score(tagged if lines.isStreaming else tagged.distinct())
+    if lines.isStreaming:
+        return model.score(tagged.repartition(lines.sparkSession.sparkContext.defaultParallelism))
+    return model.score(tagged.distinct())
 
 
 def tag_peaks_of(lines: DataFrame, taxonomy: Taxonomy, model: SentimentModel, by: tuple[str, ...] = ()) -> DataFrame:
@@ -93,20 +105,20 @@ def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning taxonomy tag of every line, '#empty' when none occurs: ``post_id, line_no, tag``."""
     inputs = Inputs(spark, data_dir)
-    return assign_tag(distinct_lines(inputs.posts()), inputs.taxonomy).select("post_id", "line_no", "tag")
+    return line_tags(inputs.posts(), inputs.taxonomy).fillna(NO_TAG, "tag")
 
 
 def line_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tagged lines with each topic of their tag: ``post_id, line_no, tag, topic``."""
     inputs = Inputs(spark, data_dir)
-    tagged = assign_tag(distinct_lines(inputs.posts()), inputs.taxonomy, default=None).where(F.col("tag").isNotNull())
+    tagged = line_tags(inputs.posts(), inputs.taxonomy).where(F.col("tag").isNotNull())
     return label_topics(tagged, inputs.taxonomy).select("post_id", "line_no", "tag", "topic")
 
 
 def tag_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and distinct posts behind each taxonomy tag: ``tag, n_lines, n_posts``."""
     inputs = Inputs(spark, data_dir)
-    tagged = assign_tag(distinct_lines(inputs.posts()), inputs.taxonomy, default=None).where(F.col("tag").isNotNull())
+    tagged = line_tags(inputs.posts(), inputs.taxonomy).where(F.col("tag").isNotNull())
     return tagged.groupBy("tag").agg(
         F.count(F.lit(1)).alias("n_lines"), F.countDistinct("post_id").alias("n_posts")
     )
@@ -171,7 +183,8 @@ def compound_quantiles_by_topic(spark: SparkSession, data_dir: str, accuracy: in
     """Approximate median and 90th percentile of the (unfloored) compound score of the lines of
     each topic, with the exact line count. The rank error is at most 1/accuracy of the lines."""
     inputs = Inputs(spark, data_dir)
-    tagged = assign_tag(distinct_lines(inputs.posts()), inputs.taxonomy, default=None).where(F.col("tag").isNotNull())
+    posts = inputs.posts().where(contains_any("text", inputs.taxonomy.candidates))
+    tagged = assign_tag(distinct_lines(posts), inputs.taxonomy, default=None).where(F.col("tag").isNotNull())
     scored = inputs.model.score(tagged)
     labelled = label_topics(scored, inputs.taxonomy)
     q = F.percentile_approx("compound", [0.5, 0.9], accuracy)
@@ -235,7 +248,8 @@ def count_identical_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_line_counts(spark: SparkSession, data_dir: str, keyword: str = KEYWORD) -> DataFrame:
     """Repeated whole lines that contain the keyword (case-sensitive): ``line, n`` by n
     descending, then line; replaces a count snapshot of '<line> <n>' lines."""
-    lines = filter_keyword(distinct_lines(Inputs(spark, data_dir).posts()), keyword)
+    posts = filter_keyword(Inputs(spark, data_dir).posts(), keyword, "text")
+    lines = filter_keyword(distinct_lines(posts), keyword)
     run = Run(spark, "keyword_line_counts")
     saved = run.table(count_lines(lines), "counts")
     order = [F.col("n").desc(), F.col("line").asc()]
@@ -271,7 +285,7 @@ def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     task before the shuffle on the tag, so a hashtag in a third of all lines is no hot spot.
     """
     inputs = Inputs(spark, data_dir)
-    lines = distinct_lines(inputs.posts())
+    lines = distinct_lines(inputs.posts().where(is_hashtag("text")))
     tagged = lines.select("line", F.array_distinct(F.filter(F.split("line", " ", -1), is_hashtag)).alias("_tags"))
     tagged = tagged.where(F.size("_tags") > 0)
     scored = inputs.model.score(tagged)

@@ -8,9 +8,6 @@ the de-duplication shuffle.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +16,9 @@ from tagpulse.operators.aggregates import count_tags
 from tagpulse.operators.filters import contains_any, mentions_any
 from tagpulse.operators.ranking import order_by_count
 from tagpulse.plans.common import Inputs, Run
-from tagpulse.plans.hashtags import LINE_OR_SPACE, POST_TOKENS_SQL, tokenize_posts, utc_day
+from tagpulse.plans.hashtags import LINE_OR_SPACE, POST_TOKENS_SQL, distinct_arrays, post_tokens, utc_day
 from tagpulse.sinks.snapshots import count_line, tag_count_lines
 from tagpulse.sources.snapshots import latest_file, read_tag_counts
-from tagpulse.sources.tables import one_row_per_key
 
 
 def post_tracked_tokens(text: Column | str, tags: list[str]) -> Column:
@@ -30,11 +26,11 @@ def post_tracked_tokens(text: Column | str, tags: list[str]) -> Column:
     return F.filter(F.split(col_of(text), LINE_OR_SPACE, -1), lambda t: t.isin(tags))
 
 
-def watchlist_counts_of(posts: DataFrame, tags: list[str], by: tuple[str, ...] = (), key: str = "post_id") -> DataFrame:
+def watchlist_counts_of(posts: DataFrame, tags: list[str], by: tuple[str, ...] = (), key: str | None = "post_id") -> DataFrame:
     """Occurrences of each tracked tag in the distinct posts: ``*by, tag, n``; unseen tags have
-    no row and a tag listed twice gives one row."""
-    posts = posts.where(reduce(or_, [F.col("text").contains(t) for t in tags], F.lit(False)))
-    per_post = one_row_per_key(posts.select(key, *by, post_tracked_tokens("text", tags).alias("_tags")), key)
+    no row and a tag listed twice gives one row. Without a ``key`` all rows count."""
+    posts = posts.where(contains_any("text", tags))
+    per_post = distinct_arrays(posts, post_tracked_tokens("text", tags), by, key)
     tokens = per_post.select(*by, F.explode_outer("_tags").alias("tag")).where(F.col("tag").isNotNull())
     return count_tags(tokens, key="tag", by=by)
 
@@ -82,15 +78,17 @@ def watchlist_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tracked_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens equal to a watchlist tag: ``post_id, line_no, token_no, tag``."""
-    tags = Inputs(spark, data_dir).watchlist
-    tokens = tokenize_posts(spark, data_dir)
+    inputs = Inputs(spark, data_dir)
+    tags = inputs.watchlist
+    tokens = post_tokens(inputs.posts().where(contains_any("text", tags)))
     return tokens.where(F.col("token").isin(tags)).withColumnRenamed("token", "tag")
 
 
 def tokens_containing_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens holding a watchlist tag as a case-sensitive substring."""
-    tags = Inputs(spark, data_dir).watchlist
-    return tokenize_posts(spark, data_dir).where(contains_any("token", tags))
+    inputs = Inputs(spark, data_dir)
+    tags = inputs.watchlist
+    return post_tokens(inputs.posts().where(contains_any("text", tags))).where(contains_any("token", tags))
 
 
 def posts_with_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -274,3 +274,11 @@ def test_hashtag_sentiment(spark, data, scorer):
         expected[t] = (len(cs), float(mean), max(cs))
     got = {r.tag: (r.n_lines, r.mean_compound, r.peak_compound) for r in sentiment.hashtag_sentiment(spark, data).collect()}
     assert got == expected
+
+
+def test_estimates_stay_within_their_bounds(spark, data):
+    counts = {r.tag: r.n for r in hashtags.count_hashtags(spark, data).collect()}
+    top = hashtags.trending_hashtags_approx(spark, data).collect()
+    assert [r["rank"] for r in top] == list(range(1, min(10, len(counts)) + 1))
+    assert all(counts[r.tag] <= r.n_est <= counts[r.tag] + 0.001 * sum(counts.values()) for r in top)
+    assert abs(hashtags.distinct_hashtag_estimate(spark, data).first()[0] - len(counts)) <= max(1, 0.03 * len(counts))

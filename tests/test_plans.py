@@ -62,3 +62,15 @@ def test_no_python_evaluation(spark, small_dir, inputs):
 def test_partial_aggregation_before_shuffle(spark, small_dir):
     p = plan(hashtags.count_hashtags(spark, small_dir))
     assert "partial_count" in p
+
+
+def test_posts_are_filtered_before_their_texts_are_shuffled(spark, small_dir):
+    for df, condition in ((hashtags.hashtag_tokens(spark, small_dir), "Contains(text"), (watchlist.tracked_tokens(spark, small_dir), "Contains(text"),
+                          (sentiment.hashtag_sentiment(spark, small_dir), "Contains(text")):
+        scan_and_filter = plan(df).rsplit("Exchange", 1)[1]
+        assert condition in scan_and_filter
+
+
+def test_tags_are_shuffled_without_texts(spark, small_dir):
+    exchanged = [x for x in plan(sentiment.assign_tags(spark, small_dir)).splitlines() if "Exchange" in x]
+    assert exchanged and all("text" not in x for x in exchanged)
