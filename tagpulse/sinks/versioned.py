@@ -37,6 +37,12 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
+def is_complete(spark: SparkSession, root: str, version: str) -> bool:
+    """Whether the write of one version has committed."""
+    fs, marker = _fs(spark, f"{version_path(root, version)}/_SUCCESS")
+    return fs.exists(marker)
+
+
 def complete_versions(spark: SparkSession, root: str) -> list[str]:
     """Versions under ``root`` whose write has committed, in ascending order."""
     fs, jroot = _fs(spark, root)
@@ -58,8 +64,15 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
 
 
 def publish_table(df: DataFrame, root: str, version: str | None = None) -> str:
-    """Write ``df`` as a Parquet version of the table at ``root``; returns the version folder."""
-    path = version_path(root, version or time_version())
+    """Write ``df`` as a Parquet version of the table at ``root``; returns the version folder.
+
+    A version that is already complete stays as it is, since readers may hold its files: a batch that
+    a stream replays after a restart has the same rows.
+    """
+    version = version or time_version()
+    path = version_path(root, version)
+    if is_complete(df.sparkSession, root, version):
+        return path
     df.write.mode("overwrite").parquet(path)
     return path
 
@@ -70,9 +83,12 @@ def publish_text(lines: DataFrame, root: str, order: list[Column | str], line: s
 
     ``single_file`` writes one file and suits snapshots with a small, bounded number of lines.
     Otherwise the lines are range-partitioned and sorted, and the part files, read in name order,
-    hold the lines in order.
+    hold the lines in order. A version that is already complete stays as it is.
     """
-    path = version_path(root, version or time_version())
+    version = version or time_version()
+    path = version_path(root, version)
+    if is_complete(lines.sparkSession, root, version):
+        return path
     if single_file:
         out = lines.orderBy(*order).coalesce(1)
     else:

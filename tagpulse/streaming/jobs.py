@@ -6,7 +6,8 @@ the peak jobs need no such state, since a repeated post cannot raise a maximum.
 state store provider when the state grows large (``tagpulse.config.build_session`` sets it).
 
 Each ``start_*`` function starts a query over ``source`` with its checkpoint and outputs under
-``root``, and returns the running query; the ``*_stream`` functions of ``(spark, data_dir)`` run
+``root``, and returns the running query. Top hashtags, watchlist counts and topic sentiment also take
+a stream of plain lines (``tagpulse.sources.text_files.read_lines``) as ``source``; the ``*_stream`` functions of ``(spark, data_dir)`` run
 one over the data folder's table until it has caught up and return the current result.
 """
 
@@ -38,6 +39,7 @@ from tagpulse.sinks.snapshots import (
 from tagpulse.sinks.versioned import (
     batch_version,
     complete_versions,
+    is_complete,
     publish_table,
     read_latest_table,
     version_path,
@@ -45,6 +47,7 @@ from tagpulse.sinks.versioned import (
 from tagpulse.sources.feed import parse_messages
 from tagpulse.sources.tables import FEED_SCHEMA, POSTS_SCHEMA, table_path
 from tagpulse.streaming.runner import (
+    DEFAULT_INTERVAL,
     each_snapshot,
     read_all_batches,
     read_parquet_stream,
@@ -59,28 +62,37 @@ FEED_LINES_SCHEMA = "msg_id BIGINT, line_no INT, line STRING"
 WINDOW_TOP_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, rank INT, tag STRING, n BIGINT"
 
 
-def _posts(spark: SparkSession, source: str, max_files: int | None, spread: bool = False) -> DataFrame:
-    """The posts stream. A micro-batch of one large file is one task; ``spread`` deals its rows
+def _posts(spark: SparkSession, source: str | DataFrame, max_files: int | None, spread: bool = False) -> DataFrame:
+    """The posts stream: a folder of Parquet files, or a stream that has ``line`` or ``text``. A micro-batch of one large file is one task; ``spread`` deals its rows
     round-robin over the cluster's cores first (one shuffle of the batch), which pays off for the
     row-local scoring when batches hold fewer files than there are cores."""
-    posts = read_parquet_stream(spark, source, POSTS_SCHEMA, max_files)
+    if isinstance(source, DataFrame):
+        posts = source.withColumnRenamed("line", "text")
+    else:
+        posts = read_parquet_stream(spark, source, POSTS_SCHEMA, max_files)
     if spread:
         posts = posts.repartition(spark.sparkContext.defaultParallelism)
     return posts
 
 
+def _key(posts: DataFrame) -> str | None:
+    """Plain lines have no key, so each of them counts."""
+    return "post_id" if "post_id" in posts.columns else None
+
+
 def _table_once(df: DataFrame, root: str, batch_id: int) -> None:
     publish_table(df, root, batch_version(batch_id))
 
 
 # Top hashtags ----------------------------------------------------------------------------------
 
-def start_trending_hashtags(spark: SparkSession, source: str, root: str, max_files: int | None = None,
-                            available_now: bool = False) -> StreamingQuery:
+def start_trending_hashtags(spark: SparkSession, source: str | DataFrame, root: str, max_files: int | None = None,
+                            available_now: bool = False, interval: str = DEFAULT_INTERVAL, on_error: str = "raise") -> StreamingQuery:
     """Running top ten hashtags; after each batch the leaderboard is printed and the ranked rows
     are published under ``root/top``. A batch without rows changes nothing, so the last result
     stays current."""
-    counts = hashtag_counts(_posts(spark, source, max_files))
+    posts = _posts(spark, source, max_files)
+    counts = hashtag_counts(posts, key=_key(posts))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = top_k(batch, TOP_K).collect()
@@ -88,8 +100,7 @@ def start_trending_hashtags(spark: SparkSession, source: str, root: str, max_fil
         print_lines(leaderboard_lines(ranked), f"Top hashtags after batch {batch_id}")
         _table_once(ranked, f"{root}/top", batch_id)
 
-    return start_stream(counts, each_snapshot(sink), f"{root}/checkpoint", "complete",
-                        available_now=available_now, name=None)
+    return start_stream(counts, each_snapshot(sink, on_error), f"{root}/checkpoint", "complete", interval, available_now)
 
 
 def trending_hashtags_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,12 +126,11 @@ def start_trending_hashtags_approx(spark: SparkSession, source: str, root: str,
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         version = batch_version(batch_id)
-        if version in complete_versions(spark, f"{root}/top"):
+        if is_complete(spark, f"{root}/top", version):
             return
         parts = summarize(batch, error=error)
-        earlier = [v for v in complete_versions(spark, f"{root}/summary") if v < version]
-        if earlier:
-            parts = parts.unionByName(spark.read.parquet(version_path(f"{root}/summary", earlier[-1])))
+        if batch_id:  # a batch starts only after the one before has been published
+            parts = parts.unionByName(spark.read.parquet(version_path(f"{root}/summary", batch_version(batch_id - 1))))
         merged = merge_summaries(parts, error).persist()
         publish_table(merged, f"{root}/summary", version)
         ranked = top_k(estimates(merged), TOP_K, n="n_est", key="tag").select("rank", "tag", "n_est")
@@ -139,11 +149,13 @@ def trending_hashtags_approx_stream(spark: SparkSession, data_dir: str) -> DataF
 
 # Watchlist counts ------------------------------------------------------------------------------
 
-def start_watchlist_counts(spark: SparkSession, source: str, tags: list[str], root: str,
-                           max_files: int | None = None, available_now: bool = False) -> StreamingQuery:
+def start_watchlist_counts(spark: SparkSession, source: str | DataFrame, tags: list[str], root: str,
+                           max_files: int | None = None, available_now: bool = False,
+                           interval: str = DEFAULT_INTERVAL, on_error: str = "raise") -> StreamingQuery:
     """Running exact watchlist counts; after each batch the counts are published under
     ``root/counts`` and the count snapshot under ``root/counts.txt`` is replaced."""
-    counts = watchlist_counts_of(_posts(spark, source, max_files), tags)
+    posts = _posts(spark, source, max_files)
+    counts = watchlist_counts_of(posts, tags, key=_key(posts))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -151,7 +163,7 @@ def start_watchlist_counts(spark: SparkSession, source: str, tags: list[str], ro
         _table_once(batch, f"{root}/counts", batch_id)
         batch.unpersist()
 
-    return start_stream(counts, each_snapshot(sink), f"{root}/checkpoint", "complete", available_now=available_now)
+    return start_stream(counts, each_snapshot(sink, on_error), f"{root}/checkpoint", "complete", interval, available_now)
 
 
 def watchlist_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,20 +194,20 @@ def snapshot_history(spark: SparkSession, root: str) -> DataFrame:
 
 # Sentiment -------------------------------------------------------------------------------------
 
-def _tag_peaks(spark: SparkSession, source: str, taxonomy: Taxonomy, model: SentimentModel,
-               max_files: int | None, spread: bool) -> DataFrame:
+def _tag_peaks(spark: SparkSession, source: str | DataFrame, taxonomy: Taxonomy, model: SentimentModel,
+               max_files: int | None) -> DataFrame:
     """Running per-tag peaks, floored at 0; row-local scoring feeds one streaming aggregation."""
-    lines = all_lines(_posts(spark, source, max_files, spread).select("text"))
+    lines = all_lines(_posts(spark, source, max_files).select("text"))
     return peak_sentiment(scored_tag_lines(lines, taxonomy, model), "tag")
 
 
-def start_topic_sentiment(spark: SparkSession, source: str, taxonomy: Taxonomy, model: SentimentModel,
+def start_topic_sentiment(spark: SparkSession, source: str | DataFrame, taxonomy: Taxonomy, model: SentimentModel,
                           root: str, max_files: int | None = None, available_now: bool = False,
-                          with_summary: bool = True, spread: bool = True) -> StreamingQuery:
+                          with_summary: bool = True, interval: str = DEFAULT_INTERVAL, on_error: str = "raise") -> StreamingQuery:
     """Running per-tag peaks with topic labels; after each batch the labelled peaks are published
     under ``root/peaks`` with the snapshot ``root/peaks.txt``, and (with ``with_summary``) the
     topic summary under ``root/summary`` with the snapshot ``root/summary.txt``."""
-    peaks = _tag_peaks(spark, source, taxonomy, model, max_files, spread)
+    peaks = _tag_peaks(spark, source, taxonomy, model, max_files)
     order = taxonomy.topic_order()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -210,7 +222,7 @@ def start_topic_sentiment(spark: SparkSession, source: str, taxonomy: Taxonomy,
             summary.unpersist()
         labelled.unpersist()
 
-    return start_stream(peaks, each_snapshot(sink), f"{root}/checkpoint", "complete", available_now=available_now)
+    return start_stream(peaks, each_snapshot(sink, on_error), f"{root}/checkpoint", "complete", interval, available_now)
 
 
 def topic_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:

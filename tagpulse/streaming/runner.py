@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tagpulse.sinks.versioned import batch_version, complete_versions, version_path
+from tagpulse.sinks.versioned import batch_version, complete_versions, is_complete, version_path
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +47,8 @@ def read_parquet_stream(spark: SparkSession, path: str, schema: str, max_files_p
 
 def each_snapshot(fn: Callable[[DataFrame, int], None], on_error: str = "raise") -> Callable[[DataFrame, int], None]:
     """Wrap a per-batch callback; ``on_error="log"`` logs a failing batch and carries on, as a
-    best-effort live job would, while ``"raise"`` stops the query."""
+    best-effort live job would, while ``"raise"`` stops the query. Log only in complete mode, where
+    the next batch holds the whole result again; in other modes the failed batch's rows would be lost."""
     if on_error not in ("raise", "log"):
         raise ValueError("on_error must be 'raise' or 'log'")
 
@@ -93,7 +94,7 @@ def write_batch_once(df: DataFrame, root: str, batch_id: int, fmt: str = "parque
     """
     version = batch_version(batch_id)
     path = version_path(root, version)
-    if version in complete_versions(df.sparkSession, root):
+    if is_complete(df.sparkSession, root, version):
         return path
     df.write.mode("overwrite").format(fmt).save(path)
     return path

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions.sentiment import SentimentModel
 from tagpulse.operators.tagging import Taxonomy
-from tagpulse.plans.hashtags import top_hashtags
+from tagpulse.operators.ranking import top_k
+from tagpulse.plans.hashtags import hashtag_counts, top_hashtags
 from tagpulse.plans.sentiment import all_lines, tag_peaks_of, topic_summary_of
 from tagpulse.plans.watchlist import watchlist_counts_of
-from tagpulse.sinks.versioned import complete_versions, read_latest_table
+from tagpulse.sinks.versioned import batch_version, complete_versions, publish_table, publish_text, read_latest_table, read_latest_text
 from tagpulse.sources.tables import POSTS_SCHEMA
+from tagpulse.sources.text_files import read_lines
 from tagpulse.streaming import jobs
 from tagpulse.streaming.runner import run_until_caught_up
 
@@ -215,3 +217,32 @@ def test_processing_time_trigger_and_error_policy(spark, scratch_dir):
         assert seen[:2] == [0, 1]
     finally:
         query.stop()
+
+
+def test_jobs_take_a_stream_of_plain_lines(spark, scratch_dir):
+    tax, model = models(spark)
+    source = f"{scratch_dir}/lines"
+    for i in range(0, len(TEXTS), 5):  # repeated lines count each time, since lines have no key
+        part = spark.createDataFrame([(t,) for t in TEXTS[i:i + 5] + TEXTS[:1] if t and "\n" not in t], "value STRING")
+        part.coalesce(1).write.mode("append").text(source)
+    stream, batch = read_lines(spark, source, streaming=True, max_files_per_trigger=1), read_lines(spark, source)
+    posts = batch.withColumnRenamed("line", "text")
+    settings = {"available_now": True, "interval": "5 seconds", "on_error": "log"}
+    for name, start, table, expected in (
+        ("top", lambda root: jobs.start_trending_hashtags(spark, stream, root, **settings), "top", top_k(hashtag_counts(posts, key=None), 10)),
+        ("counts", lambda root: jobs.start_watchlist_counts(spark, stream, WATCHLIST, root, **settings), "counts", watchlist_counts_of(posts, WATCHLIST, key=None)),
+        ("peaks", lambda root: jobs.start_topic_sentiment(spark, stream, tax, model, root, **settings), "peaks", tag_peaks_of(batch, tax, model)),
+    ):
+        run_until_caught_up(start(f"{scratch_dir}/{name}"))
+        got = sorted(tuple(r) for r in read_latest_table(spark, f"{scratch_dir}/{name}/{table}").collect())
+        assert got and got == sorted(tuple(r) for r in expected.collect()), name
+
+
+def test_replayed_batch_leaves_committed_files_alone(spark, scratch_dir):
+    version = batch_version(0)
+    for lines in (["a", "b"], ["c"]):
+        df = spark.createDataFrame([(x,) for x in lines], "line STRING")
+        publish_table(df, f"{scratch_dir}/table", version)
+        publish_text(df, f"{scratch_dir}/text", ["line"], version=version)
+    assert sorted(r.line for r in read_latest_table(spark, f"{scratch_dir}/table").collect()) == ["a", "b"]
+    assert [r.line for r in read_latest_text(spark, f"{scratch_dir}/text").orderBy("line_no").collect()] == ["a", "b"]
