@@ -6,8 +6,8 @@ ICWSM 2014), with a lexicon and a modifier table supplied as Spark tables:
 1. Words are the line cut at runs of whitespace. Leading and trailing ASCII punctuation is
    stripped unless the word is itself a lexicon token (emoticons such as ``:)``). Words shorter
    than two characters drop.
-2. A word's base valence ``v`` is the lexicon valence of its lower-cased form, else 0. For a word
-   with ``v != 0``:
+2. A word's base valence ``v`` is the lexicon valence of the word as written, else of its lower-cased
+   form, else 0. So ``:D`` finds its own entry and ``GOOD`` that of ``good``. For a word with ``v != 0``:
 
    * its magnitude grows by ``caps_boost`` if the word is all capitals and some other word is not;
    * each booster or dampener one, two or three words before adds its scalar to the magnitude,
@@ -71,11 +71,11 @@ class SentimentRules:
 class SentimentModel:
     """A lexicon with its modifier words, ready to score lines.
 
-    ``ids`` maps each lower-cased lexicon or modifier word to a position from 1; ``valences``,
+    ``ids`` maps each lexicon token and lower-cased modifier to a position from 1; ``valences``,
     ``boosts`` and ``negations`` hold, at that position, the word's lexicon valence, its booster
     or dampener scalar and its negation scalar (0 when it has none). Position 0 stands for every
     other word and holds zeros. ``emoticons`` are the lexicon tokens that keep their edge
-    punctuation.
+    punctuation, and ``cased`` those with capitals, which are looked up as written.
     """
 
     ids: LiteralLookup
@@ -83,6 +83,7 @@ class SentimentModel:
     boosts: tuple[float, ...]
     negations: tuple[float, ...]
     emoticons: tuple[str, ...]
+    cased: tuple[str, ...] = ()
     rules: SentimentRules = field(default_factory=SentimentRules)
 
     @classmethod
@@ -107,6 +108,9 @@ class SentimentModel:
                 entry[1] = float(r.scalar)
             elif r.kind == "negation" and entry[2] == 0.0:
                 entry[2] = float(r.scalar)
+        cased = sorted(t for t in info if t != t.lower())
+        for token in cased:  # a modifier stays one when the lexicon also lists it with capitals
+            info[token][1:] = info.get(token.lower(), [0.0, 0.0, 0.0])[1:]
         words = sorted(info)
         spark = lexicon.sparkSession
         table = spark.createDataFrame([(w, i) for i, w in enumerate(words, 1)], "token STRING, id INT")
@@ -117,11 +121,19 @@ class SentimentModel:
             boosts=(0.0, *[info[w][1] for w in words]),
             negations=(0.0, *[info[w][2] for w in words]),
             emoticons=tuple(emoticons),
+            cased=tuple(cased),
             rules=rules or SentimentRules(),
         )
 
-    def score(self, df: DataFrame, line: str = "line", prefix: str = "") -> DataFrame:
-        """Add ``compound, neg, pos, neu`` (each prefixed by ``prefix``) scoring column ``line``.
+    def weigh(self, df: DataFrame, line: str = "line") -> DataFrame:
+        """Add the words of column ``line`` with their weights, as arrays of equal length:
+
+        * ``_words``: each word as the tables list it, that is lower-cased unless the lexicon holds it with capitals;
+        * ``_unknown``: the word if neither table holds it and it isn't the contrast word, else null;
+        * ``_base``: its lexicon valence, else 0;
+        * ``_weights``: the valence after every rule about neighbouring words.
+
+        ``_exclaims`` is the number of '!' that count. Columns that a caller doesn't read are not computed.
 
         The word arrays are computed in their own projections so that later steps read them
         instead of recomputing them per element. Each word is hashed once, to its position in
@@ -137,21 +149,27 @@ class SentimentModel:
                 return strip_edge_punctuation(w)
             return F.when(w.isin(emoticons), w).otherwise(strip_edge_punctuation(w))
 
+        def listed(w: Column) -> Column:
+            if not self.cased:
+                return F.lower(w)
+            return F.when(w.isin(list(self.cased)), w).otherwise(F.lower(w))
+
         def table(values: tuple[float, ...]) -> Column:
             return F.lit(np.array(values))  # one literal, where a list would make a node of each value
 
         valences, boosts, negations = table(self.valences), table(self.boosts), table(self.negations)
         words = F.filter(F.transform(F.split(text, WHITESPACE_RUN, -1), unpunctuated), lambda w: F.length(w) >= 2)
         staged = df.select(*keep, words.alias("_sw"), F.least(count_char(text, "!"), F.lit(r.max_exclaims)).alias("_sx"))
-        staged = staged.select(*keep, "_sx", "_sw", F.transform("_sw", lambda w: F.lower(w)).alias("_sl"))
+        staged = staged.select(*keep, "_sx", "_sw", F.transform("_sw", listed).alias("_sl"))
         staged = staged.select(
-            *keep, "_sx", "_sw",
+            *keep, "_sx", "_sw", "_sl",
             F.transform("_sl", lambda w: F.coalesce(self.ids.get(w), F.lit(0)) + F.lit(1)).alias("_si"),
-            F.array_position("_sl", r.contrast_word).alias("_sbut"),
+            F.array_position(F.transform("_sw", F.lower), r.contrast_word).alias("_sbut"),
             (~F.forall("_sw", is_all_caps)).alias("_smix"),
         )
         staged = staged.select(
-            *keep, "_sx", "_sbut", "_smix",
+            *keep, "_sx", "_sbut", "_smix", "_sl",
+            F.transform("_sl", lambda w, i: F.when((F.element_at("_si", i + 1) == 1) & (w != r.contrast_word), w)).alias("_unknown"),
             F.transform("_sw", is_all_caps).alias("_su"),
             F.transform("_si", lambda i: F.element_at(valences, i)).alias("_sv0"),
             F.transform("_si", lambda i: F.element_at(boosts, i)).alias("_sb"),
@@ -186,15 +204,26 @@ class SentimentModel:
             )
             return F.when(x == 0, F.lit(0.0)).otherwise(F.signum(x) * magnitude * negated * contrast)
 
-        staged = staged.select(*keep, "_sx", F.transform("_sv0", adjusted).alias("_sv"))
+        return staged.select(
+            *keep, F.col("_sl").alias("_words"), "_unknown", F.col("_sv0").alias("_base"),
+            F.transform("_sv0", adjusted).alias("_weights"), F.col("_sx").alias("_exclaims"),
+        )
+
+    def score(self, df: DataFrame, line: str = "line", prefix: str = "") -> DataFrame:
+        """Add ``compound, neg, pos, neu`` (each prefixed by ``prefix``) scoring column ``line``."""
+        return self.sum_up(self.weigh(df, line), df.columns, prefix)
 
-        v = F.col("_sv")
+    def sum_up(self, weighed: DataFrame, columns: list[str], prefix: str = "") -> DataFrame:
+        """The scores of lines whose words ``weigh`` has weighed, with the given columns."""
+        r = self.rules
+        keep = [F.col(c) for c in columns]
+        v = F.col("_weights")
         total = F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x)
         pos_mass = F.aggregate(v, F.lit(0.0), lambda acc, x: F.when(x > 0, acc + (x + F.lit(1.0))).otherwise(acc))
         neg_mass = F.aggregate(v, F.lit(0.0), lambda acc, x: F.when(x < 0, acc + (x - F.lit(1.0))).otherwise(acc))
         neutral = F.size(F.filter(v, lambda x: x == 0)).cast("double")
-        staged = staged.select(
-            *keep, "_sx", F.size(v).alias("_sn"), total.alias("_st"),
+        staged = weighed.select(
+            *keep, F.col("_exclaims").alias("_sx"), F.size(v).alias("_sn"), total.alias("_st"),
             pos_mass.alias("_sp"), neg_mass.alias("_sq"), neutral.alias("_sz"),
         )
         return staged.select(

@@ -11,7 +11,7 @@ shuffle on the tag.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagpulse.functions.text import col_of
@@ -20,7 +20,7 @@ from tagpulse.operators.filters import FEED_BOX, in_box, is_hashtag
 from tagpulse.operators.lines import split_lines, tokenize
 from tagpulse.operators.ranking import top_k, top_k_per_group
 from tagpulse.operators.sketches import approx_top_k, distinct_estimate
-from tagpulse.plans.common import Inputs
+from tagpulse.plans.common import Inputs, Run
 from tagpulse.sinks.snapshots import leaderboard_lines, print_lines
 from tagpulse.sources.tables import one_row_per_key, unique_posts
 
@@ -149,6 +149,62 @@ def hourly_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return hashtag_counts(posts, by=("hour",))
 
 
+def rising_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten hashtags of each UTC day of creation whose use grew most since the day before:
+    ``day, rank, tag, n, n_before, rise``. A tag unused the day before rises by all of its uses.
+
+    The earliest day with any post has no day before it, so it has no rows.
+    """
+    posts = Inputs(spark, data_dir).posts().withColumn("day", utc_day("created_at"))
+    # One row per tag and day reaches the window, so the most used tag brings as many rows as there are days.
+    by_tag = Window.partitionBy("tag").orderBy("day")
+    yesterday = F.lag("day").over(by_tag) == F.date_sub("day", 1)
+    counts = hashtag_counts(posts, by=("day",)).withColumn(
+        "n_before", F.when(yesterday, F.lag("n").over(by_tag)).otherwise(F.lit(0)).cast("bigint")
+    )
+    rises = counts.withColumn("rise", F.col("n") - F.col("n_before")).where("rise > 0")
+    rises = rises.where(F.col("day") > posts.select(F.min("day")).scalar())
+    best = Window.partitionBy("day").orderBy(F.col("rise").desc(), F.col("tag").asc())
+    ranked = rises.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= TOP_K)
+    return ranked.select("day", "rank", "tag", "n", "n_before", "rise")
+
+
+def hashtag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtags used together in a post: ``tag_a, tag_b, n_posts, overlap``, where ``tag_a < tag_b`` and
+    ``overlap`` is the share of the posts with either tag that hold both.
+
+    A post's tags are paired with those after them in sorted order, and each tag with itself, which counts
+    the posts that hold it. Those counts then give the overlap without reading the posts again.
+    """
+    tags = F.array_sort(F.array_distinct(post_hashtags("text")))
+    posts = Inputs(spark, data_dir).posts().where(is_hashtag("text"))
+    per_post = distinct_arrays(posts, tags, (), "post_id")
+    firsts = per_post.select("_tags", F.posexplode("_tags").alias("_i", "tag_a"))
+    rest = F.slice("_tags", F.col("_i") + 1, F.size("_tags"))
+    pairs = firsts.select("tag_a", F.explode(rest).alias("tag_b")).groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("n_posts"))
+    saved = Run(spark, "hashtag_pairs").table(pairs, "pair_counts")
+    alone = saved.where(F.col("tag_a") == F.col("tag_b"))
+    either = F.col("n_a") + F.col("n_b") - F.col("n_posts")
+    return (
+        saved.where(F.col("tag_a") != F.col("tag_b"))
+        .join(alone.select("tag_a", F.col("n_posts").alias("n_a")), "tag_a")
+        .join(alone.select("tag_b", F.col("n_posts").alias("n_b")), "tag_b")
+        .select("tag_a", "tag_b", "n_posts", (F.col("n_posts") / either).alias("overlap"))
+    )
+
+
+def hashtag_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts behind each hashtag: ``tag, n, n_users, top_user, top_share``.
+
+    ``top_share`` is the part of a tag's uses that its busiest account wrote (the smallest ``user_id`` on a
+    tie), so a trend that one bot drives shows a share near 1.
+    """
+    per_user = hashtag_counts(Inputs(spark, data_dir).posts(), by=("user_id",))
+    busiest = F.min(F.struct((-F.col("n")).alias("minus_n"), "user_id"))
+    per_tag = per_user.groupBy("tag").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_users"), busiest.alias("_top"))
+    return per_tag.select("tag", "n", "n_users", F.col("_top.user_id").alias("top_user"), (-F.col("_top.minus_n") / F.col("n")).alias("top_share"))
+
+
 def trending_hashtags_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate top ten hashtags from bounded-memory summaries: ``rank, tag, n_est``, where
     each estimate is at least the exact count and at most 0.001 of all occurrences above it."""
@@ -204,3 +260,29 @@ c AS (SELECT lang, tag, COUNT(*) AS n FROM t WHERE contains(tag, '#') GROUP BY l
 SELECT lang, CAST(row_number() OVER (PARTITION BY lang ORDER BY n DESC, tag) AS INTEGER) AS rank, tag, n
 FROM c QUALIFY rank <= 10
 """
+
+RISING_HASHTAGS_SQL = f"""
+WITH p AS (SELECT post_id, MIN(CAST(created_at AT TIME ZONE 'UTC' AS DATE)) AS day FROM posts GROUP BY post_id),
+c AS (SELECT day, token AS tag, COUNT(*) AS n FROM ({HASHTAG_TOKENS_SQL}) JOIN p USING (post_id) GROUP BY ALL),
+r AS (SELECT c.day, c.tag, c.n, COALESCE(b.n, 0) AS n_before, c.n - COALESCE(b.n, 0) AS rise
+      FROM c LEFT JOIN c b ON b.tag = c.tag AND b.day = c.day - 1 WHERE c.day > (SELECT MIN(day) FROM p))
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY rise DESC, tag) AS INTEGER) AS rank, tag, n, n_before, rise
+FROM r WHERE rise > 0 QUALIFY rank <= 10
+"""
+
+HASHTAG_PAIRS_SQL = f"""
+WITH t AS (SELECT DISTINCT post_id, token AS tag FROM ({HASHTAG_TOKENS_SQL})),
+c AS (SELECT tag, COUNT(*) AS n FROM t GROUP BY tag),
+p AS (SELECT a.tag AS tag_a, b.tag AS tag_b, COUNT(*) AS n_posts
+      FROM t a JOIN t b ON a.post_id = b.post_id AND a.tag < b.tag GROUP BY ALL)
+SELECT tag_a, tag_b, n_posts, n_posts / (ca.n + cb.n - n_posts) AS overlap
+FROM p JOIN c ca ON ca.tag = tag_a JOIN c cb ON cb.tag = tag_b
+"""
+
+HASHTAG_AUTHORS_SQL = f"""
+WITH u AS (SELECT DISTINCT post_id, user_id FROM posts),
+c AS (SELECT token AS tag, user_id, COUNT(*) AS n FROM ({HASHTAG_TOKENS_SQL}) JOIN u USING (post_id) GROUP BY ALL)
+SELECT tag, CAST(SUM(n) AS BIGINT) AS n, COUNT(*) AS n_users,
+       first(user_id ORDER BY n DESC, user_id) AS top_user, MAX(n) / SUM(n) AS top_share
+FROM c GROUP BY tag
+"""

@@ -297,6 +297,38 @@ def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def topic_sentiment_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lexicon words that make each topic sound good or bad: ``topic, token, n, effect``.
+
+    ``effect`` sums the words' valences after the rules about their neighbours, so 'not good' lowers the
+    effect of 'good'. A topic's effects add up to the valence sums of its lines before any '!'.
+    """
+    inputs = Inputs(spark, data_dir)
+    posts = inputs.posts().where(contains_any("text", inputs.taxonomy.candidates))
+    tagged = assign_tag(distinct_lines(posts), inputs.taxonomy, default=None).where(F.col("tag").isNotNull())
+    words = inputs.model.weigh(tagged).select("tag", F.explode(F.arrays_zip("_words", "_base", "_weights")).alias("w"))
+    per_tag = words.where(F.col("w._base") != 0).groupBy("tag", F.col("w._words").alias("token")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("w._weights").alias("effect")
+    )
+    return label_topics(per_tag, inputs.taxonomy).groupBy("topic", "token").agg(
+        F.sum("n").alias("n"), F.sum("effect").alias("effect")
+    )
+
+
+def lexicon_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that neither the lexicon nor the modifiers hold, with the mood of the lines around them:
+    ``word, n_lines, mean_compound``. Words are compared in lower case, and a line counts once for each.
+    The mean of the (unfloored) compound scores is rounded half up to 4 places.
+    """
+    inputs = Inputs(spark, data_dir)
+    weighed = inputs.model.weigh(distinct_lines(inputs.posts()))
+    gaps = F.array_distinct(F.array_compact("_unknown"))
+    scored = inputs.model.sum_up(weighed.withColumn("gaps", gaps), ["gaps"])
+    return scored.select(F.explode("gaps").alias("word"), "compound").groupBy("word").agg(
+        F.count(F.lit(1)).alias("n_lines"), mean_half_up("compound").alias("mean_compound")
+    )
+
+
 # The same results stated in SQL (DuckDB, over views named after the tables) ------------------
 
 LINE_COUNTS_SQL = f"SELECT line, COUNT(*) AS n FROM ({POST_LINES_SQL}) GROUP BY line"

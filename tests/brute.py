@@ -133,17 +133,14 @@ class Scorer:
                 out.append(w)
         return out
 
-    def score(self, line: str) -> tuple[float, float, float, float]:
-        words = self.words(line)
-        if not words:
-            return (0.0, 0.0, 0.0, 0.0)
+    def weights(self, words: list[str]) -> list[float]:
         lower = [w.lower() for w in words]
         caps = [w.isupper() for w in words]
         mixed = not all(caps)
         but = lower.index("but") if "but" in lower else None
         vals = []
         for i, w in enumerate(lower):
-            v = self.lex.get(w, 0.0)
+            v = self.lex.get(words[i], self.lex.get(w, 0.0))
             if v != 0:
                 mag = abs(v)
                 if caps[i] and mixed:
@@ -163,6 +160,13 @@ class Scorer:
                     contrast = 0.5 if i < but else 1.5
                 v = sign * mag * neg * contrast
             vals.append(v)
+        return vals
+
+    def score(self, line: str) -> tuple[float, float, float, float]:
+        words = self.words(line)
+        if not words:
+            return (0.0, 0.0, 0.0, 0.0)
+        vals = self.weights(words)
         s = 0.0
         for v in vals:
             s = s + v

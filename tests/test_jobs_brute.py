@@ -3,7 +3,9 @@ the folder of odd rows (nulls, repeated rows, repeated keys)."""
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
+from datetime import timedelta
+from itertools import combinations
 
 import pytest
 
@@ -282,3 +284,75 @@ def test_estimates_stay_within_their_bounds(spark, data):
     assert [r["rank"] for r in top] == list(range(1, min(10, len(counts)) + 1))
     assert all(counts[r.tag] <= r.n_est <= counts[r.tag] + 0.001 * sum(counts.values()) for r in top)
     assert abs(hashtags.distinct_hashtag_estimate(spark, data).first()[0] - len(counts)) <= max(1, 0.03 * len(counts))
+
+
+def test_rising_hashtags(spark, data):
+    posts = brute.load(data, "posts")
+    counts = brute.hashtag_counts(posts, group=lambda p: brute.utc_day(p["created_at"]))
+    first = min(brute.utc_day(p["created_at"]) for p in posts)
+    rises = defaultdict(list)
+    for (day, tag), n in counts.items():
+        before = counts.get((day - timedelta(days=1), tag), 0)
+        if day > first and n > before:
+            rises[day].append((before - n, tag, n, before))
+    expected = [(day, rank, tag, n, before, -drop) for day, found in rises.items()
+                for rank, (drop, tag, n, before) in enumerate(sorted(found)[:10], 1)]
+    assert sorted(rows(hashtags.rising_hashtags(spark, data))) == sorted(expected)
+
+
+def post_tag_sets(data):
+    found = defaultdict(set)
+    for post_id, _, _, token in brute.tokenize(brute.load(data, "posts")):
+        if "#" in token:
+            found[post_id].add(token)
+    return found.values()
+
+
+def test_hashtag_pairs(spark, data):
+    tag_sets = list(post_tag_sets(data))
+    single = Counter(t for tags in tag_sets for t in tags)
+    pairs = Counter(p for tags in tag_sets for p in combinations(sorted(tags), 2))
+    expected = {(a, b, n, n / (single[a] + single[b] - n)) for (a, b), n in pairs.items()}
+    got = rows(hashtags.hashtag_pairs(spark, data))
+    assert len(got) == len(expected) and set(got) == expected
+
+
+def test_hashtag_authors(spark, data):
+    per_tag = defaultdict(Counter)
+    for (user, tag), n in brute.hashtag_counts(brute.load(data, "posts"), group=lambda p: p["user_id"]).items():
+        per_tag[tag][user] += n
+    expected = {}
+    for tag, users in per_tag.items():
+        top, most = min(users.items(), key=lambda kv: (-kv[1], kv[0]))
+        expected[tag] = (users.total(), len(users), top, most / users.total())
+    assert {r[0]: tuple(r[1:]) for r in rows(hashtags.hashtag_authors(spark, data))} == expected
+
+
+def test_topic_sentiment_words(spark, data, scorer):
+    tax = brute.load(data, "taxonomy")
+    candidates, topics = brute.taxonomy_candidates(tax), brute.topics_of(tax)
+    expected = defaultdict(lambda: [0, 0.0])
+    for _, _, line in brute.split_lines(brute.load(data, "posts")):
+        tag = brute.winning_tag(line, candidates)
+        if tag is None:
+            continue
+        words = scorer.words(line)
+        for word, weight in zip(words, scorer.weights(words)):
+            token = word if word in scorer.lex else word.lower()
+            if scorer.lex.get(token, 0.0) != 0:
+                for topic in topics[tag]:
+                    expected[topic, token][0] += 1
+                    expected[topic, token][1] += weight
+    got = {(r.topic, r.token): [r.n, r.effect] for r in sentiment.topic_sentiment_words(spark, data).collect()}
+    assert got.keys() == expected.keys()
+    assert all(got[k] == pytest.approx(v, abs=1e-9) for k, v in expected.items())
+
+
+def test_lexicon_gaps(spark, data, scorer):
+    compounds = defaultdict(list)
+    for _, _, line in brute.split_lines(brute.load(data, "posts")):
+        gaps = {w.lower() for w in scorer.words(line) if w not in scorer.lex}
+        for word in gaps - scorer.lex.keys() - scorer.boost.keys() - scorer.neg.keys() - {"but"}:
+            compounds[word].append(scorer.score(line)[0])
+    expected = {w: (len(c), brute.mean_half_up(c)) for w, c in compounds.items()}
+    assert {r[0]: tuple(r[1:]) for r in rows(sentiment.lexicon_gaps(spark, data))} == expected
