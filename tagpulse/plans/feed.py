@@ -22,6 +22,8 @@ from tagpulse.plans.common import Inputs, Run
 from tagpulse.plans.hashtags import show_leaderboard, top_hashtags
 from tagpulse.plans.sentiment import publish_sentiment, tag_peaks_of
 from tagpulse.plans.watchlist import publish_counts, watchlist_counts_of
+from tagpulse.config import new_run_dir
+from tagpulse.sinks.versioned import latest_version, publish_table, read_latest_table, time_version
 from tagpulse.sources.feed import parse_messages, unique_messages
 
 FEED_KEY = "msg_id"
@@ -56,6 +58,39 @@ def feed_lines(posts: DataFrame) -> DataFrame:
     return split_lines(posts, key=FEED_KEY)
 
 
+def extend_archive(spark: SparkSession, root: str, messages: DataFrame) -> DataFrame:
+    """Add feed messages to the archive of posts under ``root``, and return the posts it then holds.
+
+    The archive keeps one row per ``post_id``: the kept message with the greatest ``msg_id``, with its whole
+    text. A deleted post keeps its id alone, so that it stays out even when its message arrives after the
+    notice. One shuffle on ``post_id`` merges old and new rows, whatever their order. Each call publishes a
+    new version of the table ``posts``, and puts the skipped messages in one of ``quarantine``.
+    """
+    version = time_version()
+    parsed = parse_messages(messages, keep=("msg_id", "received_at", "value"), for_archive=True)
+    skipped = F.col("reason").isNotNull()
+    path = publish_table(parsed.withColumn("value", F.when(skipped, F.col("value"))), f"{root}/decoded", version)
+    decoded = spark.read.parquet(path)
+    publish_table(unique_messages(decoded.where(skipped).select("msg_id", "received_at", "reason", "value")), f"{root}/quarantine", version)
+
+    post = F.struct("msg_id", "created_at", "user_id", "lang", "lon", "lat", "text")
+    entries = decoded.where(~skipped & F.col("post_id").isNotNull()).select("post_id", post.alias("post"), F.lit(False).alias("deleted"))
+    notices = decoded.where(F.col("deleted_id").isNotNull()).select(
+        F.col("deleted_id").alias("post_id"), F.lit(None).cast(entries.schema["post"].dataType).alias("post"), F.lit(True).alias("deleted"))
+    entries = entries.unionByName(notices)
+    if latest_version(spark, f"{root}/posts") is not None:
+        entries = entries.unionByName(read_latest_table(spark, f"{root}/posts"))
+    merged = entries.groupBy("post_id").agg(F.max_by("post", "post.msg_id").alias("post"), F.bool_or("deleted").alias("deleted"))
+    merged = merged.withColumn("post", F.when(~F.col("deleted"), F.col("post")))
+    publish_table(merged, f"{root}/posts", version)
+    return read_archive(spark, root)
+
+
+def read_archive(spark: SparkSession, root: str) -> DataFrame:
+    """The posts of an archive that their authors have not deleted."""
+    return read_latest_table(spark, f"{root}/posts").where(~F.col("deleted")).select("post_id", "post.*")
+
+
 # Jobs ------------------------------------------------------------------------------------------
 
 def decode_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +106,12 @@ def feed_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reject_counts(Inputs(spark, data_dir).feed())
 
 
+def post_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new archive of the feed's posts, each once, with its whole text and without deleted posts:
+    ``post_id, msg_id, created_at, user_id, lang, lon, lat, text``."""
+    return extend_archive(spark, new_run_dir(spark, "post_archive"), Inputs(spark, data_dir).feed())
+
+
 def ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relay as a batch job: decoded messages that pass the top-hashtags feed filter, one row
     per text line, written as the run's lines table."""

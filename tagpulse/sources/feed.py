@@ -49,9 +49,13 @@ def _created_at(text: Column) -> Column:
     return F.when(text.rlike(CREATED_AT) & (named == F.substring(text, 1, 3)), at)
 
 
-def parse_messages(messages: DataFrame, value: str = "value", keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
+def parse_messages(messages: DataFrame, value: str = "value", keep: tuple[str, ...] = ("msg_id",),
+                   for_archive: bool = False) -> DataFrame:
     """Adds ``reason`` (null for kept messages) and the decoded post columns to every message.
 
+    ``for_archive`` takes the whole text of a long post where the message has it, and adds ``deleted_id``,
+    the post that a deletion notice names.
+
     Of a repeated key the last value counts; the session setting for that is switched on here.
     """
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -70,6 +74,11 @@ def parse_messages(messages: DataFrame, value: str = "value", keep: tuple[str, .
         .when(text_kind != "STRING", F.lit(NOT_STRING))
     )
     created = _typed(v, "$.created_at", "string", r"^STRING$")
+    kept_text = F.variant_get(v, "$.text", "string")
+    extra = []
+    if for_archive:
+        kept_text = F.coalesce(_typed(v, "$.extended_tweet.full_text", "string", r"^STRING$"), kept_text)
+        extra = [F.when(is_object, _typed(v, "$.delete.status.id", "bigint", INTEGER_TYPES)).alias("deleted_id")]
     return staged.select(
         *keep,
         reason.alias("reason"),
@@ -79,7 +88,8 @@ def parse_messages(messages: DataFrame, value: str = "value", keep: tuple[str, .
         _typed(v, "$.lang", "string", r"^STRING$").alias("lang"),
         _typed(v, "$.coordinates.coordinates[0]", "double", NUMBER_TYPES).alias("lon"),
         _typed(v, "$.coordinates.coordinates[1]", "double", NUMBER_TYPES).alias("lat"),
-        F.when(reason.isNull(), F.variant_get(v, "$.text", "string")).alias("text"),
+        F.when(reason.isNull(), kept_text).alias("text"),
+        *extra,
     )
 
 
