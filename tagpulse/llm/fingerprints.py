@@ -10,6 +10,8 @@ All steps are built-in array functions on each row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -56,11 +58,12 @@ def likeness(a: str, b: str) -> Column:
     return F.when(every == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(x, y)) / every)
 
 
-def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], derive: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Adds ``next``: the named columns of the row with the next smaller doc_id; the last row gets the first.
 
     Rows are dealt to ranges of ids. The largest id of a range also goes, as a guest, to the range above
-    it, whose last row it follows. So each range finds its own neighbours.
+    it, whose last row it follows. So each range finds its own neighbours. ``derive`` may add columns to the
+    rows once they are in their range, which saves moving those columns.
     """
     parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     top = docs.agg(F.max("doc_id")).first()[0]
@@ -69,9 +72,11 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     home = F.size(F.filter(edges, lambda b: b < F.coalesce(F.col("doc_id"), F.lit(bounds[0]))))
     above = F.when(F.array_contains(edges, F.coalesce("doc_id", F.lit(bounds[0] - 1))), F.pmod(home + 1, F.lit(len(bounds))))
     places = F.array_compact(F.array(F.struct(F.lit(False).alias("guest"), home.alias("range")), F.when(above.isNotNull(), F.struct(F.lit(True).alias("guest"), above.alias("range")))))
-    order = Window.partitionBy("place.range").orderBy("place.guest", F.col("doc_id").desc_nulls_last(), F.xxhash64("text"))
-    rows = docs.withColumn("place", F.explode(places))
-    return rows.withColumn("next", F.lead(F.struct(*columns)).over(order)).where("not place.guest").drop("place")
+    order = Window.partitionBy("_range").orderBy("_guest", F.col("doc_id").desc_nulls_last(), F.xxhash64("text"))
+    rows = docs.withColumn("_place", F.explode(places))
+    rows = rows.withColumns({"_range": F.col("_place.range"), "_guest": F.col("_place.guest")}).drop("_place")
+    rows = derive(rows.repartition("_range"))
+    return rows.withColumn("next", F.lead(F.struct(*columns)).over(order)).where("not _guest").drop("_range", "_guest")
 
 
 def fingerprint_text(column: str) -> Column:
@@ -85,7 +90,7 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     smaller id. The result has both fingerprints, their likeness, and that of the two neighbours.
     """
     docs = read_documents(spark, data_dir).select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_next(with_fingerprint(docs, "text", "own"), ["text", "own"])
+    rows = with_next(docs, ["text", "own"], lambda rows: with_fingerprint(rows, "text", "own"))
     n = F.length("text")
     half = F.floor(n / 2).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), n - half), F.substring(F.col("next.text"), F.lit(1), half))
