@@ -3,7 +3,9 @@
 1. Seeds: in every 16 consecutive runs of five words, the run with the smallest hash. A shared passage of
    50 words has at least two of them.
 2. Each seed is matched with its origin, the first document that has it, so a passage in a million
-   documents gives a million matches and not a million squared.
+   documents gives a million matches and not a million squared. Runs of two and of four neighbouring seeds
+   are matched in the same way: where each line of a passage was in another document before, they lead to
+   the first document that has the lines together.
 3. The matches of a document with one origin are chained: the best chain that goes forward in both texts,
    where skipped words cost. A Fenwick tree over the origin's positions finds each match's predecessor.
 4. The words around each chain are fetched from both texts and aligned. A passage is a stretch of 50 words
@@ -27,6 +29,7 @@ from tagpulse.llm.words import mixed, shingles, words
 RUN = 5
 WINDOW = 16
 LEAST_WORDS = 50
+SEED_RUNS = (2, 4)  # neighbouring seeds that are also matched together; four at most fit in a place
 MARGIN = 40  # words fetched on each side of a chain
 MAX_GAP = 80  # a chain ends where a text has no match for more words
 MATCH_GAIN, SKIP_COST = 16.0, 0.5
@@ -65,6 +68,44 @@ def _seed_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _run_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of neighbouring seeds in each text, from rows sorted by document and position.
+
+    The place of a run is the position of its first seed, followed by three bytes with the distances from
+    seed to seed.
+    """
+    for table, _ in whole_groups(batches, "doc_id"):
+        keys, doc, at = (table.column(c).to_numpy() for c in ("seed", "doc_id", "at"))
+        steps = np.diff(at.astype(np.int64))
+        near = (doc[1:] == doc[:-1]) & (steps > 0) & (steps <= MAX_GAP)
+        for n in SEED_RUNS:
+            size = len(keys) - n + 1
+            if size < 1:
+                continue
+            place, whole = at[:size].astype(np.int64), np.ones(size, bool)
+            for j in range(3):
+                place <<= 8
+                if j < n - 1:
+                    place |= np.where(near[j:j + size], steps[j:j + size], 0)
+                    whole &= near[j:j + size]
+            runs = shingles(keys.view(np.uint64), n).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(c[whole]) for c in (runs, doc[:size], place)], ["seed", "doc_id", "at"])
+
+
+def _matched_words(group: np.ndarray, own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct matches ``(group, own, other)`` of single seeds, sorted, from the places of seeds and runs."""
+    steps = [np.column_stack([x >> 24, *(x >> shift & 255 for shift in (16, 8, 0))]) for x in (own, other)]
+    held = steps[0] > 0
+    held[:, 0] = True
+    own, other = (np.cumsum(x, axis=1)[held] for x in steps)
+    group = np.repeat(group, held.sum(axis=1))
+    order = np.lexsort((other, own, group))
+    group, own, other = group[order], own[order], other[order]
+    new = np.ones(len(own), bool)
+    new[1:] = (group[1:] != group[:-1]) | (own[1:] != own[:-1]) | (other[1:] != other[:-1])
+    return group[new], own[new], other[new]
+
+
 def chains(own: np.ndarray, other: np.ndarray) -> list[np.ndarray]:
     """The chains of matches ``(own[i], other[i])``, each as rising positions in both texts.
 
@@ -89,7 +130,7 @@ def chains(own: np.ndarray, other: np.ndarray) -> list[np.ndarray]:
             r -= r & -r
         linked = best[0] - SKIP_COST * (own[i] + other[i])
         score[i] = MATCH_GAIN + max(0.0, linked)
-        before[i] = best[1] if linked > 0 else -1
+        before[i] = best[1] if linked >= 0 else -1
     free, out = np.ones(len(own), bool), []
     for end in np.argsort(-score, kind="stable"):
         path = []
@@ -108,13 +149,16 @@ def _chain_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table, edges in whole_groups(batches, "doc_id"):
         doc, origin, own, other = (table.column(c).to_numpy() for c in ("doc_id", "origin", "at", "origin_at"))
         inner = np.union1d(edges, np.flatnonzero(origin[1:] != origin[:-1]) + 1)
+        doc, origin = doc[inner[:-1]], origin[inner[:-1]]
+        group, own, other = _matched_words(np.repeat(np.arange(len(doc)), np.diff(inner)), own, other)
+        inner = np.searchsorted(group, np.arange(len(doc) + 1))
         rows = []
-        for low, high in zip(inner[:-1], inner[1:], strict=True):
+        for i, (low, high) in enumerate(zip(inner[:-1], inner[1:], strict=True)):
             if high - low > 1:
                 for path in chains(own[low:high], other[low:high]):
                     if len(path) > 1:
                         a, b = own[low:high][path], other[low:high][path]
-                        rows.append((doc[low], origin[low], a, b, max(0, a[0] - MARGIN), a[-1] + MARGIN, max(0, b[0] - MARGIN), b[-1] + MARGIN))
+                        rows.append((doc[i], origin[i], a, b, max(0, a[0] - MARGIN), a[-1] + MARGIN, max(0, b[0] - MARGIN), b[-1] + MARGIN))
         columns = list(zip(*rows, strict=True)) or [()] * 8
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _CHAIN.types, strict=True)], _CHAIN.names)
 
@@ -198,6 +242,12 @@ def _passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["doc_id", "start_word", "n_words", "matched_words", "other_doc_id", "other_start_word"])
 
 
+def _with_origins(found: DataFrame) -> DataFrame:
+    """``found (seed, doc_id, at)`` with the first document that has the seed, for seeds of several documents."""
+    origins = found.groupBy("seed").agg(F.min("doc_id").alias("origin"), F.min_by("at", "doc_id").alias("origin_at"), F.max("doc_id").alias("final")).where("origin < final").drop("final")
+    return found.join(origins, "seed").select("seed", "doc_id", "at", "origin", "origin_at")
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """The passages of ``docs (doc_id, text)`` that an earlier document, by doc_id, has too.
 
@@ -207,10 +257,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text")).where("id is not null")
     found = saved(docs.withColumnRenamed("id", "doc_id").mapInArrow(_seed_rows, "seed long, doc_id long, at int"), "seeds")
-    origins = found.groupBy("seed").agg(F.min("doc_id").alias("origin"), F.min_by("at", "doc_id").alias("origin_at"), F.max("doc_id").alias("final")).where("origin < final").drop("final")
-    matches = found.join(origins, "seed").where("doc_id <> origin").select("doc_id", "origin", "at", "origin_at")
+    single = saved(_with_origins(found), "shared_seeds")
+    runs = saved(single.select("seed", "doc_id", "at").repartition("doc_id").sortWithinPartitions("doc_id", "at").mapInArrow(_run_rows, "seed long, doc_id long, at long"), "runs")
+    places = single.withColumns({c: F.shiftleft(F.col(c).cast("long"), 24) for c in ("at", "origin_at")})
+    matches = places.unionByName(_with_origins(runs)).where("doc_id <> origin").select("doc_id", "origin", "at", "origin_at")
     columns = "doc_id long, origin long, own_at array<int>, other_at array<int>, own_first int, own_last int, other_first int, other_last int"
-    chained = saved(matches.repartition("doc_id").sortWithinPartitions("doc_id", "origin", "at").mapInArrow(_chain_rows, columns), "chains")
+    chained = saved(matches.repartition("doc_id").sortWithinPartitions("doc_id", "origin").mapInArrow(_chain_rows, columns), "chains")
 
     ranges = chained.select(F.col("doc_id").alias("id"), F.col("own_first").alias("first"), F.col("own_last").alias("last")).unionByName(
         chained.select(F.col("origin").alias("id"), F.col("other_first").alias("first"), F.col("other_last").alias("last"))

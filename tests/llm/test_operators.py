@@ -81,6 +81,19 @@ def test_repeated_passages_are_found_and_cut(spark, odd_texts):
     assert passages.repeated_passages(documents(spark, [])).count() == 0
 
 
+def test_passages_of_lines_that_other_documents_had_before(spark):
+    texts, passages_at = [], {}
+    for k in range(12):
+        lines = [prose(1000 + 10 * k + i, 20) for i in range(3)]
+        # Documents with one line each, then with two lines, and then two with the whole passage.
+        parts = [[line] for line in lines] + [lines[:2], lines[1:], lines, lines]
+        for i, part in enumerate(parts):
+            texts.append(" ".join(prose(5000 + 10 * k + i, 40) + sum(part, []) + prose(7000 + 10 * k + i, 40)))
+        passages_at[len(texts) - 1] = (40, 60, len(texts) - 2)
+    found = {r.doc_id: (r.start_word, r.n_words, r.other_doc_id) for r in passages.repeated_passages(documents(spark, texts)).collect()}
+    assert found == passages_at
+
+
 def test_quality_of_held_out_rows(spark):
     good = [" ".join(prose(i, 80)) for i in range(200)]
     bad = [" ".join(w + "%%%" for w in prose(i, 80)) for i in range(200, 300)] + ["again " * 90] * 100
