@@ -35,37 +35,46 @@ MAX_GAP = 80  # a chain ends where a text has no match for more words
 MATCH_GAIN, SKIP_COST = 16.0, 0.5
 
 
-def seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and positions of the seeds of a text, given its word hashes.
+FIRST, LATER, NUMBERED = 0, 1, 2  # kinds of seeds
 
-    The n-th time that a run of words comes in one text it has a key of its own, so that the copies of a
-    text that repeats itself still match in order.
+
+def occurrences(keys: np.ndarray) -> np.ndarray:
+    """For each key, how many equal ones come before it."""
+    order = np.argsort(keys, kind="stable")
+    ordered, at = keys[order], np.arange(len(keys))
+    new = np.ones(len(keys), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    out = np.empty(len(keys), np.int64)
+    out[order] = at - np.maximum.accumulate(np.where(new, at, 0))
+    return out
+
+
+def seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, positions and kinds of the seeds of a text, given its word hashes.
+
+    A run of words that comes again in the text is a LATER seed with the same key, which can match the first
+    place in another text. It is also a NUMBERED seed, with a key of its own for the n-th time, so that the
+    copies of a text that repeats itself match in order.
     """
     runs = shingles(hashes, RUN)
     if len(runs) < WINDOW:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     windows = np.lib.stride_tricks.sliding_window_view(runs, WINDOW)
     at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
     keys = runs[at]
-    order = np.argsort(keys, kind="stable")
-    new = np.concatenate([[True], keys[order][1:] != keys[order][:-1]])
-    ordinal = np.empty(len(at), np.int64)
-    ordinal[order] = np.arange(len(at)) - np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))
-    return np.where(ordinal == 0, keys, mixed(keys + ordinal.astype(np.uint64))), at
+    ordinal = occurrences(keys)
+    later = ordinal > 0
+    numbered = mixed(keys[later] + ordinal[later].astype(np.uint64))
+    kinds = np.concatenate([np.where(later, LATER, FIRST), np.full(len(numbered), NUMBERED)])
+    return np.concatenate([keys, numbered]), np.concatenate([at, at[later]]), kinds
 
 
 def _seed_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [seeds(hashes) for hashes, _, _ in words(batch.column("text"))]
-        counts = [len(at) for _, at in found]
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.concatenate([k for k, _ in found] or [np.zeros(0, np.uint64)]).view(np.int64)),
-                batch.column("doc_id").take(pa.array(np.repeat(np.arange(len(counts)), counts))),
-                pa.array(np.concatenate([a for _, a in found] or [np.zeros(0)]).astype(np.int32)),
-            ],
-            ["seed", "doc_id", "at"],
-        )
+        keys, at, kinds = (np.concatenate([x[i] for x in found] or [np.zeros(0)]) for i in range(3))
+        docs = batch.column("doc_id").take(pa.array(np.repeat(np.arange(len(found)), [len(x[0]) for x in found])))
+        yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.uint64).view(np.int64)), docs, pa.array(at.astype(np.int32)), pa.array(kinds.astype(np.int8))], ["seed", "doc_id", "at", "kind"])
 
 
 def _run_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,6 +87,7 @@ def _run_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, doc, at = (table.column(c).to_numpy() for c in ("seed", "doc_id", "at"))
         steps = np.diff(at.astype(np.int64))
         near = (doc[1:] == doc[:-1]) & (steps > 0) & (steps <= MAX_GAP)
+        group = np.cumsum(np.concatenate([[0], doc[1:] != doc[:-1]])).astype(np.uint64)
         for n in SEED_RUNS:
             size = len(keys) - n + 1
             if size < 1:
@@ -88,8 +98,9 @@ def _run_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if j < n - 1:
                     place |= np.where(near[j:j + size], steps[j:j + size], 0)
                     whole &= near[j:j + size]
-            runs = shingles(keys.view(np.uint64), n).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(c[whole]) for c in (runs, doc[:size], place)], ["seed", "doc_id", "at"])
+            runs = shingles(keys.view(np.uint64), n)[whole]
+            kinds = np.where(occurrences(mixed(runs + group[:size][whole])) > 0, LATER, FIRST).astype(np.int8)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (runs.view(np.int64), doc[:size][whole], place[whole], kinds)], ["seed", "doc_id", "at", "kind"])
 
 
 def _matched_words(group: np.ndarray, own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -110,7 +121,8 @@ def chains(own: np.ndarray, other: np.ndarray) -> list[np.ndarray]:
     """The chains of matches ``(own[i], other[i])``, each as rising positions in both texts.
 
     A chain gains for each match and pays for every word that it skips in either text. Each match is in
-    one chain at most. ``own`` must be sorted.
+    one chain at most. Single matches are no chain, nor are those whose own words all are in better chains.
+    ``own`` must be sorted.
     """
     ranks = np.unique(other, return_inverse=True)[1] + 1
     size = int(ranks.max())
@@ -131,7 +143,8 @@ def chains(own: np.ndarray, other: np.ndarray) -> list[np.ndarray]:
         linked = best[0] - SKIP_COST * (own[i] + other[i])
         score[i] = MATCH_GAIN + max(0.0, linked)
         before[i] = best[1] if linked >= 0 else -1
-    free, out = np.ones(len(own), bool), []
+    free, taken, out = np.ones(len(own), bool), np.zeros(len(own), bool), []
+    word = np.searchsorted(own, own)
     for end in np.argsort(-score, kind="stable"):
         path = []
         while end >= 0 and free[end]:
@@ -141,7 +154,10 @@ def chains(own: np.ndarray, other: np.ndarray) -> list[np.ndarray]:
         if path:
             path = np.array(path[::-1])
             gaps = np.maximum(np.diff(own[path]), np.diff(other[path])) > MAX_GAP
-            out += np.split(path, np.flatnonzero(gaps) + 1)
+            for part in np.split(path, np.flatnonzero(gaps) + 1):
+                if len(part) > 1 and not taken[word[part]].all():
+                    taken[word[part]] = True
+                    out.append(part)
     return out
 
 
@@ -156,9 +172,8 @@ def _chain_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, (low, high) in enumerate(zip(inner[:-1], inner[1:], strict=True)):
             if high - low > 1:
                 for path in chains(own[low:high], other[low:high]):
-                    if len(path) > 1:
-                        a, b = own[low:high][path], other[low:high][path]
-                        rows.append((doc[i], origin[i], a, b, max(0, a[0] - MARGIN), a[-1] + MARGIN, max(0, b[0] - MARGIN), b[-1] + MARGIN))
+                    a, b = own[low:high][path], other[low:high][path]
+                    rows.append((doc[i], origin[i], a, b, max(0, a[0] - MARGIN), a[-1] + MARGIN, max(0, b[0] - MARGIN), b[-1] + MARGIN))
         columns = list(zip(*rows, strict=True)) or [()] * 8
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _CHAIN.types, strict=True)], _CHAIN.names)
 
@@ -243,9 +258,12 @@ def _passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with_origins(found: DataFrame) -> DataFrame:
-    """``found (seed, doc_id, at)`` with the first document that has the seed, for seeds of several documents."""
-    origins = found.groupBy("seed").agg(F.min("doc_id").alias("origin"), F.min_by("at", "doc_id").alias("origin_at"), F.max("doc_id").alias("final")).where("origin < final").drop("final")
-    return found.join(origins, "seed").select("seed", "doc_id", "at", "origin", "origin_at")
+    """``found (seed, doc_id, at, kind)`` with the first document that has the seed, and its first place there.
+
+    Seeds that only one document has are left out.
+    """
+    origins = found.where(F.col("kind") != LATER).groupBy("seed").agg(F.min("doc_id").alias("origin"), F.min_by("at", "doc_id").alias("origin_at"), F.max("doc_id").alias("final")).where("origin < final").drop("final")
+    return found.join(origins, "seed").select("seed", "doc_id", "at", "kind", "origin", "origin_at")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -256,9 +274,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     doc_id, and rows without a doc_id or text are left out. Other columns are ignored, and no rows give none.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text")).where("id is not null")
-    found = saved(docs.withColumnRenamed("id", "doc_id").mapInArrow(_seed_rows, "seed long, doc_id long, at int"), "seeds")
+    found = saved(docs.withColumnRenamed("id", "doc_id").mapInArrow(_seed_rows, "seed long, doc_id long, at int, kind byte"), "seeds")
     single = saved(_with_origins(found), "shared_seeds")
-    runs = saved(single.select("seed", "doc_id", "at").repartition("doc_id").sortWithinPartitions("doc_id", "at").mapInArrow(_run_rows, "seed long, doc_id long, at long"), "runs")
+    runs = saved(single.where(F.col("kind") != NUMBERED).select("seed", "doc_id", "at").repartition("doc_id").sortWithinPartitions("doc_id", "at").mapInArrow(_run_rows, "seed long, doc_id long, at long, kind byte"), "runs")
     places = single.withColumns({c: F.shiftleft(F.col(c).cast("long"), 24) for c in ("at", "origin_at")})
     matches = places.unionByName(_with_origins(runs)).where("doc_id <> origin").select("doc_id", "origin", "at", "origin_at")
     columns = "doc_id long, origin long, own_at array<int>, other_at array<int>, own_first int, own_last int, other_first int, other_last int"

@@ -94,6 +94,21 @@ def test_passages_of_lines_that_other_documents_had_before(spark):
     assert found == passages_at
 
 
+def test_every_copy_of_a_passage_in_a_text_is_found(spark):
+    passage, line = prose(61, 60), prose(62, 10)
+    texts = [
+        prose(63, 50) + passage + prose(64, 50),
+        prose(65, 50) + passage + prose(76, 50) + passage + prose(67, 50),
+        line * 8,
+        prose(68, 50) + line * 8 + prose(69, 50) + line * 8,
+    ]
+    docs = documents(spark, [" ".join(t) for t in texts])
+    found = sorted((r.doc_id, r.start_word, r.n_words, r.other_doc_id) for r in passages.repeated_passages(docs).collect())
+    assert found[:2] == [(1, 50, 60, 0), (1, 160, 60, 0)] and {x[0] for x in found[2:]} == {3}
+    left = {r.doc_id: r.text.split() for r in passages.without_repeated_passages(docs).collect()}
+    assert left == {0: texts[0], 1: prose(65, 50) + prose(76, 50) + prose(67, 50), 2: texts[2], 3: prose(68, 50) + prose(69, 50)}
+
+
 def test_quality_of_held_out_rows(spark):
     good = [" ".join(prose(i, 80)) for i in range(200)]
     bad = [" ".join(w + "%%%" for w in prose(i, 80)) for i in range(200, 300)] + ["again " * 90] * 100
