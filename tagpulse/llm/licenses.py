@@ -1,7 +1,8 @@
 """Finds licences in texts by their sentences.
 
-Texts are cut into sentences, and each sentence is reduced to lower-case letters and digits. Known licence
-sentences have identifiers. A rule is a licence with the identifiers that its text or notice consists of, in
+Texts are cut at sentence ends and line breaks, and each part is reduced to lower-case letters and digits.
+Known licence sentences have identifiers. They begin and end where a text is cut, and may be cut anywhere
+between, so neither their own colons nor the width of the lines matter. A rule is a licence with the identifiers that its text or notice consists of, in
 order. A text matches a rule if its known sentences, unknown ones left out, contain that sequence.
 
 All steps are built-in functions on each row. Only texts that hold one of a few words that every known
@@ -56,7 +57,7 @@ RULES = [
 MARKERS = ["licen", "copyright", "warranty"]
 
 SENTENCE_END = r"(?<=[.!?;:])\s+|[\r\n]+"
-LINE_WRAP = r"(?<![.!?;:\s])[ \t]*\r?\n[ \t]*(?=[a-z(])"
+CUT = " |"
 
 
 def _normal(sentence: F.Column) -> F.Column:
@@ -66,17 +67,21 @@ def _normal(sentence: F.Column) -> F.Column:
 def license_matches(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules: list[tuple[str, list[str]]] = RULES) -> DataFrame:
     """``(doc_id, license, sentences)`` for each rule that a row of ``docs (doc_id, text)`` matches.
 
-    ``sentences`` are the identifiers of the rule. A line break within a sentence, before a small letter,
-    does not end it. Null and empty texts match nothing. Repeated rows give repeated matches. Other columns are
+    ``sentences`` are the identifiers of the rule. Null and empty texts match nothing. Repeated rows give repeated matches. Other columns are
     ignored.
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     low = F.lower("text")
     marked = docs.where(" or ".join(f"contains(lower(text), '{m}')" for m in MARKERS)) if MARKERS else docs.where(low.isNotNull())
     known = F.create_map(*[x for name, text in sentences.items() for x in (_normal(F.lit(text)), F.lit(name))])
-    cut = F.split(F.regexp_replace("text", LINE_WRAP, " "), SENTENCE_END)
-    marked = marked.select("doc_id", F.filter(F.transform(cut, _normal), lambda s: F.length(s) > 0).alias("cut"))
-    marked = marked.withColumn("known", known).withColumn("cut", F.array_compact(F.transform("cut", lambda s: F.col("known")[s])))
+    # The longest come first, as one sentence can begin with another.
+    longest = sorted(sentences.values(), key=lambda x: sum(map(str.isalnum, x)), reverse=True)
+    patterns = [F.regexp_replace(_normal(F.lit(x)), " ", r"(?: \\|)? ") for x in longest]
+    pattern = F.concat(F.lit(r"(?<=\| )(?:"), F.concat_ws("|", *patterns), F.lit(r")(?= \|)"))
+    parts = F.filter(F.transform(F.split("text", SENTENCE_END), _normal), lambda s: F.length(s) > 0)
+    marked = marked.select("doc_id", F.concat(F.lit("| "), F.array_join(parts, CUT + " "), F.lit(CUT)).alias("cut"))
+    found = F.transform(F.regexp_extract_all("cut", pattern, F.lit(0)), lambda s: F.replace(s, F.lit(CUT), F.lit("")))
+    marked = marked.withColumn("known", known).withColumn("cut", F.transform(found, lambda s: F.col("known")[s]))
     sequence = F.concat(F.lit("|"), F.array_join("cut", "|"), F.lit("|"))
     table = F.array(*[F.struct(F.lit(name).alias("license"), F.lit("|".join(ids)).alias("rule")) for name, ids in rules])
     found = marked.where(F.size("cut") > 0).select("doc_id", sequence.alias("sequence"), F.explode(table).alias("r"))

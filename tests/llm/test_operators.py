@@ -205,6 +205,50 @@ def test_licences(spark):
     assert all(any(m in s.lower() for m in licenses.MARKERS) for s in licenses.SENTENCES.values())
 
 
+NOTICES = {
+    "Apache-2.0": """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0""",
+    "MIT": """The MIT License (MIT)
+Copyright (c) the authors
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the
+Software.""",
+    "GPL-3.0": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.""",
+    "BSD-2-Clause": """1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+}
+
+
+def test_usual_licence_notices(spark):
+    got = {r.doc_id: r.license for r in licenses.license_matches(documents(spark, list(NOTICES.values()))).collect()}
+    assert got == dict(enumerate(NOTICES))
+
+
+def test_every_licence_rule_matches_its_own_sentences(spark):
+    texts = [end.join(["Before.", *(licenses.SENTENCES[i] for i in ids), "After."]) for _, ids in licenses.RULES for end in ("\n", "\r\n\r\n")]
+    got = {(r.doc_id, r.license, tuple(r.sentences)) for r in licenses.license_matches(documents(spark, texts)).collect()}
+    assert got == {(2 * i + j, name, tuple(ids)) for i, (name, ids) in enumerate(licenses.RULES) for j in range(2)}
+
+
 def test_nearest_codes_match_brute_force(spark):
     rng = np.random.default_rng(8)
     codes = rng.integers(-(1 << 63), 1 << 63, 400).tolist() + [5] * 60 + [4, None]
