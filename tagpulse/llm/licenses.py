@@ -5,8 +5,8 @@ Known licence sentences have identifiers. They begin and end where a text is cut
 between, so neither their own colons nor the width of the lines matter. A rule is a licence with the identifiers that its text or notice consists of, in
 order. A text matches a rule if its known sentences, unknown ones left out, contain that sequence.
 
-All steps are built-in functions on each row. Only texts that hold one of a few words that every known
-sentence has are cut at all.
+All steps are built-in functions on each row. If every known sentence holds one of a few marker words, only
+texts that hold one are cut at all.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ RULES = [
     ("CC-BY-NC-4.0", ["cc-by-nc"]),
 ]
 
-# Every known sentence holds one of these.
+# Every sentence above holds one of these.
 MARKERS = ["licen", "copyright", "warranty"]
 
 SENTENCE_END = r"(?<=[.!?;:])\s+|[\r\n]+"
@@ -71,8 +71,8 @@ def license_matches(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rule
     ignored.
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    low = F.lower("text")
-    marked = docs.where(" or ".join(f"contains(lower(text), '{m}')" for m in MARKERS)) if MARKERS else docs.where(low.isNotNull())
+    all_marked = all(any(m in x.lower() for m in MARKERS) for x in sentences.values())
+    marked = docs.where(" or ".join(f"contains(lower(text), '{m}')" for m in MARKERS) if all_marked else "text is not null")
     known = F.create_map(*[x for name, text in sentences.items() for x in (_normal(F.lit(text)), F.lit(name))])
     # The longest come first, as one sentence can begin with another.
     longest = sorted(sentences.values(), key=lambda x: sum(map(str.isalnum, x)), reverse=True)

@@ -243,6 +243,12 @@ def test_usual_licence_notices(spark):
     assert got == dict(enumerate(NOTICES))
 
 
+def test_own_licence_sentences_without_marker_words(spark):
+    docs = documents(spark, ["Use it as you like.", "Use it.", None])
+    got = licenses.license_matches(docs, {"free": "Use it as you like."}, [("Free", ["free"])]).collect()
+    assert [(r.doc_id, r.license) for r in got] == [(0, "Free")]
+
+
 def test_every_licence_rule_matches_its_own_sentences(spark):
     texts = [end.join(["Before.", *(licenses.SENTENCES[i] for i in ids), "After."]) for _, ids in licenses.RULES for end in ("\n", "\r\n\r\n")]
     got = {(r.doc_id, r.license, tuple(r.sentences)) for r in licenses.license_matches(documents(spark, texts)).collect()}
