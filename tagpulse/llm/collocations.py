@@ -29,8 +29,8 @@ from tagpulse.llm.words import text_buffers
 LONGEST = 5
 LEAST_COUNT = 100
 REPORTED = 2000
-BLOCK_BYTES = 1 << 23
-RANGE_ROWS = 1 << 20
+BLOCK_BYTES = 1 << 21
+RANGE_ROWS = 1 << 19
 BITMAP_BITS = 1 << 27
 HASH_SEED = 42  # of Spark's xxhash64
 SCORE = "(cast(a as decimal(18)) * cast(1000 * n as decimal(19))) div (cast(l as decimal(18)) * cast(r as decimal(18)))"
