@@ -16,6 +16,7 @@ import functools
 import hashlib
 import json
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
@@ -29,6 +30,8 @@ from tagpulse.llm.storage import read_documents, saved
 BLOCK_BYTES = 1 << 20
 LANE_TOKENS = 128
 PAIR_BITS = 32
+CACHED_CHARACTERS = 1 << 22
+BEFORE_WORD = re.compile(r"(?<=\S) ")
 SPACE = "▁"  # how the second tokenizer writes a space
 
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, block long, pairs array<long>, times array<int>"
@@ -43,7 +46,10 @@ def byte_letters() -> dict[str, int]:
 
 
 class Tokens:
-    """Both tokenizers, with the number of bytes and the bytes of each id."""
+    """Both tokenizers, with the bytes of each id, and the ids of text parts met before.
+
+    No token of either goes on from another character into a space, so texts are cut before such spaces and each distinct part is encoded once.
+    """
 
     def __init__(self, tokenizer_json: str, model: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -56,21 +62,53 @@ class Tokens:
         letters = byte_letters()
         vocabulary = self.a.get_vocab(with_added_tokens=True)
         special = {x["content"] for x in json.loads(tokenizer_json)["added_tokens"]}
-        self.bytes_a = [b""] * (max(vocabulary.values()) + 1)
+        bytes_a = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
-            self.bytes_a[i] = token.encode() if token in special else bytes(letters[c] for c in token)
-        self.bytes_b = [bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace(SPACE, " ").encode() for i in range(self.b.get_piece_size())]
-
-    def encode(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
-        """The ids of each text after a space, by both tokenizers; none if either changes the text."""
-        a = [x.ids for x in self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
-        b = self.b.encode(texts, num_threads=1)
-        out = []
-        for text, x, y in zip(texts, a, b, strict=True):
-            whole = b" " + text.encode()
-            same = text and b"".join(map(self.bytes_a.__getitem__, x)) == whole == b"".join(map(self.bytes_b.__getitem__, y))
-            out.append((x, y) if same else ([], []))
-        return out
+            bytes_a[i] = token.encode() if token in special else bytes(letters[c] for c in token)
+        bytes_b = [bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace(SPACE, " ").encode() for i in range(self.b.get_piece_size())]
+        self.spelled = bytes_a, bytes_b
+        self.sizes = [np.array([len(x) for x in spelled]) for spelled in self.spelled]
+        self.clear()
+
+    def clear(self) -> None:
+        self.places: dict[str, int] = {}
+        self.held = 0
+        self.same = np.zeros(0, bool)
+        self.starts = [np.zeros(1, np.int64) for _ in self.spelled]
+        self.flat = [np.zeros(0, np.int64) for _ in self.spelled]
+
+    def learn(self, parts: list[str]) -> None:
+        """Encodes each part after a space. A part that either tokenizer changes has no ids."""
+        self.places.update(zip(parts, range(len(self.places), len(self.places) + len(parts)), strict=True))
+        self.held += sum(map(len, parts))
+        found = [x.ids for x in self.a.encode_batch_fast([" " + p for p in parts], add_special_tokens=False)], self.b.encode(parts, num_threads=1)
+        same = [all(b"".join(map(spelled.__getitem__, x)) == b" " + p.encode() for spelled, x in zip(self.spelled, ids, strict=True)) for p, *ids in zip(parts, *found, strict=True)]
+        self.same = np.append(self.same, same)
+        for k, ids in enumerate(found):
+            kept = [x if s else [] for x, s in zip(ids, same, strict=True)]
+            self.starts[k] = np.append(self.starts[k], self.starts[k][-1] + np.cumsum([len(x) for x in kept]))
+            self.flat[k] = np.append(self.flat[k], np.fromiter(chain.from_iterable(kept), np.int64))
+
+    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """The ids of all texts after a space, one behind the other, and their number in each text, by both tokenizers."""
+        if self.held > CACHED_CHARACTERS:
+            self.clear()
+        parts = [BEFORE_WORD.split(t) if t else [] for t in texts]
+        changed = range(len(texts))
+        while len(changed):  # a text with a changed part is encoded whole
+            self.learn([p for p in dict.fromkeys(chain.from_iterable(parts[i] for i in changed)) if p not in self.places])
+            changed = [i for i in changed if len(parts[i]) > 1 and not self.same[[self.places[p] for p in parts[i]]].all()]
+            for i in changed:
+                parts[i] = [texts[i]]
+        place = np.fromiter(map(self.places.__getitem__, chain.from_iterable(parts)), np.int64)
+        edges = np.cumsum([0] + [len(p) for p in parts])
+        ids, counts = [], []
+        for starts, flat in zip(self.starts, self.flat, strict=True):
+            begin, n = starts[place], starts[place + 1] - starts[place]
+            total = np.concatenate([[0], np.cumsum(n)])
+            ids.append(flat[np.arange(total[-1]) + np.repeat(begin - total[:-1], n)])
+            counts.append(np.diff(total[edges]))
+        return ids, counts
 
 
 @functools.lru_cache(1)
@@ -103,7 +141,13 @@ def lockstep_links(ends_a: np.ndarray, ends_b: np.ndarray, lane_tokens: int = LA
     return tuple(np.concatenate(x) for x in zip(*linked, strict=True))
 
 
-def _group_texts(ids: list[np.ndarray], groups: list[np.ndarray], edges: np.ndarray) -> list[bytes]:
+@functools.lru_cache(1)
+def _numbers(n: int) -> pa.Array:
+    """Each number below ``n`` in decimal, followed by a comma, by a bar and by a semicolon."""
+    return pa.array([b"%d%c" % (i, mark) for i in range(n) for mark in b",|;"], pa.large_binary())
+
+
+def _group_texts(ids: list[np.ndarray], groups: list[np.ndarray], edges: np.ndarray, vocabulary: int) -> list[bytes]:
     """``a1,a2|b1;a3|b2`` for each text: ids of both tokenizers by group, where ``edges`` are the first groups of texts."""
     # The order of all tokens: by group, and in it the first tokenizer's before the other's.
     n = len(groups[0]) + len(groups[1])
@@ -113,33 +157,30 @@ def _group_texts(ids: list[np.ndarray], groups: list[np.ndarray], edges: np.ndar
         token[place[k]], group[place[k]], kind[place[k]] = ids[k], groups[k], k
     # After a token: a comma, a bar before the other tokenizer's, a semicolon after a group.
     after = np.where(np.append(group[1:] != group[:-1], True), 2, np.append(kind[1:] != kind[:-1], False).astype(int))
-    distinct, code = np.unique(token * 3 + after, return_inverse=True)
-    names = pa.array([b"%d%c" % (x // 3, b",|;"[x % 3]) for x in distinct.tolist()], pa.large_binary())
-    _, offsets, data = names.take(pa.array(code)).buffers()
+    _, offsets, data = _numbers(vocabulary).take(pa.array(token * 3 + after)).buffers()
     offsets, data = np.frombuffer(offsets, np.int64), memoryview(data)
     at = offsets[np.searchsorted(group, edges)].tolist()
     return [bytes(data[x:y - 1]) if y > x else b"" for x, y in zip(at[:-1], at[1:], strict=True)]
 
 
-def aligned_block(tokens: list[tuple[list[int], list[int]]], sizes: tuple[np.ndarray, np.ndarray]) -> list[tuple]:
+def aligned_block(ids: list[np.ndarray], counts: list[np.ndarray], sizes: list[np.ndarray]) -> list[tuple]:
     """For each text: tokens of both kinds, groups, links, digest of the groups, linked pairs of ids and how often each is linked."""
-    ids = [np.fromiter(chain.from_iterable(t[k] for t in tokens), np.int64) for k in (0, 1)]
+    n = len(counts[0])
     ends = [np.cumsum(size[x]) for size, x in zip(sizes, ids, strict=True)]
-    counts = [np.array([len(t[k]) for t in tokens]) for k in (0, 1)]
     a, b, cut = lockstep_links(*ends)
-    text = np.repeat(np.arange(len(tokens)), counts[0])
+    text = np.repeat(np.arange(n), counts[0])
     cuts = np.sort(ends[0][a[cut]])
     groups = [np.searchsorted(cuts, x) for x in ends]
-    n_groups = np.bincount(text[a[cut]], minlength=len(tokens))
+    n_groups = np.bincount(text[a[cut]], minlength=n)
     edges = np.concatenate([[0], np.cumsum(n_groups)])
-    texts = _group_texts(ids, groups, edges)
+    texts = _group_texts(ids, groups, edges, max(map(len, sizes)))
 
     order = np.lexsort([pair := (ids[0][a] << PAIR_BITS) | ids[1][b], owner := text[a]])
     pair, owner = pair[order], owner[order]
     new = np.flatnonzero(np.concatenate([[True], (pair[1:] != pair[:-1]) | (owner[1:] != owner[:-1])])) if len(pair) else order
     times = np.diff(np.append(new, len(pair)))
-    at = np.searchsorted(owner[new], np.arange(len(tokens) + 1))
-    n_links = np.bincount(owner, minlength=len(tokens))
+    at = np.searchsorted(owner[new], np.arange(n + 1))
+    n_links = np.bincount(owner, minlength=n)
     digests = [hashlib.sha256(x).hexdigest() if x else "" for x in texts]
     return [(*row, pair[new[x:y]], times[x:y]) for *row, x, y in zip(counts[0].tolist(), counts[1].tolist(), n_groups.tolist(), n_links.tolist(), digests, at[:-1], at[1:], strict=True)]
 
@@ -152,7 +193,6 @@ def _align(tokenizer_json: str, model: bytes) -> Callable:
         from pyspark import TaskContext
 
         both = both_tokenizers(tokenizer_json, model)
-        sizes = tuple(np.array([len(x) for x in known]) for known in (both.bytes_a, both.bytes_b))
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             first = 0
@@ -160,7 +200,7 @@ def _align(tokenizer_json: str, model: bytes) -> Callable:
             while first < len(batch):
                 last = min(max(int(np.searchsorted(ends, ends[first] + BLOCK_BYTES, "right")) - 1, first + 1), len(batch))
                 part = batch.slice(first, last - first)
-                rows = aligned_block(both.encode([t or "" for t in part.column("text").to_pylist()]), sizes)
+                rows = aligned_block(*both.encode([t or "" for t in part.column("text").to_pylist()]), both.sizes)
                 columns = [part.column("doc_id"), *zip(*rows, strict=True)]
                 columns.insert(6, [block] * len(part))
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) if not isinstance(c, pa.Array) else c for c, f in zip(columns, schema, strict=True)], schema=schema)
