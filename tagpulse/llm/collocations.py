@@ -4,8 +4,8 @@
    is sent to all tasks; a chance hit in it costs time, never a phrase.
 2. Every place where a phrase can begin gives a suffix of up to five words. Equal suffixes of a block of texts
    are counted once, so that a passage found in a third of all texts stays small.
-3. Suffixes are routed by their leading words, in ranges of equal size. Each task sorts pointers to its
-   suffixes by multikey three-way quicksort: a partition of suffixes that begin with the same words is a phrase, and its
+3. Suffixes are routed by their leading words, in ranges of about equal size whose borders come from a sample. A block's
+   suffixes for one range travel together, in order and compressed. Pointers to the suffixes of a range are sorted by multikey three-way quicksort: a partition of suffixes that begin with the same words is a phrase, and its
    size is the phrase's count. Partitions below the limit are abandoned unsorted.
 4. A phrase can lie across the border of two ranges. Partitions with the first or the last suffix of
    a range are therefore never abandoned, and their counts are added up.
@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+import bisect
 import string
 from collections.abc import Callable, Iterable, Iterator
 
@@ -20,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +33,7 @@ LEAST_COUNT = 100
 REPORTED = 2000
 BLOCK_BYTES = 1 << 21
 RANGE_ROWS = 1 << 19
+SAMPLED_PER_RANGE, SAMPLED_EVERY, BORDER_BYTES = 100, 50, 64
 BITMAP_BITS = 1 << 27
 HASH_SEED = 42  # of Spark's xxhash64
 SCORE = "(cast(a as decimal(18)) * cast(1000 * n as decimal(19))) div (cast(l as decimal(18)) * cast(r as decimal(18)))"
@@ -66,9 +69,13 @@ def _word_blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray
         first = last
 
 
-def _languages(batch: pa.RecordBatch) -> tuple[np.ndarray, pa.Array]:
+def _languages(batch: pa.RecordBatch) -> tuple[np.ndarray, list[str]]:
+    """The number of each row's language, and the languages in order of their bytes."""
     lang = batch.column("lang").dictionary_encode()
-    return lang.indices.to_numpy().astype(np.int64), lang.dictionary
+    names = lang.dictionary.to_pylist()
+    languages = sorted(names, key=str.encode)
+    number = {x: i for i, x in enumerate(languages)}
+    return np.array([number[x] for x in names], np.int64)[lang.indices.to_numpy()], languages
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,39 +83,65 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lang, languages = _languages(batch)
         for row, _, word, words in _word_blocks(batch):
             found, n = np.unique(lang[row] * len(words) + word, return_counts=True)
-            yield pa.RecordBatch.from_arrays([languages.take(pa.array(found // len(words))), words.take(pa.array(found % len(words))).cast(pa.binary()), pa.array(n)], ["lang", "word", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array([languages[i] for i in found // len(words)], pa.string()), words.take(pa.array(found % len(words))).cast(pa.binary()), pa.array(n)], ["lang", "word", "n"])
+
+
+def _block_suffixes(batch: pa.RecordBatch, frequent: np.ndarray) -> Iterator[tuple[list[str], np.ndarray, pa.Array, np.ndarray]]:
+    """Distinct suffixes of two to five words that are marked in the bitmap, in order of language and bytes, with their counts."""
+    lang, languages = _languages(batch)
+    for row, joined, word, words in _word_blocks(batch):
+        order = pc.sort_indices(words).to_numpy()
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(1, len(order) + 1)
+        bits = np.fromiter((xxhash.xxh64_intdigest(w, HASH_SEED) for w in words.to_pylist()), np.uint64, len(words)) % BITMAP_BITS
+        known = ((frequent[bits >> 3] >> (bits & 7).astype(np.uint8)) & 1).astype(bool)[word]
+        joined = joined & known & np.append(known[1:], False)
+        at = np.flatnonzero(joined)
+        if not len(at):
+            continue
+        following, alive = [rank[word[at]]], np.ones(len(at), bool)
+        for k in range(1, LONGEST):
+            alive = alive & joined[np.minimum(at + k - 1, len(word) - 1)]
+            following.append(np.where(alive, rank[word[np.minimum(at + k, len(word) - 1)]], 0))
+        keys = [(x << 32) | y for x, y in zip([lang[row[at]], *following[1::2]], following[::2], strict=True)]
+        ordered = np.lexsort(keys[::-1])
+        keys = [k[ordered] for k in keys]
+        new = np.flatnonzero(np.concatenate([[True], np.logical_or.reduce([k[1:] != k[:-1] for k in keys])]))
+        first, *others = [part for k in keys for part in (k[new] >> 32, k[new] & 0xFFFFFFFF)]
+        sorted_words = words.take(pa.array(order))
+        columns = [sorted_words.take(pa.array(c - 1, mask=c == 0)) for c in others]
+        suffixes = pc.binary_join_element_wise(*columns, pa.scalar(JOINER, pa.large_binary()), null_handling="skip")
+        yield languages, first, suffixes, np.diff(np.append(new, len(at)))
+
+
+def _sample(frequent: np.ndarray) -> Callable:
+    def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for languages, lang, suffixes, _ in _block_suffixes(batch, frequent):
+                some = np.arange(len(lang) * 5 // 8 % SAMPLED_EVERY, len(lang), SAMPLED_EVERY)
+                yield pa.RecordBatch.from_arrays([pa.array([languages[i] for i in lang[some]], pa.string()), pc.binary_slice(suffixes.take(pa.array(some)), 0, BORDER_BYTES).cast(pa.binary())], ["lang", "suffix"])
+
+    return sample
 
 
-def _suffixes(frequent: np.ndarray) -> Callable:
-    """Suffixes of two to five words that are marked in the bitmap, with their counts."""
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _deal(frequent: np.ndarray, borders: list[tuple[bytes, bytes]]) -> Callable:
+    """The suffixes of a block that fall between the same borders, packed into one row."""
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(3)
         for batch in batches:
-            lang, languages = _languages(batch)
-            for row, joined, word, words in _word_blocks(batch):
-                order = pc.sort_indices(words).to_numpy()
-                rank = np.empty(len(order), np.int64)
-                rank[order] = np.arange(1, len(order) + 1)
-                bits = np.fromiter((xxhash.xxh64_intdigest(w, HASH_SEED) for w in words.to_pylist()), np.uint64, len(words)) % BITMAP_BITS
-                known = ((frequent[bits >> 3] >> (bits & 7).astype(np.uint8)) & 1).astype(bool)[word]
-                joined = joined & known & np.append(known[1:], False)
-                at = np.flatnonzero(joined)
-                keys, alive = [(lang[row[at]] << 32) | rank[word[at]]], np.ones(len(at), bool)
-                following = []
-                for k in range(1, LONGEST):
-                    alive = alive & joined[np.minimum(at + k - 1, len(word) - 1)]
-                    following.append(np.where(alive, rank[word[np.minimum(at + k, len(word) - 1)]], 0))
-                keys += [(following[0] << 32) | following[1], (following[2] << 32) | following[3]]
-                ordered = np.lexsort(keys[::-1])
-                keys = [k[ordered] for k in keys]
-                new = np.flatnonzero(np.concatenate([[True], np.logical_or.reduce([k[1:] != k[:-1] for k in keys])])) if len(at) else at
-                n = np.diff(np.append(new, len(at)))
-                first, *others = [part for k in keys for part in (k[new] >> 32, k[new] & 0xFFFFFFFF)]
-                sorted_words = words.take(pa.array(order))
-                columns = [sorted_words.take(pa.array(c - 1, mask=c == 0)) for c in others]
-                suffix = pc.binary_join_element_wise(*columns, pa.scalar(JOINER, pa.large_binary()), null_handling="skip")
-                yield pa.RecordBatch.from_arrays([languages.take(pa.array(first)), suffix.cast(pa.binary()), pa.array(n)], ["lang", "suffix", "n"])
-
-    return cut
+            for languages, lang, suffixes, n in _block_suffixes(batch, frequent):
+                cuts = {bisect.bisect_left(range(len(n)), border, key=lambda i: (languages[lang[i]].encode(), suffixes[i].as_py())): k + 1 for k, border in enumerate(borders)}
+                cuts = {0: 0} | cuts
+                starts = np.union1d(np.flatnonzero(np.diff(lang)) + 1, sorted(cuts)).astype(int)
+                starts = starts[starts < len(n)]
+                part = np.maximum.accumulate([cuts.get(x, 0) for x in starts.tolist()])
+                rows = []
+                for x, y in zip(starts.tolist(), [*starts[1:].tolist(), len(n)], strict=True):
+                    text = b"\n".join(suffixes[x:y].to_pylist())
+                    rows.append((languages[lang[x]], packer.compress(text), packer.compress(n[x:y].astype("<i8").tobytes())))
+                yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), *(pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.string(), pa.binary(), pa.binary()), strict=True))], ["part", "lang", "suffixes", "counts"])
+
+    return deal
 
 
 def frequent_prefixes(keys: np.ndarray, weights: np.ndarray, least: int, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -147,31 +180,35 @@ def _shown_texts(stored: list[bytes]) -> pa.Array:
 
 
 def _count_phrases(least: int) -> Callable:
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches) if (batches := [b for b in batches if len(b)]) else None
-        if table is None:
-            return
-        lang, suffix = (table.column(c).combine_chunks() for c in ("lang", "suffix"))
-        words = pc.split_pattern(suffix.cast(pa.large_binary()), JOINER)
+    def count(rows: pa.Table) -> pa.Table:
+        unpack = zstandard.ZstdDecompressor().decompress
+        texts = [unpack(x) for x in rows.column("suffixes").to_pylist()]
+        weights = [np.frombuffer(unpack(x), "<i8") for x in rows.column("counts").to_pylist()]
+        suffix = pc.split_pattern(pa.array([b"\n".join(texts)], pa.large_binary()), b"\n").flatten()
+        texts, names = None, rows.column("lang").to_pylist()
+        languages = sorted(set(names), key=str.encode)
+        lang = np.repeat([languages.index(x) for x in names], [len(x) for x in weights])
+
+        words = pc.split_pattern(suffix, JOINER)
         size = np.diff(words.offsets.to_numpy())
-        coded, languages = words.flatten().dictionary_encode(), lang.dictionary_encode()
-        keys = np.zeros((LONGEST + 1, len(table)), np.int32)
-        keys[0] = languages.indices.to_numpy() + 1
-        row = np.repeat(np.arange(len(table)), size)
+        coded = words.flatten().dictionary_encode()
+        keys = np.zeros((LONGEST + 1, len(lang)), np.int32)
+        keys[0] = lang + 1
+        row = np.repeat(np.arange(len(lang)), size)
         keys[1 + np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size), row] = coded.indices.to_numpy() + 1
 
-        edges = np.zeros(len(table), bool)
-        for edge in ("min", "max"):
-            outer = np.flatnonzero(pc.equal(lang, pc.min_max(lang)[edge]).to_numpy(zero_copy_only=False))
+        edges = np.zeros(len(lang), bool)
+        for edge, outer in (("min", lang.min()), ("max", lang.max())):
+            outer = np.flatnonzero(lang == outer)
             own = suffix.take(pa.array(outer))
             edges[outer[pc.index(own, pc.min_max(own)[edge]).as_py()]] = True
 
-        column, depth, n = frequent_prefixes(keys, table.column("n").to_numpy(), least, edges)
+        column, depth, n = frequent_prefixes(keys, np.concatenate(weights), least, edges)
         phrases = depth > 2
         column, depth, n = column[phrases], depth[phrases], n[phrases]
         texts = coded.dictionary.to_pylist()
         found = [JOINER.join(texts[w - 1] for w in k[1:d]) for k, d in zip(keys[:, column].T.tolist(), depth.tolist(), strict=True)]
-        yield pa.RecordBatch.from_arrays([lang.take(pa.array(column)), _shown_texts(found), pa.array(n)], ["lang", "phrase", "n"])
+        return pa.table({"lang": pa.array([languages[i] for i in lang[column]], pa.string()), "phrase": _shown_texts(found), "n": n})
 
     return count
 
@@ -191,6 +228,15 @@ def _bitmap(words: DataFrame) -> np.ndarray:
     return bitmap.ravel()
 
 
+def _borders(texts: DataFrame, frequent: np.ndarray, total: int) -> list[tuple[bytes, bytes]]:
+    """Borders between ranges of about RANGE_ROWS suffixes, from a sample of the texts. They decide who counts a phrase, not its count."""
+    ranges = total // RANGE_ROWS + 1
+    share = min(1.0, ranges * SAMPLED_PER_RANGE * SAMPLED_EVERY / max(total, 1))
+    sample = texts.sample(share, seed=1).mapInArrow(_sample(frequent), "lang string, suffix binary")
+    sample = sorted((lang.encode(), bytes(suffix)) for lang, suffix in sample.collect())
+    return sorted({sample[len(sample) * i // ranges] for i in range(1, ranges)}) if sample else []
+
+
 def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> tuple[DataFrame, DataFrame]:
     """``(lang, phrase, n)`` for all phrases of one to five words found ``least`` times, and ``(lang, n)`` for all words.
 
@@ -200,9 +246,10 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> tuple[DataFrame,
     words = texts.mapInArrow(_count_words, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     words = saved(words, "words")
     known = words.where(F.col("n") >= least)
-    suffixes = saved(texts.mapInArrow(_suffixes(_bitmap(known)), "lang string, suffix binary, n long"), "suffixes")
-    ranges = -(-suffixes.count() // RANGE_ROWS)
-    parts = suffixes.repartitionByRange(max(ranges, 1), "lang", "suffix").mapInArrow(_count_phrases(least), "lang string, phrase string, n long")
+    frequent = _bitmap(known)
+    total = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    parts = texts.mapInArrow(_deal(frequent, _borders(texts, frequent, total)), "part int, lang string, suffixes binary, counts binary")
+    parts = parts.groupBy("part").applyInArrow(_count_phrases(least), "lang string, phrase string, n long")
     phrases = parts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     single = known.mapInArrow(_show_words, "lang string, phrase string, n long")
     return saved(single.unionByName(phrases), "phrases"), words.groupBy("lang").agg(F.sum("n").alias("n"))

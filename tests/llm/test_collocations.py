@@ -50,6 +50,7 @@ def made_up_rows(seed):
 @pytest.mark.parametrize("range_rows", [collocations.RANGE_ROWS, 40])
 def test_phrases_match_a_plain_count(spark, monkeypatch, range_rows):
     monkeypatch.setattr(collocations, "RANGE_ROWS", range_rows)  # phrases lie across borders of small ranges
+    monkeypatch.setattr(collocations, "SAMPLED_EVERY", 2)
     rows = made_up_rows(range_rows)
     docs = spark.createDataFrame([(t, l, "x", 1) for t, l in rows], "text string, lang string, phrase string, n int").repartition(3)
     got = sorted(tuple(r) for r in collocations.collocations(docs, least=8, reported=50).collect())
