@@ -29,8 +29,7 @@ from tagpulse.llm.storage import read_documents, saved
 
 BLOCK_BYTES = 1 << 20
 LANE_TOKENS = 128
-PAIR_BITS = 32
-CACHED_CHARACTERS = 1 << 22
+CACHED_CHARACTERS = 1 << 23
 BEFORE_WORD = re.compile(r"(?<=\S) ")
 SPACE = "▁"  # how the second tokenizer writes a space
 
@@ -82,11 +81,15 @@ class Tokens:
         self.places.update(zip(parts, range(len(self.places), len(self.places) + len(parts)), strict=True))
         self.held += sum(map(len, parts))
         found = [x.ids for x in self.a.encode_batch_fast([" " + p for p in parts], add_special_tokens=False)], self.b.encode(parts, num_threads=1)
-        same = [all(b"".join(map(spelled.__getitem__, x)) == b" " + p.encode() for spelled, x in zip(self.spelled, ids, strict=True)) for p, *ids in zip(parts, *found, strict=True)]
+        whole = [b" " + p.encode() for p in parts]
+        same = np.ones(len(parts), bool)
+        for spelled, ids in zip(self.spelled, found, strict=True):
+            if [len(x) for x in whole] != [sum(map(len, map(spelled.__getitem__, x))) for x in ids] or b"".join(map(spelled.__getitem__, chain.from_iterable(ids))) != b"".join(whole):
+                same &= [b"".join(map(spelled.__getitem__, x)) == w for x, w in zip(ids, whole, strict=True)]
         self.same = np.append(self.same, same)
         for k, ids in enumerate(found):
             kept = [x if s else [] for x, s in zip(ids, same, strict=True)]
-            self.starts[k] = np.append(self.starts[k], self.starts[k][-1] + np.cumsum([len(x) for x in kept]))
+            self.starts[k] = np.append(self.starts[k], self.starts[k][-1] + np.cumsum([len(x) for x in kept], dtype=np.int64))
             self.flat[k] = np.append(self.flat[k], np.fromiter(chain.from_iterable(kept), np.int64))
 
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
@@ -157,6 +160,8 @@ def _group_texts(ids: list[np.ndarray], groups: list[np.ndarray], edges: np.ndar
         token[place[k]], group[place[k]], kind[place[k]] = ids[k], groups[k], k
     # After a token: a comma, a bar before the other tokenizer's, a semicolon after a group.
     after = np.where(np.append(group[1:] != group[:-1], True), 2, np.append(kind[1:] != kind[:-1], False).astype(int))
+    if not n:
+        return [b""] * (len(edges) - 1)
     _, offsets, data = _numbers(vocabulary).take(pa.array(token * 3 + after)).buffers()
     offsets, data = np.frombuffer(offsets, np.int64), memoryview(data)
     at = offsets[np.searchsorted(group, edges)].tolist()
@@ -175,14 +180,15 @@ def aligned_block(ids: list[np.ndarray], counts: list[np.ndarray], sizes: list[n
     edges = np.concatenate([[0], np.cumsum(n_groups)])
     texts = _group_texts(ids, groups, edges, max(map(len, sizes)))
 
-    order = np.lexsort([pair := (ids[0][a] << PAIR_BITS) | ids[1][b], owner := text[a]])
-    pair, owner = pair[order], owner[order]
-    new = np.flatnonzero(np.concatenate([[True], (pair[1:] != pair[:-1]) | (owner[1:] != owner[:-1])])) if len(pair) else order
-    times = np.diff(np.append(new, len(pair)))
-    at = np.searchsorted(owner[new], np.arange(n + 1))
-    n_links = np.bincount(owner, minlength=n)
+    all_pairs = len(sizes[0]) * len(sizes[1])
+    linked = np.sort(text[a] * all_pairs + ids[0][a] * len(sizes[1]) + ids[1][b])
+    new = np.flatnonzero(np.diff(linked, prepend=-1))
+    times = np.diff(np.append(new, len(linked)))
+    owner, pair = np.divmod(linked[new], all_pairs)
+    at = np.searchsorted(owner, np.arange(n + 1))
+    n_links = np.bincount(text[a], minlength=n)
     digests = [hashlib.sha256(x).hexdigest() if x else "" for x in texts]
-    return [(*row, pair[new[x:y]], times[x:y]) for *row, x, y in zip(counts[0].tolist(), counts[1].tolist(), n_groups.tolist(), n_links.tolist(), digests, at[:-1], at[1:], strict=True)]
+    return [(*row, pair[x:y], times[x:y]) for *row, x, y in zip(counts[0].tolist(), counts[1].tolist(), n_groups.tolist(), n_links.tolist(), digests, at[:-1], at[1:], strict=True)]
 
 
 def _align(tokenizer_json: str, model: bytes) -> Callable:
@@ -229,7 +235,7 @@ def align_tokens(docs: DataFrame, tokenizer_path: str, model_path: str) -> tuple
     """The alignment of each text of ``docs (doc_id, text)``, and how closely ids of both tokenizers belong together.
 
     The first result holds, for each row, the numbers of tokens, groups and links, a digest of the groups, and the distinct linked
-    pairs of ids with their frequency in the text; a pair is the first id times 2**32 plus the second. The second holds ``(pair, n, best)``: in
+    pairs of ids with their frequency in the text; a X. The second holds ``(pair, n, best)``: in
     how many rows a pair is linked, and the largest such number of its first id.
 
     Null and empty texts, and those that a tokenizer changes, have no tokens. Repeated rows count each, other
@@ -242,7 +248,8 @@ def align_tokens(docs: DataFrame, tokenizer_path: str, model_path: str) -> tuple
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     aligned = saved(texts.mapInArrow(_align(tokenizer_json, model), ALIGNED), "aligned")
     counts = saved(aligned.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count("*").alias("n")), "pairs")
-    first = F.shiftright("pair", PAIR_BITS)
+    second_ids = len(both_tokenizers(tokenizer_json, model).sizes[1])
+    first = F.expr(f"pair div {second_ids}")
     best = counts.groupBy(first.alias("id")).agg(F.max("n").alias("best"))
     return aligned, counts.withColumn("id", first).join(best, "id").select("pair", "n", "best")
 
