@@ -12,16 +12,21 @@ from tagpulse.operators.tagging import Taxonomy, watchlist_tags
 from tagpulse.sinks.snapshots import publish_snapshot
 from tagpulse.sinks.versioned import publish_table, publish_text, time_version
 from tagpulse.sources import tables
+from tagpulse.sources.repeats import later_copies, without_copies
 
 
 # Lookup tables already read, by application, table paths and their modification times.
 _LOOKUPS: dict[tuple, object] = {}
 
 
-def _stamp(spark: SparkSession, path: str) -> int:
+def _stamp(spark: SparkSession, path: str) -> tuple[int, ...]:
+    """Changes when files are replaced, added or removed."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.getFileStatus(jpath).getModificationTime() if fs.exists(jpath) else -1
+    if not fs.exists(jpath):
+        return ()
+    summary = fs.getContentSummary(jpath)
+    return fs.getFileStatus(jpath).getModificationTime(), summary.getFileCount(), summary.getLength()
 
 
 class Inputs:
@@ -39,6 +44,11 @@ class Inputs:
     def posts(self) -> DataFrame:
         return tables.read_posts(self.spark, self.data_dir)
 
+    def distinct_posts(self) -> DataFrame:
+        """Each post once; the list of repeated deliveries is made once per state of the table's files."""
+        copies = self._lookup(("posts",), lambda: later_copies(self.posts(), "post_id"))
+        return without_copies(self.posts(), copies, "post_id")
+
     def feed(self) -> DataFrame:
         return tables.read_feed(self.spark, self.data_dir)
 

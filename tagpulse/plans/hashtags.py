@@ -4,9 +4,9 @@ A post's text is cut into lines at CRLF, CR or LF, and lines into tokens at sing
 hashtag is any token holding '#', compared exactly: case, punctuation and Unicode stay as
 written, and every occurrence counts. Posts repeating a post_id count once.
 
-Each post is first reduced to the array of its hashtags, inside the scan's tasks; only those
-arrays go through the de-duplication shuffle, and the counts are combined per task before the
-shuffle on the tag.
+Counts over the archive leave repeated deliveries out while they scan (``tagpulse.sources.repeats``), so no post is
+shuffled: counts are combined per task before the shuffle on the tag. Elsewhere each post is first reduced to the
+array of its hashtags, and only those arrays go through the de-duplication shuffle.
 """
 
 from __future__ import annotations
@@ -70,7 +70,7 @@ def hashtag_counts(posts: DataFrame, by: tuple[str, ...] = (), key: str | None =
     return count_tags(hashtag_occurrences(posts, by, key), key="tag", by=by)
 
 
-def top_hashtags(posts: DataFrame, k: int = TOP_K, key: str = "post_id") -> DataFrame:
+def top_hashtags(posts: DataFrame, k: int = TOP_K, key: str | None = "post_id") -> DataFrame:
     """The k most used hashtags, ties by tag: ``rank, tag, n``."""
     return top_k(hashtag_counts(posts, key=key), k)
 
@@ -112,12 +112,12 @@ def hashtag_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct hashtag with its occurrences: ``tag, n``."""
-    return hashtag_counts(Inputs(spark, data_dir).posts())
+    return hashtag_counts(Inputs(spark, data_dir).distinct_posts(), key=None)
 
 
 def trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most used hashtags, printed as a leaderboard: ``rank, tag, n``."""
-    return show_leaderboard(top_hashtags(Inputs(spark, data_dir).posts()))
+    return show_leaderboard(top_hashtags(Inputs(spark, data_dir).distinct_posts(), key=None))
 
 
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,26 +127,26 @@ def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trending_hashtags_in_bbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten hashtags among posts inside the feed's box (edges included): ``rank, tag, n``."""
-    posts = Inputs(spark, data_dir).posts().where(in_box("lon", "lat", *FEED_BOX))
-    return top_hashtags(posts)
+    posts = Inputs(spark, data_dir).distinct_posts().where(in_box("lon", "lat", *FEED_BOX))
+    return top_hashtags(posts, key=None)
 
 
 def trending_hashtags_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten hashtags per language code; null lang is a group: ``lang, rank, tag, n``."""
-    counts = hashtag_counts(Inputs(spark, data_dir).posts(), by=("lang",))
+    counts = hashtag_counts(Inputs(spark, data_dir).distinct_posts(), by=("lang",), key=None)
     return top_k_per_group(counts, ["lang"], TOP_K)
 
 
 def daily_trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten hashtags per UTC day of creation: ``day, rank, tag, n``."""
-    posts = Inputs(spark, data_dir).posts().withColumn("day", utc_day("created_at"))
-    return top_k_per_group(hashtag_counts(posts, by=("day",)), ["day"], TOP_K)
+    posts = Inputs(spark, data_dir).distinct_posts().withColumn("day", utc_day("created_at"))
+    return top_k_per_group(hashtag_counts(posts, by=("day",), key=None), ["day"], TOP_K)
 
 
 def hourly_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every hashtag per UTC hour of creation: ``hour, tag, n``."""
-    posts = Inputs(spark, data_dir).posts().withColumn("hour", utc_hour("created_at"))
-    return hashtag_counts(posts, by=("hour",))
+    posts = Inputs(spark, data_dir).distinct_posts().withColumn("hour", utc_hour("created_at"))
+    return hashtag_counts(posts, by=("hour",), key=None)
 
 
 def rising_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,11 +155,11 @@ def rising_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The earliest day with any post has no day before it, so it has no rows.
     """
-    posts = Inputs(spark, data_dir).posts().withColumn("day", utc_day("created_at"))
+    posts = Inputs(spark, data_dir).distinct_posts().withColumn("day", utc_day("created_at"))
     # One row per tag and day reaches the window, so the most used tag brings as many rows as there are days.
     by_tag = Window.partitionBy("tag").orderBy("day")
     yesterday = F.lag("day").over(by_tag) == F.date_sub("day", 1)
-    counts = hashtag_counts(posts, by=("day",)).withColumn(
+    counts = hashtag_counts(posts, by=("day",), key=None).withColumn(
         "n_before", F.when(yesterday, F.lag("n").over(by_tag)).otherwise(F.lit(0)).cast("bigint")
     )
     rises = counts.withColumn("rise", F.col("n") - F.col("n_before")).where("rise > 0")

@@ -55,7 +55,7 @@ def publish_counts(run: Run, counts: DataFrame) -> DataFrame:
 def watchlist_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact counts of the watchlist tags, most frequent first; replaces the count snapshot."""
     inputs = Inputs(spark, data_dir)
-    counts = watchlist_counts_of(inputs.posts(), inputs.watchlist)
+    counts = watchlist_counts_of(inputs.distinct_posts(), inputs.watchlist, key=None)
     return publish_counts(Run(spark, "watchlist_counts"), counts)
 
 
@@ -63,7 +63,7 @@ def tag_count_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The '<tag> <n>' lines of the watchlist count snapshot: ``line_no, line``."""
     inputs = Inputs(spark, data_dir)
     run = Run(spark, "tag_count_lines")
-    saved = run.table(watchlist_counts_of(inputs.posts(), inputs.watchlist), "counts")
+    saved = run.table(watchlist_counts_of(inputs.distinct_posts(), inputs.watchlist, key=None), "counts")
     lines = run.table(tag_count_lines(saved), "lines")
     run.snapshot(lines, "counts.txt")
     return lines
@@ -72,8 +72,8 @@ def tag_count_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def watchlist_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily counts of the watchlist tags: ``day, tag, n``."""
     inputs = Inputs(spark, data_dir)
-    posts = inputs.posts().withColumn("day", utc_day("created_at"))
-    return watchlist_counts_of(posts, inputs.watchlist, by=("day",))
+    posts = inputs.distinct_posts().withColumn("day", utc_day("created_at"))
+    return watchlist_counts_of(posts, inputs.watchlist, by=("day",), key=None)
 
 
 def tracked_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def merge_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     base = read_tag_counts(latest_file(inputs.snapshot_lines("counts.txt"))).where(F.col("n").isNotNull())
-    new = watchlist_counts_of(inputs.posts(), inputs.watchlist)
+    new = watchlist_counts_of(inputs.distinct_posts(), inputs.watchlist, key=None)
     run = Run(spark, "merge_tag_counts")
     saved = run.table(merge_counts(base, new), "counts")
     # base tags outside the watchlist are kept, so the snapshot has no fixed bound

@@ -76,6 +76,7 @@ def test_topic_sentiment_by_day_drops_closed_days(spark, small_dir, scratch_dir)
     for part in (F.col("received_at") < cut, F.col("received_at") >= cut):  # stopped and started again in between
         posts.where(part).coalesce(1).write.mode("append").parquet(source)
         run_until_caught_up(reports.start_topic_sentiment_by_day(*args, available_now=True))
+    posts.unpersist()
 
     tax, scorer = brute.load(small_dir, "taxonomy"), brute.Scorer(brute.load(small_dir, "lexicon"), brute.load(small_dir, "modifiers"))
     by_day = {}

@@ -27,7 +27,7 @@ def test_feed_filters_are_pushed_to_the_scan(spark, small_dir):
 
 def test_scans_read_only_needed_columns(spark, small_dir):
     p = plan(hashtags.count_hashtags(spark, small_dir))
-    assert "ReadSchema: struct<post_id:bigint,text:string>" in p
+    assert "ReadSchema: struct<post_id:bigint,text:string,_tmp_metadata_row_index:bigint>" in p
 
 
 def test_top_k_is_bounded(spark, small_dir, inputs):
@@ -59,6 +59,12 @@ def test_no_python_evaluation(spark, small_dir, inputs):
         assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p and "PythonUDF" not in p
 
 
+def test_counts_do_not_shuffle_posts(spark, small_dir):
+    for df in (hashtags.count_hashtags(spark, small_dir), watchlist.watchlist_counts_by_day(spark, small_dir)):
+        exchanged = [x for x in plan(df).splitlines() if " Exchange" in x]
+        assert len(exchanged) == 1 and "hashpartitioning(" in exchanged[0] and "post_id" not in exchanged[0]
+
+
 def test_partial_aggregation_before_shuffle(spark, small_dir):
     p = plan(hashtags.count_hashtags(spark, small_dir))
     assert "partial_count" in p
