@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagpulse.functions.matching import INLINE_TERMS, first_match
 from tagpulse.functions.text import col_of
 
 # The location box of the top-hashtags feed, in degrees: west, south, east, north.
@@ -28,21 +29,7 @@ def mentions_any(text: Column | str, terms: Iterable[str]) -> Column:
     Both sides are lower-cased with Unicode case mapping. An empty term matches every non-null
     text; a null text never matches.
     """
-    raw = col_of(text)
-    c = F.lower(raw)
-    conds = [F.contains(c, F.lit(t.strip().lower())) for t in terms]
-    if not conds:
-        return F.lit(False)
-    out = conds[0]
-    for cond in conds[1:]:
-        out = out | cond
-    return raw.isNotNull() & out
-
-
-def mentions_any_of(text: Column | str, terms: DataFrame, term: str = "tag") -> Column:
-    """``mentions_any`` with the terms taken from a small table (a watchlist or taxonomy)."""
-    values = sorted({r[0] for r in terms.select(term).distinct().collect() if r[0] is not None})
-    return mentions_any(text, values)
+    return contains_any(F.lower(col_of(text)), [t.strip().lower() for t in terms])
 
 
 def in_languages(lang: Column | str, langs: Iterable[str]) -> Column:
@@ -82,7 +69,9 @@ def filter_hashtags(df: DataFrame, token: str = "token") -> DataFrame:
 
 def contains_any(value: Column | str, tags: Iterable[str]) -> Column:
     """True when some tag occurs in the value as a case-sensitive substring."""
-    c = col_of(value)
+    c, tags = col_of(value), list(tags)
+    if len(tags) > INLINE_TERMS:
+        return first_match(c, tags).isNotNull()
     conds = [F.contains(c, F.lit(t)) for t in tags]
     if not conds:
         return F.lit(False)

@@ -1,9 +1,8 @@
 """Lookups against the watchlist and the taxonomy.
 
-Both are small fixed tables. Their values are read once and inlined into the plan as literals
-(an ``IN`` set, or one ``CASE`` branch per taxonomy tag), so the lookups need no join and also
-run on streams. Their size is checked; past the limit the caller gets an error instead of a huge
-plan.
+Both are tables whose size is checked. Their values are read once. The watchlist becomes an ``IN`` set in the plan, and
+taxonomy tags are found by ``tagpulse.functions.matching``, one by one or by an automaton when there are many. So the
+lookups need no join and also run on streams. Past the limit the caller gets an error.
 """
 
 from __future__ import annotations
@@ -13,11 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.functions.text import col_of
+from tagpulse.functions.matching import first_match
 
 # The key of lines that hold no taxonomy tag.
 NO_TAG = "#empty"
 MAX_LOOKUP_VALUES = 10_000
+MAX_TAXONOMY_TAGS = 1_000_000
 
 
 def small_values(df: DataFrame, column: str, limit: int = MAX_LOOKUP_VALUES) -> list:
@@ -49,7 +49,7 @@ class Taxonomy:
     labels: DataFrame
 
     @classmethod
-    def from_table(cls, taxonomy: DataFrame, limit: int = MAX_LOOKUP_VALUES) -> "Taxonomy":
+    def from_table(cls, taxonomy: DataFrame, limit: int = MAX_TAXONOMY_TAGS) -> "Taxonomy":
         ranked = (
             taxonomy.groupBy("tag").agg(F.min("priority").alias("priority"))
             .orderBy("priority", "tag").limit(limit + 1).collect()
@@ -72,9 +72,7 @@ def winning_tag(line: Column | str, candidates: tuple[str, ...] | list[str]) ->
     Matching is case-sensitive and patterns are never trimmed, so a tag with a leading space
     needs a space before it. Null when no candidate occurs.
     """
-    c = col_of(line)
-    branches = [F.when(F.contains(c, F.lit(t)), F.lit(t)) for t in candidates]
-    return F.coalesce(*branches, F.lit(None).cast("string")) if branches else F.lit(None).cast("string")
+    return first_match(line, candidates)
 
 
 def assign_tag(lines: DataFrame, taxonomy: Taxonomy, line: str = "line", default: str | None = NO_TAG) -> DataFrame:

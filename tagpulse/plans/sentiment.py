@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagpulse.functions.matching import first_matches
 from tagpulse.functions.sentiment import SCORE_FIELDS, SentimentModel
 from tagpulse.operators.aggregates import count_lines, merge_peaks, peak_sentiment, topic_means
 from tagpulse.functions.rounding import mean_half_up
@@ -52,7 +53,7 @@ def line_tags(posts: DataFrame, taxonomy: Taxonomy) -> DataFrame:
 
     Only the tags go through the de-duplication shuffle, not the texts.
     """
-    tags = F.transform(line_array("text"), lambda line: winning_tag(line, taxonomy.candidates))
+    tags = first_matches(line_array("text"), taxonomy.candidates)
     per_post = one_row_per_key(posts.where(F.col("text").isNotNull()).select("post_id", tags.alias("_tags")), "post_id")
     return per_post.select("post_id", F.posexplode_outer("_tags").alias("_i", "tag")).select("post_id", (F.col("_i") + 1).alias("line_no"), "tag")
 

@@ -49,6 +49,7 @@ from tagpulse.sources.tables import FEED_SCHEMA, POSTS_SCHEMA, table_path
 from tagpulse.streaming.runner import (
     DEFAULT_INTERVAL,
     each_snapshot,
+    held,
     read_all_batches,
     read_parquet_stream,
     run_until_caught_up,
@@ -90,17 +91,25 @@ def start_trending_hashtags(spark: SparkSession, source: str | DataFrame, root:
                             available_now: bool = False, interval: str = DEFAULT_INTERVAL, on_error: str = "raise") -> StreamingQuery:
     """Running top ten hashtags; after each batch the leaderboard is printed and the ranked rows
     are published under ``root/top``. A batch without rows changes nothing, so the last result
-    stays current."""
+    stays current.
+
+    A batch hands on only the tags that it changed. Counts never fall, so the new top ten are among the last ones and
+    the ten largest of the changed tags. With ``on_error="log"`` every batch hands on all tags, since it may follow a lost one.
+    """
     posts = _posts(spark, source, max_files)
     counts = hashtag_counts(posts, key=_key(posts))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = top_k(batch, TOP_K).collect()
-        ranked = spark.createDataFrame(rows, "rank INT, tag STRING, n BIGINT")
+        last = batch_version(batch_id - 1)
+        known = spark.read.parquet(version_path(f"{root}/top", last)).collect() if batch_id and is_complete(spark, f"{root}/top", last) else []
+        best = {r.tag: r.n for r in [*known, *top_k(batch, TOP_K).collect()]}
+        best = sorted(best.items(), key=lambda row: (-row[1], row[0]))[:TOP_K]
+        ranked = spark.createDataFrame([(i, *row) for i, row in enumerate(best, 1)], "rank INT, tag STRING, n BIGINT")
         print_lines(leaderboard_lines(ranked), f"Top hashtags after batch {batch_id}")
         _table_once(ranked, f"{root}/top", batch_id)
 
-    return start_stream(counts, each_snapshot(sink, on_error), f"{root}/checkpoint", "complete", interval, available_now)
+    mode = "complete" if on_error == "log" else "update"
+    return start_stream(counts, each_snapshot(sink, on_error), f"{root}/checkpoint", mode, interval, available_now)
 
 
 def trending_hashtags_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,11 +140,10 @@ def start_trending_hashtags_approx(spark: SparkSession, source: str, root: str,
         parts = summarize(batch, error=error)
         if batch_id:  # a batch starts only after the one before has been published
             parts = parts.unionByName(spark.read.parquet(version_path(f"{root}/summary", batch_version(batch_id - 1))))
-        merged = merge_summaries(parts, error).persist()
-        publish_table(merged, f"{root}/summary", version)
-        ranked = top_k(estimates(merged), TOP_K, n="n_est", key="tag").select("rank", "tag", "n_est")
-        publish_table(ranked, f"{root}/top", version)
-        merged.unpersist()
+        with held(merge_summaries(parts, error)) as merged:
+            publish_table(merged, f"{root}/summary", version)
+            ranked = top_k(estimates(merged), TOP_K, n="n_est", key="tag").select("rank", "tag", "n_est")
+            publish_table(ranked, f"{root}/top", version)
 
     return start_stream(tags, each_snapshot(sink), f"{root}/checkpoint", "append", available_now=available_now)
 
@@ -158,10 +166,9 @@ def start_watchlist_counts(spark: SparkSession, source: str | DataFrame, tags: l
     counts = watchlist_counts_of(posts, tags, key=_key(posts))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        publish_snapshot(tag_count_lines(batch), f"{root}/counts.txt", batch_version(batch_id))
-        _table_once(batch, f"{root}/counts", batch_id)
-        batch.unpersist()
+        with held(batch) as batch:
+            publish_snapshot(tag_count_lines(batch), f"{root}/counts.txt", batch_version(batch_id))
+            _table_once(batch, f"{root}/counts", batch_id)
 
     return start_stream(counts, each_snapshot(sink, on_error), f"{root}/checkpoint", "complete", interval, available_now)
 
@@ -211,16 +218,14 @@ def start_topic_sentiment(spark: SparkSession, source: str | DataFrame, taxonomy
     order = taxonomy.topic_order()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        labelled = label_topics(batch, taxonomy).select("topic", "tag", *SCORE_FIELDS).persist()
-        publish_snapshot(tag_sentiment_lines(labelled), f"{root}/peaks.txt", batch_version(batch_id))
-        _table_once(labelled, f"{root}/peaks", batch_id)
-        if with_summary:
-            summary = topic_summary_of(labelled, taxonomy).join(F.broadcast(order), "topic", "left").persist()
-            lines = topic_summary_lines(summary, [F.col("topic_order").asc_nulls_last(), F.col("topic")])
-            publish_snapshot(lines, f"{root}/summary.txt", batch_version(batch_id))
-            _table_once(summary.drop("topic_order"), f"{root}/summary", batch_id)
-            summary.unpersist()
-        labelled.unpersist()
+        with held(label_topics(batch, taxonomy).select("topic", "tag", *SCORE_FIELDS)) as labelled:
+            publish_snapshot(tag_sentiment_lines(labelled), f"{root}/peaks.txt", batch_version(batch_id))
+            _table_once(labelled, f"{root}/peaks", batch_id)
+            if with_summary:
+                with held(topic_summary_of(labelled, taxonomy).join(F.broadcast(order), "topic", "left")) as summary:
+                    lines = topic_summary_lines(summary, [F.col("topic_order").asc_nulls_last(), F.col("topic")])
+                    publish_snapshot(lines, f"{root}/summary.txt", batch_version(batch_id))
+                    _table_once(summary.drop("topic_order"), f"{root}/summary", batch_id)
 
     return start_stream(peaks, each_snapshot(sink, on_error), f"{root}/checkpoint", "complete", interval, available_now)
 
@@ -283,10 +288,9 @@ def start_distinct_scored_lines(spark: SparkSession, source: str, model: Sentime
     peaks = peak_sentiment(model.score(lines, line="text"), "text")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        publish_snapshot(scored_line_texts(batch), f"{root}/scored.txt", batch_version(batch_id), single_file=False)
-        _table_once(batch, f"{root}/scores", batch_id)
-        batch.unpersist()
+        with held(batch) as batch:
+            publish_snapshot(scored_line_texts(batch), f"{root}/scored.txt", batch_version(batch_id), single_file=False)
+            _table_once(batch, f"{root}/scores", batch_id)
 
     return start_stream(peaks, each_snapshot(sink), f"{root}/checkpoint", "complete", available_now=available_now)
 
@@ -341,17 +345,16 @@ def start_ingest_feed(spark: SparkSession, source: str, root: str, max_files: in
     parsed = parse_messages(messages, keep=("msg_id", "received_at", "value")).dropDuplicates(["msg_id"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        kept = batch.where(F.col("reason").isNull() & trending_filter())
-        write_batch_once(feed_lines(kept), f"{root}/lines", batch_id)
-        rejected = batch.where(F.col("reason").isNotNull())
-        write_batch_once(rejected.select("msg_id", "received_at", "reason", "value"), f"{root}/quarantine", batch_id)
-        counts = rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        write_batch_once(counts, f"{root}/reject_counts", batch_id)
-        # at most one row per reason: the batch's report
-        report = ", ".join(f"{r.reason} {r.n}" for r in counts.orderBy("reason").collect()) or "none"
-        print(f"Feed batch {batch_id}: skipped {report}")
-        batch.unpersist()
+        with held(batch) as batch:
+            kept = batch.where(F.col("reason").isNull() & trending_filter())
+            write_batch_once(feed_lines(kept), f"{root}/lines", batch_id)
+            rejected = batch.where(F.col("reason").isNotNull())
+            write_batch_once(rejected.select("msg_id", "received_at", "reason", "value"), f"{root}/quarantine", batch_id)
+            counts = rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            write_batch_once(counts, f"{root}/reject_counts", batch_id)
+            # at most one row per reason: the batch's report
+            report = ", ".join(f"{r.reason} {r.n}" for r in counts.orderBy("reason").collect()) or "none"
+            print(f"Feed batch {batch_id}: skipped {report}")
 
     return start_stream(parsed, each_snapshot(sink), f"{root}/checkpoint", "append", available_now=available_now)
 

@@ -27,6 +27,7 @@ from tagpulse.sources.tables import POSTS_SCHEMA, table_path
 from tagpulse.streaming.runner import (
     DEFAULT_INTERVAL,
     each_snapshot,
+    held,
     read_all_batches,
     read_parquet_stream,
     run_until_caught_up,
@@ -81,9 +82,8 @@ def start_line_reports(lines: DataFrame, tags: list[str], taxonomy: Taxonomy, mo
     totals = line_entries(lines, tags, taxonomy, model).groupBy("report", "name").agg(F.count(F.lit(1)).alias("n"), *peaks)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        publish_table(report_rows(batch, tags, taxonomy), f"{root}/reports", batch_version(batch_id))
-        batch.unpersist()
+        with held(batch) as batch:
+            publish_table(report_rows(batch, tags, taxonomy), f"{root}/reports", batch_version(batch_id))
 
     return start_stream(totals, each_snapshot(sink, on_error), f"{root}/checkpoint", "complete", interval, available_now)
 

@@ -10,7 +10,8 @@ lands in the same place instead of being added twice.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -45,6 +46,16 @@ def read_parquet_stream(spark: SparkSession, path: str, schema: str, max_files_p
     return reader.option("pathGlobFilter", name).parquet(parent)
 
 
+@contextmanager
+def held(df: DataFrame) -> Iterator[DataFrame]:
+    """Keeps the rows of a micro-batch while they are published, and lets go of them even if that fails."""
+    df = df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def each_snapshot(fn: Callable[[DataFrame, int], None], on_error: str = "raise") -> Callable[[DataFrame, int], None]:
     """Wrap a per-batch callback; ``on_error="log"`` logs a failing batch and carries on, as a
     best-effort live job would, while ``"raise"`` stops the query. Log only in complete mode, where
