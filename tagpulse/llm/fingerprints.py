@@ -20,7 +20,7 @@ from tagpulse.llm.storage import read_documents
 UNIT = r"[^\x20\x09-\x0D]{1,16}"
 RUN = 4
 WINDOW = 8
-PLACE_BITS = 24
+SAMPLED_IDS = 100  # for each range of ids
 
 
 def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
@@ -30,7 +30,6 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     with fewer than 8 runs has one window. Null texts and texts without words have an empty fingerprint.
     """
     step = "_w_"
-    mask = (1 << PLACE_BITS) - 1
     units = F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(UNIT), F.lit(0))
     df = df.withColumn(step, F.transform(units, lambda w: F.xxhash64(w)))
     runs = F.transform(
@@ -38,17 +37,15 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
         lambda i: F.xxhash64(*[F.get(F.col(step), i + j) for j in range(RUN)]),
     )
     df = df.withColumn(step, F.when(F.size(step) > 0, runs).otherwise(F.expr("array()").cast("array<bigint>")))
-    # The position takes the low bits, counted down: of equal hashes the rightmost is the smallest.
-    ranked = F.transform(step, lambda h, i: h.bitwiseAND(F.lit(~mask)).bitwiseOR(F.lit(mask) - i.bitwiseAND(F.lit(mask))))
-    df = df.withColumn("_least_", ranked)
+    # Positions count down: of equal hashes the rightmost is the smallest.
+    df = df.withColumn("_least_", F.transform(step, lambda h, i: F.struct(h.alias("hash"), (-i).alias("back"))))
     width = 1
     while width < WINDOW:  # minima of windows of 2, 4 and 8 hashes
         df = df.withColumn("_least_", F.zip_with("_least_", F.slice("_least_", width + 1, F.greatest(F.size("_least_"), F.lit(1))), lambda a, b: F.least(a, b)))
         width *= 2
     kept = F.array_distinct(F.slice("_least_", 1, F.greatest(F.size("_least_") - WINDOW + 1, F.lit(1))))
-    df = df.withColumn("_least_", F.transform(kept, lambda v: (F.lit(mask) - v.bitwiseAND(F.lit(mask))).cast("int")))
-    found = F.transform("_least_", lambda p: F.struct(p.alias("position"), F.get(F.col(step), p).alias("hash")))
-    return df.withColumn(name, found).drop(step, "_least_")
+    df = df.withColumn(name, F.transform(kept, lambda x: F.struct((-x["back"]).alias("position"), x["hash"].alias("hash"))))
+    return df.drop(step, "_least_")
 
 
 def likeness(a: str, b: str) -> Column:
@@ -66,8 +63,9 @@ def with_next(docs: DataFrame, columns: list[str], derive: Callable[[DataFrame],
     rows once they are in their range, which saves moving those columns.
     """
     parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    top = docs.agg(F.max("doc_id")).first()[0]
-    bounds = sorted({int(x) for x in docs.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.25 / parts)} | {top or 0})
+    top, n = docs.agg(F.max("doc_id"), F.count("doc_id")).first()
+    some = sorted(r[0] for r in docs.where("doc_id is not null").select("doc_id").sample(min(1.0, SAMPLED_IDS * parts / max(n, 1)), seed=1).collect())
+    bounds = sorted({some[len(some) * i // parts] for i in range(parts)} | {top}) if some else [top or 0]
     edges = F.array(*[F.lit(b).cast("long") for b in bounds])
     home = F.size(F.filter(edges, lambda b: b < F.coalesce(F.col("doc_id"), F.lit(bounds[0]))))
     above = F.when(F.array_contains(edges, F.coalesce("doc_id", F.lit(bounds[0] - 1))), F.pmod(home + 1, F.lit(len(bounds))))

@@ -117,8 +117,18 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
 
 
 def sign_code(vector: str) -> F.Column:
-    """The signs of a vector's first 64 numbers as the bits of a number; null for a null vector."""
-    return F.aggregate(F.slice(vector, 1, 64), F.lit(0).cast("long"), lambda code, x: F.shiftleft(code, 1).bitwiseOR(F.when(x > 0, F.lit(1)).otherwise(F.lit(0)).cast("long")))
+    """64 signs as the bits of a number; null for a null vector.
+
+    They are the signs of the vector's numbers. One of more than 64 numbers is first projected on 64 fixed random directions, so that
+    each bit depends on all numbers.
+    """
+    def projected(i: F.Column) -> F.Column:
+        turned = F.transform(vector, lambda x, j: F.when(F.xxhash64(i, j) > 0, x).otherwise(-x).cast("double"))
+        return F.aggregate(turned, F.lit(0.0), lambda total, x: total + x)
+
+    n = F.size(vector)
+    numbers = F.when(n <= 64, F.transform(vector, lambda x: x.cast("double"))).otherwise(F.transform(F.sequence(F.lit(0), F.lit(63)), projected))
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda code, x: F.shiftleft(code, 1).bitwiseOR(F.when(x > 0, F.lit(1)).otherwise(F.lit(0)).cast("long")))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

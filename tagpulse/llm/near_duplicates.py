@@ -209,7 +209,7 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: that with the smallest doc_id.
 
-    Rows that repeat a kept doc_id are copies too, and one of them stays. Rows without a doc_id stay.
+    Of rows that repeat a kept doc_id and its text, one stays; different texts under one doc_id all stay. Rows without a doc_id stay.
     """
     kept = near_duplicates(docs, percent).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id is null"))

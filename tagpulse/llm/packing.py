@@ -13,6 +13,7 @@ one sequence part empty beyond what a single pass over all pieces would, out of
 from __future__ import annotations
 
 import functools
+import json
 import os
 import zlib
 from collections.abc import Callable, Iterable, Iterator
@@ -45,13 +46,22 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [x["content"].encode() for x in json.loads(tokenizer_json)["added_tokens"]]
         self.clear()
 
     def clear(self) -> None:
         self.places: dict[int, int] = {}
         self.starts, self.flat = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
+    def whole(self, text: bytes) -> np.ndarray | None:
+        """The ids of a text that holds one of the tokenizer's added tokens, such as ``<|endoftext|>``; null for other texts.
+
+        Those tokens are found as written, also within words, so such texts are encoded as they are.
+        """
+        if not any(x in text for x in self.added):
+            return None
+        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, np.uint32)
+
     def learn(self, hashes: list[int], texts: list[str]) -> None:
         self.places.update(zip(hashes, range(len(self.places), len(self.places) + len(hashes)), strict=True))
         lengths, flat = [], [self.flat]
@@ -94,27 +104,30 @@ def _pieces(tokenizer_json: str, end_id: int, size: int) -> Callable:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = word_tokens(tokenizer_json)
 
-        def rows(documents: list, ids: list) -> pa.RecordBatch:
+        def rows(documents: list, wholes: list, ids: list) -> pa.RecordBatch:
             out = []
-            for doc_id, own in zip(ids, tokens.encode(documents), strict=True):
+            for doc_id, whole, own in zip(ids, wholes, tokens.encode(documents), strict=True):
+                own = own if whole is None else whole
                 own = np.append(own, np.uint32(end_id)).astype("<u4")
                 out += [(doc_id, i, s, len(own[s:s + size]), zlib.crc32(own[s:s + size])) for i, s in enumerate(range(0, len(own), size))]
             columns = zip(*out, strict=True)
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()], strict=True)], ["doc_id", "piece", "start", "length", "ids_crc32"])
 
         for batch in batches:
-            documents, ids, held = [], [], 0
+            documents, wholes, ids, held = [], [], [], 0
             texts = batch.column("text")
             for i, (hashes, starts, ends) in enumerate(words(texts)):
-                documents.append((texts[i].as_buffer() if texts[i].is_valid else b"", hashes, starts, ends))
-                documents[-1] = (memoryview(documents[-1][0]).tobytes(), hashes, starts, ends)
+                text = texts[i].as_buffer().to_pybytes() if texts[i].is_valid else b""
+                wholes.append(tokens.whole(text))
+                apart = slice(None if wholes[-1] is None else 0)
+                documents.append((text, hashes[apart], starts[apart], ends[apart]))
                 ids.append(batch.column("doc_id")[i].as_py())
                 held += len(hashes)
                 if held >= CHUNK_WORDS:
-                    yield rows(documents, ids)
-                    documents, ids, held = [], [], 0
+                    yield rows(documents, wholes, ids)
+                    documents, wholes, ids, held = [], [], [], 0
             if documents:
-                yield rows(documents, ids)
+                yield rows(documents, wholes, ids)
 
     return cut
 

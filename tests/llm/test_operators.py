@@ -12,6 +12,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tagpulse.llm import fingerprints, hamming, licenses, mixture, near_duplicates, packing, passages, quality, token_counts, warc
 from tagpulse.llm.components import connected_components
@@ -157,6 +158,37 @@ def test_packing_round_trip(spark, odd_texts):
         assert [o for o, _ in sorted(own)] == [0, *np.cumsum([n for _, n in sorted(own)])[:-1]] and sum(n for _, n in own) <= 4096
 
 
+def test_added_tokens_are_found_as_the_tokenizer_does(spark):
+    import zlib
+
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["one <|endoftext|> two", "one<|endoftext|>two", "one <|ENDOFTEXT|> two", "<|startoftext|>", "one <| endoftext |> two", "two one"]
+    got = {r.doc_id: (r.length, r.ids_crc32) for r in packing.pack(documents(spark, texts).coalesce(1), path).collect()}
+    for i, text in enumerate(texts):
+        ids = np.array([*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 1], "<u4")
+        assert got[i] == (len(ids), zlib.crc32(ids))
+
+
+def test_different_texts_under_one_id_stay(spark):
+    texts = [" ".join(prose(i, 80)) for i in range(3)]
+    docs = documents(spark, [*texts, texts[0]])
+    docs = docs.unionByName(docs.where("doc_id = 1")).withColumn("doc_id", F.expr("if(doc_id = 2, 1, doc_id)"))
+    got = sorted((r.doc_id, r.text) for r in near_duplicates.keep_one_of_each(docs).collect())
+    assert got == sorted([(0, texts[0]), (1, texts[1]), (1, texts[2])])
+
+
+def test_each_code_bit_depends_on_all_numbers(spark):
+    rng = np.random.default_rng(4)
+    narrow, wide = rng.normal(size=64), rng.normal(size=128)
+    changed = np.append(wide[:64], rng.normal(size=64))
+    rows = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate((narrow, wide, changed, -wide))], "i int, v array<double>")
+    codes = [r[0] & (1 << 64) - 1 for r in rows.orderBy("i").select(hamming.sign_code("v")).collect()]
+    assert codes[0] == int("".join("1" if x > 0 else "0" for x in narrow), 2)
+    assert 5 < (codes[1] ^ codes[2]).bit_count() < 59 and (codes[1] ^ codes[3]) == (1 << 64) - 1
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_best_fit_keeps_every_capacity(rule):
     needs = np.random.default_rng(3).integers(1, 60, (500, 3)).astype(float)
@@ -181,6 +213,10 @@ def test_next_document_wraps_around(spark):
     docs = spark.range(0, 700, 7).selectExpr("id doc_id", "concat('t', id) text")
     got = {r.doc_id: r.next.text for r in fingerprints.with_next(docs, ["text"]).collect()}
     assert got == {i: f"t{i - 7 if i else 693}" for i in range(0, 700, 7)}
+    # Neighbouring ids of this size are one and the same double.
+    large = spark.range(2**60, 2**60 + 200).selectExpr("id doc_id", "concat('t', id) text")
+    got = {r.doc_id: r.next.text for r in fingerprints.with_next(large, ["text"]).collect()}
+    assert got == {i: f"t{i - 1 if i > 2**60 else 2**60 + 199}" for i in range(2**60, 2**60 + 200)}
 
 
 def test_token_counts_match_a_full_search(spark):
