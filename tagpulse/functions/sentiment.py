@@ -23,8 +23,7 @@ ICWSM 2014), with a lexicon and a modifier table supplied as Spark tables:
    of zero words. ``pos``, ``neg`` and ``neu`` are the shares of the total mass to 3 places.
    Rounding is half up; a line without words scores 0 in all four fields; null text gives nulls.
 
-Scoring is row-local: every step is an expression over the line's own word arrays, so a stream
-can aggregate the scores directly and a batch job needs no shuffle to score.
+Scoring is row-local, so a stream can aggregate the scores directly and a batch job needs no shuffle to score.
 """
 
 from __future__ import annotations
@@ -36,8 +35,10 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from tagpulse.functions.lookup import MAX_ENTRIES, LiteralLookup
+from tagpulse.functions.scoring import SUMS, sums_of_batches
 from tagpulse.functions.text import (
     WHITESPACE_RUN,
     col_of,
@@ -46,6 +47,7 @@ from tagpulse.functions.text import (
     strip_edge_punctuation,
 )
 
+SUM_TYPES = {name: DoubleType() if kind == "double" else IntegerType() for name, kind in SUMS.items()}
 SCORE_FIELDS = ("compound", "neg", "pos", "neu")
 # A token with leading or trailing ASCII punctuation (Python's own test, for the lexicon rows).
 EDGE_PATTERN = re.compile("^[" + re.escape(string.punctuation) + "]|[" + re.escape(string.punctuation) + "]$")
@@ -210,8 +212,15 @@ class SentimentModel:
         )
 
     def score(self, df: DataFrame, line: str = "line", prefix: str = "") -> DataFrame:
-        """Add ``compound, neg, pos, neu`` (each prefixed by ``prefix``) scoring column ``line``."""
-        return self.sum_up(self.weigh(df, line), df.columns, prefix)
+        """Add ``compound, neg, pos, neu`` (each prefixed by ``prefix``) scoring column ``line``.
+
+        The words are weighed in Arrow batches, which is many times faster than ``weigh``. Callers that need the words themselves
+        use that.
+        """
+        entries = dict(zip(sorted(self.ids.keys), zip(self.valences[1:], self.boosts[1:], self.negations[1:], strict=True), strict=True))
+        schema = StructType(df.schema.fields + [StructField(name, kind) for name, kind in SUM_TYPES.items()])
+        summed = df.mapInArrow(sums_of_batches(line, entries, self.emoticons, self.rules), schema)
+        return summed.select(*[F.col(c) for c in df.columns], *final_scores(*[F.col(c) for c in SUM_TYPES], self.rules, prefix))
 
     def sum_up(self, weighed: DataFrame, columns: list[str], prefix: str = "") -> DataFrame:
         """The scores of lines whose words ``weigh`` has weighed, with the given columns."""
