@@ -5,8 +5,9 @@
 2. Every place where a phrase can begin gives a suffix of up to five words. Equal suffixes of a block of texts
    are counted once, so that a passage found in a third of all texts stays small.
 3. Suffixes are routed by their leading words, in ranges of about equal size whose borders come from a sample. A block's
-   suffixes for one range travel together, in order and compressed. Pointers to the suffixes of a range are sorted by multikey three-way quicksort: a partition of suffixes that begin with the same words is a phrase, and its
-   size is the phrase's count. Partitions below the limit are abandoned unsorted.
+   suffixes for one range travel together, in order and compressed. Pointers to the suffixes of a range are sorted by
+   multikey three-way quicksort: a partition of suffixes that begin with the same words is a phrase, and its size is the
+   phrase's count. Partitions below the limit are abandoned unsorted.
 4. A phrase can lie across the border of two ranges. Partitions with the first or the last suffix of
    a range are therefore never abandoned, and their counts are added up.
 """
