@@ -20,6 +20,7 @@ from tagpulse.llm.storage import read_documents
 UNIT = r"[^\x20\x09-\x0D]{1,16}"
 RUN = 4
 WINDOW = 8
+PLACE_BITS = 31  # as many as an array can have places
 SAMPLED_IDS = 100  # for each range of ids
 
 
@@ -30,6 +31,7 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     with fewer than 8 runs has one window. Null texts and texts without words have an empty fingerprint.
     """
     step = "_w_"
+    mask = (1 << PLACE_BITS) - 1
     units = F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(UNIT), F.lit(0))
     df = df.withColumn(step, F.transform(units, lambda w: F.xxhash64(w)))
     runs = F.transform(
@@ -37,15 +39,18 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
         lambda i: F.xxhash64(*[F.get(F.col(step), i + j) for j in range(RUN)]),
     )
     df = df.withColumn(step, F.when(F.size(step) > 0, runs).otherwise(F.expr("array()").cast("array<bigint>")))
-    # Positions count down: of equal hashes the rightmost is the smallest.
-    df = df.withColumn("_least_", F.transform(step, lambda h, i: F.struct(h.alias("hash"), (-i).alias("back"))))
+    # The position takes the low bits, counted down: of hashes with equal upper bits the rightmost is the smallest. Texts that share
+    # a window agree on it, since they have the same hashes there in the same order.
+    ranked = F.transform(step, lambda h, i: h.bitwiseAND(F.lit(~mask)).bitwiseOR(F.lit(mask) - i.bitwiseAND(F.lit(mask))))
+    df = df.withColumn("_least_", ranked)
     width = 1
     while width < WINDOW:  # minima of windows of 2, 4 and 8 hashes
         df = df.withColumn("_least_", F.zip_with("_least_", F.slice("_least_", width + 1, F.greatest(F.size("_least_"), F.lit(1))), lambda a, b: F.least(a, b)))
         width *= 2
     kept = F.array_distinct(F.slice("_least_", 1, F.greatest(F.size("_least_") - WINDOW + 1, F.lit(1))))
-    df = df.withColumn(name, F.transform(kept, lambda x: F.struct((-x["back"]).alias("position"), x["hash"].alias("hash"))))
-    return df.drop(step, "_least_")
+    df = df.withColumn("_least_", F.transform(kept, lambda v: (F.lit(mask) - v.bitwiseAND(F.lit(mask))).cast("int")))
+    found = F.transform("_least_", lambda p: F.struct(p.alias("position"), F.get(F.col(step), p).alias("hash")))
+    return df.withColumn(name, found).drop(step, "_least_")
 
 
 def likeness(a: str, b: str) -> Column:
