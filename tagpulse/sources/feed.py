@@ -54,7 +54,7 @@ def parse_messages(messages: DataFrame, value: str = "value", keep: tuple[str, .
     """Adds ``reason`` (null for kept messages) and the decoded post columns to every message.
 
     ``for_archive`` takes the whole text of a long post where the message has it, and adds ``deleted_id``,
-    the post that a deletion notice names.
+    the post that a deletion notice names, and the author's ``screen_name``.
 
     Of a repeated key the last value counts; the session setting for that is switched on here.
     """
@@ -78,7 +78,10 @@ def parse_messages(messages: DataFrame, value: str = "value", keep: tuple[str, .
     extra = []
     if for_archive:
         kept_text = F.coalesce(_typed(v, "$.extended_tweet.full_text", "string", r"^STRING$"), kept_text)
-        extra = [F.when(is_object, _typed(v, "$.delete.status.id", "bigint", INTEGER_TYPES)).alias("deleted_id")]
+        extra = [
+            F.when(is_object, _typed(v, "$.delete.status.id", "bigint", INTEGER_TYPES)).alias("deleted_id"),
+            _typed(v, "$.user.screen_name", "string", r"^STRING$").alias("screen_name"),
+        ]
     return staged.select(
         *keep,
         reason.alias("reason"),
