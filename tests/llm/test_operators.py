@@ -279,6 +279,33 @@ def test_usual_licence_notices(spark):
     assert got == dict(enumerate(NOTICES))
 
 
+def test_licences_within_sentences_and_whole_texts(spark):
+    bsd = NOTICES["BSD-2-Clause"] + """
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+    cases = [
+        (bsd, {"BSD-3-Clause"}),
+        (NOTICES["BSD-2-Clause"] + "\n\n" + bsd, {"BSD-2-Clause", "BSD-3-Clause"}),
+        ("MIT License\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\n"
+         "in it.\n\nThe above copyright notice and this permission notice shall be included in all\ncopies or substantial portions of the Software.", {"MIT"}),
+        ("This code is licensed under the MIT License.", {"MIT"}),
+        ("// This file may be used under the terms of the GNU\n// General Public Licence version 2, and under CC-BY 4.0 as well", {"GPL-2.0", "CC-BY-4.0"}),
+        ("It is distributed under the terms of the GNU General Public License as published by\nthe Free Software Foundation; either version 2 of the License, or any later version.", {"GPL-2.0"}),
+        ("# Permission to use, copy, modify, and/or distribute this software for any\n# purpose with or without fee is hereby granted, provided that the above\n"
+         "# copyright notice and this permission notice appear in all copies.", {"ISC"}),
+        ("SPDX-License-Identifier: LGPL-2.1-or-later", {"LGPL-2.1"}),
+        ("They went under. The MIT License is short.", set()),
+        ("The license office is under the bridge." * 5000, set()),
+    ]
+    found = {i: set() for i in range(len(cases))}
+    for r in licenses.license_matches(documents(spark, [text for text, _ in cases])).collect():
+        found[r.doc_id].add(r.license)
+    assert found == {i: names for i, (_, names) in enumerate(cases)}
+    assert licenses.license_matches(documents(spark, ["x"]).limit(0)).count() == 0
+
+
 def test_own_licence_sentences_without_marker_words(spark):
     docs = documents(spark, ["Use it as you like.", "Use it.", None])
     got = licenses.license_matches(docs, {"free": "Use it as you like."}, [("Free", ["free"])]).collect()
