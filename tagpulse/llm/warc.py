@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In, InputPartition, WriterCommitMessage
 
 from tagpulse.config import new_run_dir
-from tagpulse.llm.storage import read_documents
+from tagpulse.llm.storage import read_documents, saved
 
 MANIFEST = "_files.json"
 BATCH_BYTES = 8 << 20
@@ -188,6 +188,7 @@ def write_pages(pages: DataFrame, path: str) -> None:
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("payload_digest"), F.octet_length(payload).cast("long").alias("payload_length"))
     firsts = rows.where(F.col("payload_length") >= LEAST_SHARED_BYTES).groupBy("payload_digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    firsts = saved(firsts, "first_pages")  # lets Spark split a payload that very many pages share over several tasks
     again = F.coalesce(F.col("first") != F.col("page_id"), F.lit(False))
     rows = rows.join(firsts, "payload_digest", "left").select(
         F.concat(F.lit("urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit(""))).alias("record_id"), F.when(again, "revisit").otherwise("response").alias("record_type"),
