@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagpulse.functions.sentiment import SentimentModel
 
@@ -24,3 +25,6 @@ def test_batch_scores_equal_word_expressions(spark, tables):
     got, want = (sorted(map(tuple, x.collect())) for x in (model.score(df), model.sum_up(model.weigh(df), df.columns)))
     assert got == want
     assert got[0][2:] == (None,) * 4
+
+    unknown = model.weigh(df).select("i", F.coalesce(F.array_distinct(F.array_compact("_unknown")), F.array()))
+    assert {r.i: r.gaps for r in model.score(df, gaps="gaps").collect()} == {r[0]: r[1] for r in unknown.collect()}
