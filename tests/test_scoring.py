@@ -7,9 +7,18 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tagpulse.functions.scoring import WordTable
 from tagpulse.functions.sentiment import SentimentModel
 
 
+def test_remembered_words_are_few():
+    """A worker that meets ever more different words forgets the old ones."""
+    table = WordTable({}, [], "but")
+    for i in range(0, 400_000, 10_000):
+        table.look_up([f"word{j}" for j in range(i, i + 10_000)])
+        assert len(table.numbers) == len(table.rows) <= 120_000 and len(table.gaps) <= 120_000
+
+
 @pytest.mark.parametrize("tables", ["full", "empty"])
 def test_batch_scores_equal_word_expressions(spark, tables):
     lexicon = [("good", 1.9), ("bad", -2.5), ("GR8", 3.1), (":)", 2.0), (":D", 2.2), ("meh", -0.3), ("été", 1.0)]
