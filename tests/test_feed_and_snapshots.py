@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tagpulse.sinks.snapshots import leaderboard_lines, tag_count_lines, tag_sentiment_lines, topic_summary_lines, scored_line_texts
-from tagpulse.sinks.versioned import complete_versions, read_latest_text
+from tagpulse.sinks.versioned import complete_versions, publish_text, read_latest_text
 from tagpulse.sinks.snapshots import publish_snapshot
 from tagpulse.sources.feed import decode_posts, parse_messages, reject_counts
 from tagpulse.sources.snapshots import read_scored_lines, read_tag_counts, read_tag_sentiment, read_topic_summary
@@ -159,3 +159,10 @@ def test_rows_are_numbered_in_order_across_partitions(spark):
     got = number_rows(rows.repartition(13), ["k"]).orderBy("line_no").collect()
     assert [r.line_no for r in got] == list(range(1, 60_001))
     assert [r.k for r in got] == sorted(r.k for r in got)
+
+
+def test_lines_are_made_after_sorting(spark, scratch_dir):
+    """Only the columns of a snapshot are sorted, not its longer lines."""
+    rows = spark.createDataFrame([("b", 2), ("a", 1), ("c", 3)], "key string, n int")
+    publish_text(rows, f"{scratch_dir}/text", ["key"], line=F.concat("key", F.lit(" = "), "n"), single_file=False)
+    assert [r.line for r in read_latest_text(spark, f"{scratch_dir}/text").orderBy("line_no").collect()] == ["a = 1", "b = 2", "c = 3"]
