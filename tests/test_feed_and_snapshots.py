@@ -3,10 +3,14 @@ here are made up for the tests, including the deliberately broken ones."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from tagpulse.sinks.snapshots import leaderboard_lines, tag_count_lines, tag_sentiment_lines, topic_summary_lines, scored_line_texts
-from tagpulse.sinks.versioned import complete_versions, publish_text, read_latest_text
+from tagpulse.config import job_dir
+from tagpulse.plans import snapshots
+from tagpulse.sinks.versioned import complete_versions, latest_version, publish_text, read_latest_text, version_path
 from tagpulse.sinks.snapshots import publish_snapshot
 from tagpulse.sources.feed import decode_posts, parse_messages, reject_counts
 from tagpulse.sources.snapshots import read_scored_lines, read_tag_counts, read_tag_sentiment, read_topic_summary
@@ -166,3 +170,15 @@ def test_lines_are_made_after_sorting(spark, scratch_dir):
     rows = spark.createDataFrame([("b", 2), ("a", 1), ("c", 3)], "key string, n int")
     publish_text(rows, f"{scratch_dir}/text", ["key"], line=F.concat("key", F.lit(" = "), "n"), single_file=False)
     assert [r.line for r in read_latest_text(spark, f"{scratch_dir}/text").orderBy("line_no").collect()] == ["a = 1", "b = 2", "c = 3"]
+
+
+def test_summary_files_are_written_by_many_tasks(spark, scratch_dir):
+    """Each run has its own file, and one task doesn't write them all. The lines are made up for the test."""
+    lines = [(run, f"/runs/{run}/peaks.txt", 1, f"Civic #a{run} {{'compound': 0.5, 'neg': 0.1, 'pos': 0.2, 'neu': 0.7}}") for run in range(40)]
+    spark.createDataFrame(lines, "run_id long, path string, line_no int, value string").write.parquet(f"{scratch_dir}/snapshot_lines.parquet")
+    spark.createDataFrame([("#a", 1, "Civic", 1)], "tag string, priority int, topic string, topic_order int").write.parquet(f"{scratch_dir}/taxonomy.parquet")
+    assert snapshots.topic_summary_from_snapshots(spark, scratch_dir).count() == 40
+    root = f"{job_dir(spark, 'topic_summary_from_snapshots')}/summary.txt"
+    files = spark.read.text(version_path(root, latest_version(spark, root))).inputFiles()
+    assert len(files) == 40
+    assert len({re.search(r"part-(\d+)", f)[1] for f in files}) > 1
